@@ -39,17 +39,34 @@ _ISO = (
 )
 
 
+# ISO 8601 date or date-time, optional seconds, fraction and zone (UTC when
+# absent, as the session runs in UTC).
+_ISO_FORMAT = "yyyy-MM-dd['T'HH:mm[:ss[.SSSSSSSSS]]][XXX]"
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def let(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` as a lambda variable.
+
+    Rules that look at a value several times (a NULL test, then the value)
+    would otherwise copy the whole upstream expression into each use, and
+    the copies multiply down a chain of cleaning steps.
+    """
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
 def nfc(c: Column | str) -> Column:
     """Unicode NFC of a string column; ASCII values skip the call."""
-    c = _col(c)
-    composed = F.call_function(
-        "java_method", F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), c, F.lit(False)
-    )
-    return F.when(F.octet_length(c) == F.length(c), c).when(c.isNotNull(), composed)
+    def body(x: Column) -> Column:
+        composed = F.call_function(
+            "java_method", F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), x, F.lit(False)
+        )
+        return F.when(F.octet_length(x) == F.length(x), x).when(x.isNotNull(), composed)
+
+    return let(_col(c), body)
 
 
 def utrim(c: Column | str) -> Column:
@@ -58,27 +75,47 @@ def utrim(c: Column | str) -> Column:
 
 
 def _missing_to_null(s: Column) -> Column:
-    return F.when((s == "") | F.lower(s).isin(MISSING_TOKENS), F.lit(None).cast("string")).otherwise(s)
+    return let(
+        s,
+        lambda x: F.when((x == "") | F.lower(x).isin(MISSING_TOKENS), F.lit(None).cast("string")).otherwise(x),
+    )
+
+
+# Anything that makes text not "plain" (printable ASCII words separated by
+# single spaces, which the rule leaves as is): another character, a double
+# space, or a space at either end.
+_NOT_PLAIN = "[^\\x20-\\x7e]|\\x20\\x20|^\\x20|\\x20$"
 
 
 def clean_text(c: Column | str, max_len: int | None = None) -> Column:
     """Text rule: drop controls, one space per CR/LF/TAB run, NFC, collapse
-    white-space runs, trim, map missing words to NULL, cap and trim again."""
-    s = F.regexp_replace(_col(c), _CONTROLS, "")
+    white-space runs, trim, map missing words to NULL, cap and trim again.
+
+    Plain values (printable ASCII words with single spaces) take a short path
+    with one pattern test; only the rest run the full chain."""
+    def body(x: Column) -> Column:
+        plain = F.when(F.lower(x).isin(MISSING_TOKENS), F.lit(None).cast("string")).otherwise(x)
+        return F.when((x != "") & ~x.rlike(_NOT_PLAIN), plain).otherwise(_full_text(x))
+
+    s = let(_col(c), body)
+    if max_len is not None:
+        s = utrim(F.substring(s, 1, max_len))
+    return s
+
+
+def _full_text(c: Column) -> Column:
+    s = F.regexp_replace(c, _CONTROLS, "")
     s = F.regexp_replace(s, _LINE_BREAKS, " ")
     s = nfc(s)
     s = F.regexp_replace(s, _WS_RUN, " ")
     s = utrim(s)
-    s = _missing_to_null(s)
-    if max_len is not None:
-        s = utrim(F.substring(s, 1, max_len))
-    return s
+    return _missing_to_null(s)
 
 
 def clean_id(c: Column | str) -> Column:
     """Identifier rule: text, then keep Unicode letters, digits, '-' and '_'."""
     s = F.regexp_replace(clean_text(c), "[^\\p{L}\\p{N}_-]", "")
-    return F.when(s != "", s)
+    return let(s, lambda x: F.when(x != "", x))
 
 
 def clean_email(c: Column | str, max_len: int = 254) -> Column:
@@ -88,27 +125,33 @@ def clean_email(c: Column | str, max_len: int = 254) -> Column:
 
 def clean_phone(c: Column | str, max_len: int = 20) -> Column:
     """Phone rule: keep digits, and '+' only when it leads the trimmed value."""
-    t = utrim(c)
-    digits = F.regexp_replace(t, "[^0-9]", "")
-    s = F.when(t.startswith("+"), F.concat(F.lit("+"), digits)).otherwise(digits)
-    return F.when(digits != "", F.substring(s, 1, max_len))
+    def body(t: Column) -> Column:
+        digits = F.regexp_replace(t, "[^0-9]", "")
+        s = F.when(t.startswith("+"), F.concat(F.lit("+"), digits)).otherwise(digits)
+        return F.when(digits != "", F.substring(s, 1, max_len))
+
+    return let(utrim(c), body)
 
 
 def clean_flag(c: Column | str) -> Column:
     """Flag rule: 1/true/t/yes/y -> true, 0/false/f/no/n -> false, else NULL."""
-    s = F.lower(utrim(c))
-    return F.when(s.isin(TRUE_WORDS), F.lit(True)).when(s.isin(FALSE_WORDS), F.lit(False))
+    return let(
+        F.lower(utrim(c)),
+        lambda s: F.when(s.isin(TRUE_WORDS), F.lit(True)).when(s.isin(FALSE_WORDS), F.lit(False)),
+    )
 
 
 def clean_int(c: Column | str, dtype: str = "int") -> Column:
     """Integer rule: integer text, else a decimal number cut toward zero."""
-    t = utrim(c)
-    whole = F.when(t.rlike("^[+-]?[0-9]+$"), t.try_cast("decimal(38,0)"))
-    number = F.when(
-        t.rlike("^[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?$"),
-        t.try_cast("decimal(38,6)"),
-    )
-    return F.coalesce(whole.try_cast("bigint"), number.try_cast("bigint")).try_cast(dtype)
+    def body(t: Column) -> Column:
+        whole = F.when(t.rlike("^[+-]?[0-9]+$"), t.try_cast("decimal(38,0)"))
+        number = F.when(
+            t.rlike("^[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?$"),
+            t.try_cast("decimal(38,6)"),
+        )
+        return F.coalesce(whole.try_cast("bigint"), number.try_cast("bigint")).try_cast(dtype)
+
+    return let(utrim(c), body)
 
 
 def clean_decimal_whole(c: Column | str) -> Column:
@@ -118,41 +161,37 @@ def clean_decimal_whole(c: Column | str) -> Column:
 
 def clean_time(c: Column | str) -> Column:
     """Time rule: epoch seconds or milliseconds as digits (milliseconds floored
-    to whole seconds), or ISO 8601 (no zone means UTC) cut to milliseconds."""
-    t = utrim(c)
-    n = F.when(t.rlike("^-?[0-9]+$"), t.try_cast("bigint"))
-    secs = F.when(F.abs(n) >= F.lit(10**12), (n - F.pmod(n, F.lit(1000))) / F.lit(1000)).otherwise(n)
-    secs = secs.cast("bigint")
-    from_epoch = F.when(secs.between(_MIN_EPOCH, _MAX_EPOCH), F.timestamp_seconds(secs))
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(t, _ISO, i)
-
-    is_iso = t.rlike(_ISO)
-    hh = F.when(part(4) != "", part(4)).otherwise(F.lit("00"))
-    mi = F.when(part(5) != "", part(5)).otherwise(F.lit("00"))
-    ss = F.when(part(6) != "", part(6)).otherwise(F.lit("00"))
-    ms = F.rpad(F.substring(part(7), 1, 3), 3, "0")
-    zone = F.when((part(8) == "") | (part(8) == "Z"), F.lit("+00:00")).otherwise(part(8))
-    text = F.concat_ws(
-        "", part(1), F.lit("-"), part(2), F.lit("-"), part(3), F.lit(" "),
-        hh, F.lit(":"), mi, F.lit(":"), ss, F.lit("."), ms, zone,
-    )
-    parsed = F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss.SSSXXX"))
-    from_iso = F.when(
-        is_iso & (part(1) != "0000")
-        & (F.unix_micros(parsed) >= F.lit(_MIN_EPOCH * 1_000_000))
-        & (F.unix_micros(parsed) <= F.lit(_MAX_EPOCH * 1_000_000 + 999_999)),
-        parsed,
-    )
-    return F.when(n.isNotNull(), from_epoch).otherwise(from_iso)
+    to whole seconds), or ISO 8601 (no zone means UTC) cut to milliseconds.
+
+    The shape is checked with one pattern first, because Spark's own parser
+    would also accept text such as a bare year."""
+
+    def from_epoch(n: Column) -> Column:
+        secs = F.when(F.abs(n) >= F.lit(10**12), (n - F.pmod(n, F.lit(1000))) / F.lit(1000)).otherwise(n)
+        return let(
+            secs.cast("bigint"),
+            lambda s: F.when(s.between(_MIN_EPOCH, _MAX_EPOCH), F.timestamp_seconds(s)),
+        )
+
+    def body(t: Column) -> Column:
+        iso_text = F.translate(F.translate(t, " ", "T"), ",", ".")
+        parsed = F.try_to_timestamp(
+            F.when(t.rlike(_ISO) & ~t.startswith("0000"), iso_text), F.lit(_ISO_FORMAT)
+        )
+        return F.when(t.rlike("^-?[0-9]+$"), let(t.try_cast("bigint"), from_epoch)).otherwise(
+            F.date_trunc("millisecond", parsed)
+        )
+
+    return let(utrim(c), body)
 
 
 def clean_date(c: Column | str) -> Column:
     """Date rule: text, first 10 characters as yyyy-MM-dd, else NULL."""
-    s = F.substring(clean_text(c), 1, 10)
-    ok = s.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$") & (F.substring(s, 1, 4) != "0000")
-    return F.when(ok, F.try_to_timestamp(s, F.lit("yyyy-MM-dd")).cast("date"))
+    def body(s: Column) -> Column:
+        ok = s.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$") & (F.substring(s, 1, 4) != "0000")
+        return F.when(ok, F.try_to_timestamp(s, F.lit("yyyy-MM-dd")).cast("date"))
+
+    return let(F.substring(clean_text(c), 1, 10), body)
 
 
 def clean_list(c: Column | str) -> Column:
@@ -160,14 +199,13 @@ def clean_list(c: Column | str) -> Column:
     (an item cleaning to NULL leaves an empty slot), join with '|'."""
     items = F.filter(_col(c), lambda x: x.isNotNull() & (x != ""))
     cleaned = F.transform(items, lambda x: F.coalesce(clean_text(x), F.lit("")))
-    joined = F.array_join(cleaned, "|")
-    return F.when(joined != "", joined)
+    return let(F.array_join(cleaned, "|"), lambda j: F.when(j != "", j))
 
 
 def either(a: Column | str, b: Column | str) -> Column:
     """``a / b``: field a, or b when a is NULL or empty (before cleaning)."""
-    a = _col(a)
-    return F.when(a.isNull() | (a == ""), _col(b)).otherwise(a)
+    b = _col(b)
+    return let(_col(a), lambda x: F.when(x.isNull() | (x == ""), b).otherwise(x))
 
 
 def to_ms(c: Column | str) -> Column:

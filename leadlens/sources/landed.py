@@ -141,12 +141,13 @@ def current_rows(raw: DataFrame, keep: str = "latest", key: str = "_key") -> Dat
 
     This is a grouped ``min_by``, not a window: partial aggregation collapses
     a hot id on the map side before the shuffle, so an id landed in every run
-    never gathers all its copies in one task.
+    never gathers all its copies in one task.  Each column is its own
+    ``min_by`` over the same order (ties are exact copies), so the optimizer
+    drops the columns a caller never uses before the shuffle.
     """
     keyed = raw if key in raw.columns else with_key(raw, key)
     keyed = keyed.filter(F.col(key).isNotNull())
     run = F.col("run_id") if keep == "first" else -F.col("run_id")
     order = F.struct(run.alias("r"), F.col("landing_file"), F.col("record_pos"))
     payload = [c for c in keyed.columns if c != key]
-    best = keyed.groupBy(key).agg(F.min_by(F.struct(*payload), order).alias("_row"))
-    return best.select(key, *[F.col(f"_row.{c}").alias(c) for c in payload])
+    return keyed.groupBy(key).agg(*[F.min_by(F.col(c), order).alias(c) for c in payload])

@@ -204,8 +204,10 @@ def clean_list(c: Column | str) -> Column:
 
 def either(a: Column | str, b: Column | str) -> Column:
     """``a / b``: field a, or b when a is NULL or empty (before cleaning)."""
-    b = _col(b)
-    return let(_col(a), lambda x: F.when(x.isNull() | (x == ""), b).otherwise(x))
+    # Both values enter the lambda as arguments: a column named inside a
+    # lambda body could resolve to a same-named output alias of the select.
+    pair = F.struct(_col(a).alias("a"), _col(b).alias("b"))
+    return let(pair, lambda p: F.when(p["a"].isNull() | (p["a"] == ""), p["b"]).otherwise(p["a"]))
 
 
 def to_ms(c: Column | str) -> Column:

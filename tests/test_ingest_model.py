@@ -1,0 +1,50 @@
+"""Every published table equals the plain-Python model of its rules."""
+
+from __future__ import annotations
+
+from datetime import datetime
+from decimal import Decimal
+
+import pandas as pd
+import pytest
+
+from leadlens.plans.tables import CrmTables
+
+from . import model
+
+CASES = [
+    ("contacts", "ContactId", lambda raw: model.contacts(raw("contact"))),
+    ("conversations", "ConversationId", lambda raw: model.conversations(raw("conversation"))),
+    ("messages", "MessageId", lambda raw: model.messages(raw("message"), raw("conversation"))),
+    ("opportunities", "OpportunityId", lambda raw: model.opportunities(raw("opportunity"))),
+    ("appointments", "AppointmentId", lambda raw: model.appointments(raw("appointment"))),
+    ("users", "UserId", lambda raw: model.users(raw("user"))),
+    ("pipelines", "PipelineId", lambda raw: model.pipelines(raw("pipeline"))),
+    ("pipeline_stages", "PipelineStageId", lambda raw: model.pipeline_stages(raw("pipeline"))),
+    ("custom_fields", "CustomFieldId", lambda raw: model.custom_fields(raw("custom_field"))),
+]
+
+
+def _norm(v):
+    if isinstance(v, datetime) and v.tzinfo is not None:
+        return v.replace(tzinfo=None)
+    if isinstance(v, Decimal):
+        return int(v) if v == int(v) else v
+    return v
+
+
+@pytest.mark.parametrize("table,key,build", CASES, ids=[c[0] for c in CASES])
+def test_table_matches_model(spark, landing, table, key, build):
+    def raw(entity):
+        return pd.read_parquet(f"{landing}/{entity}_records.parquet")
+
+    expected = build(raw)
+    got = {r[key]: r.asDict() for r in getattr(CrmTables(spark, landing), table).collect()}
+    assert set(got) == set(expected)
+    bad = []
+    for k, exp in expected.items():
+        row = got[k]
+        for col, value in exp.items():
+            if _norm(row[col]) != _norm(value):
+                bad.append((k, col, row[col], value))
+    assert not bad, bad[:10]

@@ -426,3 +426,190 @@ def board_health(spark: SparkSession, landing_dir: str) -> DataFrame:
 def tag_extremes(spark: SparkSession, landing_dir: str, min_contacts: int = 200, top: int = 30) -> DataFrame:
     """Best and worst tags by engagement rate."""
     return P.tag_extremes(tables(spark, landing_dir), min_contacts, top)
+
+
+# --- merges and delta planning ---------------------------------------------
+
+
+def append_messages(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Per extraction run: message ids inserted (append-only) and records skipped."""
+    from leadlens.operators.merge import run_counts_append
+
+    return run_counts_append(tables(spark, landing_dir).raw("message"))
+
+
+def upsert_conversations(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Per extraction run: conversation ids inserted, updated and skipped."""
+    from leadlens.operators.merge import run_counts_upsert
+
+    return run_counts_upsert(tables(spark, landing_dir).raw("conversation"))
+
+
+def upsert_opportunities(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Per extraction run: deal ids inserted, updated and skipped."""
+    from leadlens.operators.merge import run_counts_upsert
+
+    return run_counts_upsert(tables(spark, landing_dir).raw("opportunity"))
+
+
+def high_watermark(spark: SparkSession, landing_dir: str, as_of: AsOf = None, lookback_days: int = 2) -> DataFrame:
+    """Per entity, the time the next delta run reads from."""
+    from leadlens.operators.merge import high_watermark as marks
+
+    manifests = spark.read.parquet(f"{landing_dir.rstrip('/')}/extract_manifests.parquet")
+    return marks(ensure_utc(spark), manifests, as_of, lookback_days)
+
+
+def changed_since(
+    spark: SparkSession, landing_dir: str, since: AsOf = None, as_of: AsOf = None, window_days: int = 7
+) -> DataFrame:
+    """Conversations, deals and appointments a delta run must re-extract."""
+    from leadlens.operators.merge import changed_since as changed
+
+    t = tables(spark, landing_dir)
+    return changed(t.conversations, t.opportunities, t.appointments, since, as_of, window_days)
+
+
+def backfill_window(
+    spark: SparkSession,
+    landing_dir: str,
+    as_of: AsOf = None,
+    since_days: int = 90,
+    min_days: int = 0,
+    cap: int | None = None,
+) -> DataFrame:
+    """Conversations whose message history a backfill loads, newest first."""
+    from leadlens.operators.merge import backfill_window as window
+
+    return window(tables(spark, landing_dir).conversations, as_of, since_days, min_days, cap)
+
+
+def referenced_users(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Owner ids referenced by contacts or deals, and whether a user exists."""
+    from leadlens.operators.merge import referenced_users as refs
+
+    t = tables(spark, landing_dir)
+    return refs(t.contacts, t.opportunities, t.users)
+
+
+def keyset_page(
+    spark: SparkSession, landing_dir: str, after_ts: AsOf = None, after_id: str | None = None, limit: int = 100
+) -> DataFrame:
+    """One page of contacts after a (time, id) cursor."""
+    from leadlens.operators.merge import keyset_page as page
+
+    return page(tables(spark, landing_dir).contacts, after_ts, after_id, limit)
+
+
+def mask_pii(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """PII-masked preview of Contacts."""
+    from leadlens.operators.mask import mask_pii as mask
+
+    return mask(tables(spark, landing_dir).contacts)
+
+
+def register_views(spark: SparkSession, landing_dir: str, min_leads: int = 1) -> DataFrame:
+    """Register tables and views for ad-hoc SQL, then run a parameterised query."""
+    from leadlens.plans.refresh import register_views as register
+
+    register(tables(spark, landing_dir))
+    return spark.sql(
+        "SELECT LeadSource, LeadsTotal, EngagedContacts FROM lead_source_roi "
+        "WHERE LeadsTotal >= :min_leads ORDER BY LeadsTotal DESC, LeadSource",
+        args={"min_leads": min_leads},
+    )
+
+
+def table_inventory(spark: SparkSession, landing_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Row count and latest extraction time of every table and view."""
+    from leadlens.plans.refresh import table_inventory as inventory
+
+    return inventory(tables(spark, landing_dir), as_of)
+
+
+def daily_refresh(
+    spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None, as_of: AsOf = None
+) -> DataFrame:
+    """Run the daily refresh into a warehouse folder; row count per table and view.
+
+    Without ``warehouse_dir`` a fresh folder under the session's shared
+    checkpoint folder is used."""
+    from leadlens.plans.refresh import daily_refresh as refresh
+    from leadlens.session import scratch_path
+
+    return refresh(ensure_utc(spark), landing_dir, warehouse_dir or scratch_path(spark, "warehouse"), as_of)
+
+
+# --- CSV shards --------------------------------------------------------------
+
+
+def _shards(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{landing_dir.rstrip('/')}/export_shards.parquet")
+
+
+def export_csv_shards(
+    spark: SparkSession, landing_dir: str, out_dir: str | None = None, shard_size: int = 5000
+) -> DataFrame:
+    """Write Contacts as CSV shards, then read the files back as strings."""
+    from leadlens.session import scratch_path
+    from leadlens.sources.shards import CONTACT_COLUMNS, read_shard_files, rows_as_written, shard_records, write_csv_shards
+
+    out = out_dir or scratch_path(spark, "contacts-csv")
+    write_csv_shards(tables(spark, landing_dir).contacts, out, shard_size)
+    return rows_as_written(shard_records(read_shard_files(spark, out, "Contacts")), CONTACT_COLUMNS)
+
+
+def load_contact_shards(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Typed Contacts loaded from exported CSV shards."""
+    from leadlens.sources.shards import load_contacts, shard_records
+
+    return load_contacts(shard_records(_shards(spark, landing_dir)))[0]
+
+
+def load_message_shards(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Typed Messages loaded from exported CSV shards."""
+    from leadlens.sources.shards import load_messages, shard_records
+
+    return load_messages(shard_records(_shards(spark, landing_dir)))[0]
+
+
+def audit_shard_files(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Byte-level checks of each CSV shard."""
+    from leadlens.operators.quality import audit_shard_files as audit
+
+    return audit(_shards(spark, landing_dir))
+
+
+def audit_shard_rows(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Wrong-width and empty-key rows per CSV shard."""
+    from leadlens.operators.quality import audit_shard_rows as audit
+
+    return audit(_shards(spark, landing_dir))
+
+
+def audit_fields(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Field values breaking the cleaning rules, per shard and column."""
+    from leadlens.operators.quality import audit_fields as audit
+
+    return audit(_shards(spark, landing_dir))
+
+
+def audit_long_fields(spark: SparkSession, landing_dir: str, over: int = 1000, k: int = 5) -> DataFrame:
+    """The longest field values per shard."""
+    from leadlens.operators.quality import audit_long_fields as audit
+
+    return audit(_shards(spark, landing_dir), over, k)
+
+
+def audit_gate(spark: SparkSession, landing_dir: str, entity: str | None = None) -> DataFrame:
+    """Per-shard issues and pass flags of the publish gate."""
+    from leadlens.operators.quality import audit_gate as gate
+
+    return gate(_shards(spark, landing_dir), entity)
+
+
+def build_manifest(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Manifest of the CSV shards: rows, bytes, digest, fingerprint, totals."""
+    from leadlens.operators.quality import build_manifest as manifest
+
+    return manifest(_shards(spark, landing_dir))

@@ -94,7 +94,15 @@ class PublishedTables(CrmTables):
         "contact_tags": "ContactTags",
     }
 
-    def __init__(self, spark: SparkSession, warehouse_dir: str) -> None:
+    def __init__(self, spark: SparkSession, warehouse_dir: str, versioned: bool = False) -> None:
+        from leadlens.operators.merge import VersionedTable
+
         super().__init__(spark, warehouse_dir)
         for attr, name in self.NAMES.items():
-            self.__dict__[attr] = spark.read.parquet(f"{warehouse_dir.rstrip('/')}/{name}")
+            root = f"{warehouse_dir.rstrip('/')}/{name}"
+            if versioned:
+                df = VersionedTable(spark, root).read()
+                if df is not None:
+                    self.__dict__[attr] = df
+            else:
+                self.__dict__[attr] = spark.read.parquet(root)

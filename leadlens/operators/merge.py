@@ -142,8 +142,51 @@ class VersionedTable:
         return True
 
 
-def apply_batch(table: VersionedTable, batch: DataFrame, key: str, version: str | int, mode: str) -> bool:
-    """Merge one batch into a versioned table (``mode`` append or upsert)."""
+class AppendOnlyTable:
+    """An append-only table stored as one folder per batch (``batch=<id>``).
+
+    A batch writes only its new rows, so appending never rewrites the
+    table.  The new rows are chosen against every *other* batch, which makes
+    a replayed batch rewrite exactly the same rows: applying it twice is the
+    same as applying it once.
+    """
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def _all(self) -> DataFrame | None:
+        try:
+            return self.spark.read.parquet(self.root)
+        except Exception:  # no batch written yet: the table is empty
+            return None
+
+    def read(self) -> DataFrame | None:
+        df = self._all()
+        return None if df is None else df.drop("batch")
+
+    def current_version(self) -> str | None:
+        df = self._all()
+        if df is None:
+            return None
+        latest = df.agg(F.max("batch")).first()[0]
+        return None if latest is None else str(latest)
+
+    def append(self, batch: DataFrame, key: str, batch_id: str | int) -> None:
+        others = self._all()
+        fresh = batch
+        if others is not None:
+            known = others.filter(F.col("batch") != F.lit(int(batch_id))).select(key)
+            fresh = batch.join(known, key, "left_anti")
+        fresh.write.mode("overwrite").parquet(f"{self.root}/batch={int(batch_id)}")
+
+
+def apply_batch(table, batch: DataFrame, key: str, version: str | int, mode: str) -> bool:
+    """Merge one batch into a table: ``append`` into an ``AppendOnlyTable``,
+    ``upsert`` into a ``VersionedTable``."""
+    if isinstance(table, AppendOnlyTable):
+        table.append(batch, key, version)
+        return True
     current = table.read()
     if current is None:
         merged = batch

@@ -15,6 +15,23 @@ from leadlens.sources.shards import ENTITY_KEYS, shard_file_stats, shard_records
 _CONTROL = "[\\x00-\\x08\\x0b\\x0c\\x0e-\\x1f]"
 
 
+def _with_nfc_flag(df: DataFrame) -> DataFrame:
+    """Flag values that change under NFC (computed before any aggregate,
+    since the normaliser call is not a deterministic expression to Spark)."""
+    return df.withColumn("_non_nfc", nfc(F.col("value")) != F.col("value"))
+
+
+def _finding_counts() -> list:
+    v = F.col("value")
+    return [
+        F.count_if(v.rlike("[\\r\\n]")).alias("Newlines"),
+        F.count_if(v.contains("\t")).alias("Tabs"),
+        F.count_if(v.rlike(_CONTROL)).alias("Controls"),
+        F.count_if(v.rlike("(?U)^\\s|\\s$")).alias("Untrimmed"),
+        F.count_if(F.col("_non_nfc")).alias("NonNfc"),
+    ]
+
+
 class AuditGateError(RuntimeError):
     """Raised when shards fail the publish gate; nothing is published."""
 
@@ -72,14 +89,7 @@ def audit_fields(shards: DataFrame, records: DataFrame | None = None) -> DataFra
     """Per file and column: values with newlines, tabs, control characters,
     untrimmed edges, or text that changes under NFC."""
     r = shard_records(shards) if records is None else records
-    v = F.col("value")
-    g = _fields(r).groupBy(F.col("file_name").alias("FileName"), "ColumnName").agg(
-        F.count_if(v.rlike("[\\r\\n]")).alias("Newlines"),
-        F.count_if(v.contains("\t")).alias("Tabs"),
-        F.count_if(v.rlike(_CONTROL)).alias("Controls"),
-        F.count_if(v.rlike("(?U)^\\s|\\s$")).alias("Untrimmed"),
-        F.count_if(nfc(v) != v).alias("NonNfc"),
-    )
+    g = _with_nfc_flag(_fields(r)).groupBy(F.col("file_name").alias("FileName"), "ColumnName").agg(*_finding_counts())
     counts = ["Newlines", "Tabs", "Controls", "Untrimmed", "NonNfc"]
     return g.filter(sum((F.col(c) for c in counts), F.lit(0)) > 0)
 
@@ -127,15 +137,8 @@ def table_field_audit(df: DataFrame) -> DataFrame:
     strings = [f.name for f in df.schema.fields if f.dataType.typeName() == "string"]
     if not strings:
         return df.sparkSession.createDataFrame([(0, 0, 0, 0, 0)], "Newlines long, Tabs long, Controls long, Untrimmed long, NonNfc long")
-    v = F.col("value")
-    long_form = df.select(F.explode(F.array(*[F.col(c) for c in strings])).alias("value")).filter(v.isNotNull())
-    return long_form.agg(
-        F.count_if(v.rlike("[\\r\\n]")).alias("Newlines"),
-        F.count_if(v.contains("\t")).alias("Tabs"),
-        F.count_if(v.rlike(_CONTROL)).alias("Controls"),
-        F.count_if(v.rlike("(?U)^\\s|\\s$")).alias("Untrimmed"),
-        F.count_if(nfc(v) != v).alias("NonNfc"),
-    )
+    long_form = df.select(F.explode(F.array(*[F.col(c) for c in strings])).alias("value"))
+    return _with_nfc_flag(long_form.filter(F.col("value").isNotNull())).agg(*_finding_counts())
 
 
 def enforce_table_audit(df: DataFrame, name: str) -> None:

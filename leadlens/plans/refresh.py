@@ -138,7 +138,8 @@ def daily_refresh(
         ("Messages", "message", "MessageId", "append"),
     )
     for name, entity, key, mode in merges:
-        table = M.VersionedTable(spark, f"{wh}/{name}")
+        root = f"{wh}/{name}"
+        table = M.AppendOnlyTable(spark, root) if mode == "append" else M.VersionedTable(spark, root)
         last = table.current_version()
         raw = t.raw(entity)
         delta = _delta(raw, int(last) if last is not None else None)

@@ -95,13 +95,14 @@ class PublishedTables(CrmTables):
     }
 
     def __init__(self, spark: SparkSession, warehouse_dir: str, versioned: bool = False) -> None:
-        from leadlens.operators.merge import VersionedTable
+        from leadlens.operators.merge import AppendOnlyTable, VersionedTable
 
         super().__init__(spark, warehouse_dir)
         for attr, name in self.NAMES.items():
             root = f"{warehouse_dir.rstrip('/')}/{name}"
             if versioned:
-                df = VersionedTable(spark, root).read()
+                layout = AppendOnlyTable if name == "Messages" else VersionedTable
+                df = layout(spark, root).read()
                 if df is not None:
                     self.__dict__[attr] = df
             else:

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadlens.operators.merge import VersionedTable, apply_batch
+from leadlens.operators.merge import AppendOnlyTable, VersionedTable, apply_batch
 from leadlens.operators.normalize import normalize_conversations, normalize_messages
 from leadlens.sources.landed import RAW_SCHEMAS
 
@@ -32,13 +32,13 @@ def stream_ingest_messages(
     table_root: str,
     checkpoint: str,
     files_per_batch: int = 1,
-) -> VersionedTable:
+) -> AppendOnlyTable:
     """Append new message ids from landed message files to the Messages table.
 
     ``conversations_raw`` supplies each message's parent conversation (as
     of the message's run) for ids the message record lacks.
     """
-    table = VersionedTable(spark, table_root)
+    table = AppendOnlyTable(spark, table_root)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         apply_batch(table, normalize_messages(batch, conversations_raw), "MessageId", batch_id, "append")

@@ -1,16 +1,25 @@
 """Column expressions that clean raw landed values.
 
-Every rule here is a plain Spark column expression, so cleaning runs inside
-whole-stage code generation on the executors; nothing goes through a Python
-worker.  The one operation Spark lacks, Unicode NFC normalisation, calls the
-ICU normaliser that ships with Spark through ``java_method``.
-
-Raw values are strings exactly as received.  Each cleaner returns NULL for a
-missing value (never an empty string).
+Every rule is one Spark SQL expression (built here as text and parsed once
+by the JVM), so cleaning runs on the executors inside the generated code of
+a projection; nothing goes through a Python worker.  The one operation Spark
+lacks, Unicode NFC normalisation, calls the ICU normaliser that ships with
+Spark through ``java_method``.
+
+Rules that look at a value several times bind it once with ``let``
+(``element_at(transform(array(v), x -> ...), 1)``): without it each use would
+copy the whole upstream expression, and the copies multiply down a chain of
+cleaning steps.  Lambda bodies only ever refer to their own variables.
+
+Inputs are column names (dotted paths allowed) or ``Sql`` expression text.
+Each cleaner returns NULL for a missing value (never an empty string).
 """
 
 from __future__ import annotations
 
+import itertools
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,6 +36,11 @@ _LINE_BREAKS = "[\\r\\n\\t]+"
 # Unicode-aware white space, as Python's str.isspace sees it.
 _WS_RUN = "(?U)\\s{2,}"
 _WS_EDGES = "(?U)^\\s+|\\s+$"
+# Anything that makes text not "plain" (printable ASCII words separated by
+# single spaces, which the rule leaves as is): another character, a double
+# space, or a space at either end.
+_NOT_PLAIN = "[^\\x20-\\x7e]|\\x20\\x20|^\\x20|\\x20$"
+_DECIMAL = "^[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 # Epoch seconds of 0001-01-01T00:00:00Z and 9999-12-31T23:59:59Z.
 _MIN_EPOCH = -62135596800
@@ -37,179 +51,225 @@ _ISO = (
     "(?:[T ]([0-9]{2}):([0-9]{2})(?::([0-9]{2})(?:[.,]([0-9]+))?)?)?"
     "(Z|[+-][0-9]{2}:[0-9]{2})?$"
 )
-
-
 # ISO 8601 date or date-time, optional seconds, fraction and zone (UTC when
 # absent, as the session runs in UTC).
 _ISO_FORMAT = "yyyy-MM-dd['T'HH:mm[:ss[.SSSSSSSSS]]][XXX]"
 
+_NFC_CALL = "java_method('com.ibm.icu.text.Normalizer', 'compose', {x}, false)"
+_names = itertools.count(1)
+_IDENT = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*(\.[A-Za-z_][A-Za-z0-9_]*)*$")
 
-def _col(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
 
+class Sql(str):
+    """Spark SQL expression text (as opposed to a column name)."""
 
-def let(value: Column, body) -> Column:
-    """Evaluate ``value`` once and pass it to ``body`` as a lambda variable.
 
-    Rules that look at a value several times (a NULL test, then the value)
-    would otherwise copy the whole upstream expression into each use, and
-    the copies multiply down a chain of cleaning steps.
-    """
-    return F.element_at(F.transform(F.array(value), body), 1)
+def sql(value: str | Sql) -> str:
+    """SQL text of a column name or expression."""
+    if isinstance(value, Sql):
+        return f"({value})"
+    if _IDENT.match(value):
+        return ".".join(f"`{p}`" for p in value.split("."))
+    raise ValueError(f"not a column name: {value!r}")
 
 
-def nfc(c: Column | str) -> Column:
-    """Unicode NFC of a string column; ASCII values skip the call."""
-    def body(x: Column) -> Column:
-        composed = F.call_function(
-            "java_method", F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), x, F.lit(False)
+def _raw(pattern: str) -> str:
+    return f"r'{pattern}'"
+
+
+def _lit(value: str) -> str:
+    """A SQL string literal (backslashes and quotes escaped)."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _strs(values: list[str]) -> str:
+    return ", ".join(f"'{v}'" for v in values)
+
+
+def let(value: str, body) -> Sql:
+    """Bind SQL ``value`` once to a fresh lambda variable passed to ``body``."""
+    v = f"_v{next(_names)}"
+    return Sql(f"element_at(transform(array({value}), {v} -> {body(v)}), 1)")
+
+
+def _utrim(x: str) -> str:
+    return f"regexp_replace({x}, {_raw(_WS_EDGES)}, '')"
+
+
+def _missing(x: str) -> str:
+    return f"CASE WHEN {x} = '' OR lower({x}) IN ({_strs(MISSING_TOKENS)}) THEN NULL ELSE {x} END"
+
+
+def _nfc(x: str) -> str:
+    return f"CASE WHEN octet_length({x}) = length({x}) THEN {x} WHEN {x} IS NOT NULL THEN {_NFC_CALL.format(x=x)} END"
+
+
+def _full_text(x: str) -> str:
+    step1 = f"regexp_replace(regexp_replace({x}, {_raw(_CONTROLS)}, ''), {_raw(_LINE_BREAKS)}, ' ')"
+    return let(
+        step1,
+        lambda a: let(
+            _utrim(f"regexp_replace({_nfc(a)}, {_raw(_WS_RUN)}, ' ')"),
+            _missing,
+        ),
+    )
+
+
+def text_sql(c: str | Sql, max_len: int | None = None) -> Sql:
+    def body(x: str) -> str:
+        plain = f"CASE WHEN lower({x}) IN ({_strs(MISSING_TOKENS)}) THEN NULL ELSE {x} END"
+        return f"CASE WHEN {x} <> '' AND NOT ({x} RLIKE {_raw(_NOT_PLAIN)}) THEN {plain} ELSE {_full_text(x)} END"
+
+    s = let(sql(c), body)
+    if max_len is not None:
+        s = Sql(_utrim(f"substring({s}, 1, {int(max_len)})"))
+    return s
+
+
+def id_sql(c: str | Sql) -> Sql:
+    kept = f"regexp_replace({text_sql(c)}, {_raw('[^\\p{L}\\p{N}_-]')}, '')"
+    return let(kept, lambda v: f"CASE WHEN {v} <> '' THEN {v} END")
+
+
+def time_sql(c: str | Sql) -> Sql:
+    def epoch(n: str) -> str:
+        secs = (
+            f"CAST(CASE WHEN {n} >= 1000000000000 OR {n} <= -1000000000000 "
+            f"THEN ({n} - pmod({n}, 1000)) div 1000 ELSE {n} END AS BIGINT)"
         )
-        return F.when(F.octet_length(x) == F.length(x), x).when(x.isNotNull(), composed)
+        return let(secs, lambda s: f"CASE WHEN {s} BETWEEN {_MIN_EPOCH} AND {_MAX_EPOCH} THEN timestamp_seconds({s}) END")
 
-    return let(_col(c), body)
+    def body(t: str) -> str:
+        iso = (
+            f"CASE WHEN {t} RLIKE {_raw(_ISO)} AND left({t}, 4) <> '0000' "
+            f"THEN translate(translate({t}, ' ', 'T'), ',', '.') END"
+        )
+        parsed = f"date_trunc('MILLISECOND', try_to_timestamp({iso}, {_lit(_ISO_FORMAT)}))"
+        return f"CASE WHEN {t} RLIKE '^-?[0-9]+$' THEN {let(f'try_cast({t} AS BIGINT)', epoch)} ELSE {parsed} END"
 
+    return let(_utrim(sql(c)), body)
 
-def utrim(c: Column | str) -> Column:
-    """Trim Unicode white space (NBSP, ideographic space, ...) at both ends."""
-    return F.regexp_replace(_col(c), _WS_EDGES, "")
 
+def int_sql(c: str | Sql, dtype: str = "int") -> Sql:
+    def body(t: str) -> str:
+        whole = f"try_cast(CASE WHEN {t} RLIKE '^[+-]?[0-9]+$' THEN try_cast({t} AS DECIMAL(38,0)) END AS BIGINT)"
+        number = f"try_cast(CASE WHEN {t} RLIKE {_raw(_DECIMAL)} THEN try_cast({t} AS DECIMAL(38,6)) END AS BIGINT)"
+        return f"try_cast(coalesce({whole}, {number}) AS {dtype})"
 
-def _missing_to_null(s: Column) -> Column:
+    return let(_utrim(sql(c)), body)
+
+
+def either_sql(a: str | Sql, b: str | Sql) -> Sql:
+    """``a / b``: field a, or b when a is NULL or empty (before cleaning).
+    Both values enter the lambda as arguments, never as outer references."""
     return let(
-        s,
-        lambda x: F.when((x == "") | F.lower(x).isin(MISSING_TOKENS), F.lit(None).cast("string")).otherwise(x),
+        f"named_struct('a', {sql(a)}, 'b', {sql(b)})",
+        lambda p: f"CASE WHEN {p}.a IS NULL OR {p}.a = '' THEN {p}.b ELSE {p}.a END",
     )
 
 
-# Anything that makes text not "plain" (printable ASCII words separated by
-# single spaces, which the rule leaves as is): another character, a double
-# space, or a space at either end.
-_NOT_PLAIN = "[^\\x20-\\x7e]|\\x20\\x20|^\\x20|\\x20$"
+# ---------------------------------------------------------------------------
+# Public column functions
+# ---------------------------------------------------------------------------
 
 
-def clean_text(c: Column | str, max_len: int | None = None) -> Column:
-    """Text rule: drop controls, one space per CR/LF/TAB run, NFC, collapse
-    white-space runs, trim, map missing words to NULL, cap and trim again.
+def nfc(c: str | Sql) -> Column:
+    """Unicode NFC of a string column; ASCII values skip the call."""
+    return F.expr(let(sql(c), _nfc))
 
-    Plain values (printable ASCII words with single spaces) take a short path
-    with one pattern test; only the rest run the full chain."""
-    def body(x: Column) -> Column:
-        plain = F.when(F.lower(x).isin(MISSING_TOKENS), F.lit(None).cast("string")).otherwise(x)
-        return F.when((x != "") & ~x.rlike(_NOT_PLAIN), plain).otherwise(_full_text(x))
 
-    s = let(_col(c), body)
-    if max_len is not None:
-        s = utrim(F.substring(s, 1, max_len))
-    return s
+def utrim(c: str | Sql) -> Column:
+    """Trim Unicode white space (NBSP, ideographic space, ...) at both ends."""
+    return F.expr(_utrim(sql(c)))
 
 
-def _full_text(c: Column) -> Column:
-    s = F.regexp_replace(c, _CONTROLS, "")
-    s = F.regexp_replace(s, _LINE_BREAKS, " ")
-    s = nfc(s)
-    s = F.regexp_replace(s, _WS_RUN, " ")
-    s = utrim(s)
-    return _missing_to_null(s)
+def clean_text(c: str | Sql, max_len: int | None = None) -> Column:
+    """Text rule: drop controls, one space per CR/LF/TAB run, NFC, collapse
+    white-space runs, trim, map missing words to NULL, cap and trim again.
+    Plain values (printable ASCII words with single spaces) take a short path
+    with one pattern test; only the rest run the full chain."""
+    return F.expr(text_sql(c, max_len))
 
 
-def clean_id(c: Column | str) -> Column:
+def clean_id(c: str | Sql) -> Column:
     """Identifier rule: text, then keep Unicode letters, digits, '-' and '_'."""
-    s = F.regexp_replace(clean_text(c), "[^\\p{L}\\p{N}_-]", "")
-    return let(s, lambda x: F.when(x != "", x))
+    return F.expr(id_sql(c))
 
 
-def clean_email(c: Column | str, max_len: int = 254) -> Column:
+def clean_email(c: str | Sql, max_len: int = 254) -> Column:
     """Email rule: text, lowercased; values without '@' are kept."""
-    return F.lower(clean_text(c, max_len))
+    return F.expr(f"lower({text_sql(c, max_len)})")
 
 
-def clean_phone(c: Column | str, max_len: int = 20) -> Column:
+def clean_phone(c: str | Sql, max_len: int = 20) -> Column:
     """Phone rule: keep digits, and '+' only when it leads the trimmed value."""
-    def body(t: Column) -> Column:
-        digits = F.regexp_replace(t, "[^0-9]", "")
-        s = F.when(t.startswith("+"), F.concat(F.lit("+"), digits)).otherwise(digits)
-        return F.when(digits != "", F.substring(s, 1, max_len))
+    def body(t: str) -> str:
+        return let(
+            f"regexp_replace({t}, '[^0-9]', '')",
+            lambda d: (
+                f"CASE WHEN {d} <> '' THEN substring(CASE WHEN left({t}, 1) = '+' "
+                f"THEN concat('+', {d}) ELSE {d} END, 1, {int(max_len)}) END"
+            ),
+        )
 
-    return let(utrim(c), body)
+    return F.expr(let(_utrim(sql(c)), body))
 
 
-def clean_flag(c: Column | str) -> Column:
+def clean_flag(c: str | Sql) -> Column:
     """Flag rule: 1/true/t/yes/y -> true, 0/false/f/no/n -> false, else NULL."""
-    return let(
-        F.lower(utrim(c)),
-        lambda s: F.when(s.isin(TRUE_WORDS), F.lit(True)).when(s.isin(FALSE_WORDS), F.lit(False)),
+    return F.expr(
+        let(
+            f"lower({_utrim(sql(c))})",
+            lambda s: f"CASE WHEN {s} IN ({_strs(TRUE_WORDS)}) THEN true WHEN {s} IN ({_strs(FALSE_WORDS)}) THEN false END",
+        )
     )
 
 
-def clean_int(c: Column | str, dtype: str = "int") -> Column:
+def clean_int(c: str | Sql, dtype: str = "int") -> Column:
     """Integer rule: integer text, else a decimal number cut toward zero."""
-    def body(t: Column) -> Column:
-        whole = F.when(t.rlike("^[+-]?[0-9]+$"), t.try_cast("decimal(38,0)"))
-        number = F.when(
-            t.rlike("^[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?$"),
-            t.try_cast("decimal(38,6)"),
-        )
-        return F.coalesce(whole.try_cast("bigint"), number.try_cast("bigint")).try_cast(dtype)
+    return F.expr(int_sql(c, dtype))
 
-    return let(utrim(c), body)
 
-
-def clean_decimal_whole(c: Column | str) -> Column:
+def clean_decimal_whole(c: str | Sql) -> Column:
     """Money rule: the integer rule as decimal(18,2), so cents are dropped."""
-    return clean_int(c, "bigint").try_cast("decimal(18,2)")
+    return F.expr(f"try_cast({int_sql(c, 'bigint')} AS DECIMAL(18,2))")
 
 
-def clean_time(c: Column | str) -> Column:
+def clean_time(c: str | Sql) -> Column:
     """Time rule: epoch seconds or milliseconds as digits (milliseconds floored
     to whole seconds), or ISO 8601 (no zone means UTC) cut to milliseconds.
-
     The shape is checked with one pattern first, because Spark's own parser
     would also accept text such as a bare year."""
+    return F.expr(time_sql(c))
 
-    def from_epoch(n: Column) -> Column:
-        secs = F.when(F.abs(n) >= F.lit(10**12), (n - F.pmod(n, F.lit(1000))) / F.lit(1000)).otherwise(n)
-        return let(
-            secs.cast("bigint"),
-            lambda s: F.when(s.between(_MIN_EPOCH, _MAX_EPOCH), F.timestamp_seconds(s)),
-        )
 
-    def body(t: Column) -> Column:
-        iso_text = F.translate(F.translate(t, " ", "T"), ",", ".")
-        parsed = F.try_to_timestamp(
-            F.when(t.rlike(_ISO) & ~t.startswith("0000"), iso_text), F.lit(_ISO_FORMAT)
-        )
-        return F.when(t.rlike("^-?[0-9]+$"), let(t.try_cast("bigint"), from_epoch)).otherwise(
-            F.date_trunc("millisecond", parsed)
-        )
-
-    return let(utrim(c), body)
-
-
-def clean_date(c: Column | str) -> Column:
+def clean_date(c: str | Sql) -> Column:
     """Date rule: text, first 10 characters as yyyy-MM-dd, else NULL."""
-    def body(s: Column) -> Column:
-        ok = s.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$") & (F.substring(s, 1, 4) != "0000")
-        return F.when(ok, F.try_to_timestamp(s, F.lit("yyyy-MM-dd")).cast("date"))
-
-    return let(F.substring(clean_text(c), 1, 10), body)
+    return F.expr(
+        let(
+            f"substring({text_sql(c)}, 1, 10)",
+            lambda s: (
+                f"CASE WHEN {s} RLIKE '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$' AND left({s}, 4) <> '0000' "
+                f"THEN CAST(try_to_timestamp({s}, 'yyyy-MM-dd') AS DATE) END"
+            ),
+        )
+    )
 
 
-def clean_list(c: Column | str) -> Column:
+def clean_list(c: str | Sql) -> Column:
     """List rule: skip null and empty items, clean the rest by the text rule
     (an item cleaning to NULL leaves an empty slot), join with '|'."""
-    items = F.filter(_col(c), lambda x: x.isNotNull() & (x != ""))
-    cleaned = F.transform(items, lambda x: F.coalesce(clean_text(x), F.lit("")))
-    return let(F.array_join(cleaned, "|"), lambda j: F.when(j != "", j))
+    e = f"_v{next(_names)}"
+    items = f"filter({sql(c)}, {e} -> {e} IS NOT NULL AND {e} <> '')"
+    cleaned = f"transform({items}, {e} -> coalesce({text_sql(Sql(e))}, ''))"
+    return F.expr(let(f"array_join({cleaned}, '|')", lambda j: f"CASE WHEN {j} <> '' THEN {j} END"))
 
 
-def either(a: Column | str, b: Column | str) -> Column:
-    """``a / b``: field a, or b when a is NULL or empty (before cleaning)."""
-    # Both values enter the lambda as arguments: a column named inside a
-    # lambda body could resolve to a same-named output alias of the select.
-    pair = F.struct(_col(a).alias("a"), _col(b).alias("b"))
-    return let(pair, lambda p: F.when(p["a"].isNull() | (p["a"] == ""), p["b"]).otherwise(p["a"]))
+def either(a: str | Sql, b: str | Sql) -> Sql:
+    """``a / b`` as SQL text, for use as the input of a cleaner."""
+    return either_sql(a, b)
 
 
-def to_ms(c: Column | str) -> Column:
+def to_ms(c: str | Column) -> Column:
     """A timestamp cut to whole milliseconds."""
-    return F.date_trunc("millisecond", _col(c))
+    return F.date_trunc("millisecond", F.col(c) if isinstance(c, str) else c)

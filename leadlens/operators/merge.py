@@ -210,7 +210,7 @@ def high_watermark(
     latest = (
         manifests.filter(F.col("entity").isin(ENTITY_NAMES) & F.col("kind").isin("base", "inc"))
         .groupBy(F.col("entity").alias("Entity"))
-        .agg(F.max(clean_time(F.col("extracted_at"))).alias("_latest"))
+        .agg(F.max(clean_time("extracted_at")).alias("_latest"))
     )
     entities = spark.createDataFrame([(e, i) for i, e in enumerate(ENTITY_NAMES)], "Entity string, _pos int")
     return (

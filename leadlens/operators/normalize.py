@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadlens.functions.clean import (
+    Sql,
     clean_date,
     clean_decimal_whole,
     clean_email,
@@ -27,7 +28,6 @@ from leadlens.functions.clean import (
     clean_time,
     either,
     to_ms,
-    utrim,
 )
 from leadlens.sources.landed import current_rows, with_key
 
@@ -42,15 +42,15 @@ def _audit(key: str = "_key") -> list[Column]:
     ]
 
 
-def _full_name(preferred: str, first: str = "firstName", last: str = "lastName") -> Column:
+def _full_name(preferred: str, first: str = "firstName", last: str = "lastName") -> Sql:
     """``preferred`` / the raw non-empty first and last name joined by one space."""
-    parts = F.concat_ws(" ", F.nullif(F.col(first), F.lit("")), F.nullif(F.col(last), F.lit("")))
+    parts = Sql(f"concat_ws(' ', nullif(`{first}`, ''), nullif(`{last}`, ''))")
     return either(preferred, parts)
 
 
 def dropped_id_rows(raw: DataFrame) -> DataFrame:
     """One-row count of landed records whose id cleans to NULL (left out)."""
-    return raw.agg(F.count_if(clean_id(F.col("id")).isNull()).alias("DroppedRows"))
+    return raw.agg(F.count_if(clean_id("id").isNull()).alias("DroppedRows"))
 
 
 def normalize_contacts(raw: DataFrame) -> DataFrame:
@@ -80,8 +80,11 @@ def normalize_contacts(raw: DataFrame) -> DataFrame:
 
 
 def _unread(c: str) -> Column:
-    t = utrim(c)
-    n = F.when(t.rlike("^[+-]?[0-9]+$"), t.try_cast("decimal(38,0)"))
+    """True for integer text above 0, false for integer text of 0 or less."""
+    n = F.expr(
+        f"CASE WHEN regexp_replace(`{c}`, r'(?U)^\\s+|\\s+$', '') RLIKE '^[+-]?[0-9]+$' "
+        f"THEN try_cast(regexp_replace(`{c}`, r'(?U)^\\s+|\\s+$', '') AS DECIMAL(38,0)) END"
+    )
     return F.when(n > 0, F.lit(True)).when(n <= 0, F.lit(False))
 
 
@@ -185,7 +188,7 @@ def opportunity_columns() -> list[Column]:
         clean_id("locationId").alias("LocationId"),
         clean_id("pipelineId").alias("PipelineId"),
         clean_id(either("pipelineStageId", "stageId")).alias("PipelineStageId"),
-        clean_id(either("contactId", F.col("contact.id"))).alias("ContactId"),
+        clean_id(either("contactId", "contact.id")).alias("ContactId"),
         clean_id("assignedTo").alias("AssignedToUserId"),
         clean_text("name", 255).alias("Name"),
         clean_text("status", 32).alias("Status"),
@@ -204,14 +207,12 @@ def normalize_opportunities(raw: DataFrame) -> DataFrame:
     return current_rows(raw).select(*opportunity_columns())
 
 
-def _first_user(users: str) -> Column:
+def _first_user(users: str) -> Sql:
     """First entry of a JSON list of user ids or of objects with an ``id``."""
-    v = F.try_parse_json(F.col(users))
-    first = F.try_variant_get(v, "$[0]", "variant")
-    kind = F.schema_of_variant(first)
-    return (
-        F.when(kind == "STRING", F.try_variant_get(first, "$", "string"))
-        .when(kind.startswith("OBJECT"), F.try_variant_get(first, "$.id", "string"))
+    first = f"try_variant_get(try_parse_json(`{users}`), '$[0]', 'variant')"
+    return Sql(
+        f"CASE WHEN schema_of_variant({first}) = 'STRING' THEN try_variant_get({first}, '$', 'string') "
+        f"WHEN schema_of_variant({first}) LIKE 'OBJECT%' THEN try_variant_get({first}, '$.id', 'string') END"
     )
 
 
@@ -257,13 +258,13 @@ def normalize_pipeline_stages(raw: DataFrame, default_location: str | None = Non
         F.posexplode("stages").alias("_pos", "_stage"),
     )
     stages = items.select(
-        clean_id(F.col("_stage.id")).alias("PipelineStageId"),
+        clean_id("_stage.id").alias("PipelineStageId"),
         "PipelineId",
         "LocationId",
-        clean_text(F.col("_stage.name"), 200).alias("Name"),
-        clean_int(either(F.col("_stage.position"), F.col("_stage.order"))).alias("Position"),
-        clean_flag(F.col("_stage.showInFunnel")).alias("ShowInFunnel"),
-        clean_flag(F.col("_stage.showInPieChart")).alias("ShowInPieChart"),
+        clean_text("_stage.name", 200).alias("Name"),
+        clean_int(either("_stage.position", "_stage.order")).alias("Position"),
+        clean_flag("_stage.showInFunnel").alias("ShowInFunnel"),
+        clean_flag("_stage.showInPieChart").alias("ShowInPieChart"),
         "ExtractedAtUtc",
         "_pos",
     ).filter(F.col("PipelineStageId").isNotNull())
@@ -285,15 +286,15 @@ def normalize_pipeline_stages(raw: DataFrame, default_location: str | None = Non
     )
 
 
-def _roles(raw_roles: str, name: str) -> Column:
+def _roles(raw_roles: str, name: str) -> Sql:
     """Role or type: the member of a JSON object; the top-level field when
     ``roles`` is a non-empty JSON list or a JSON string; otherwise NULL."""
-    v = F.try_parse_json(F.col(raw_roles))
-    kind = F.schema_of_variant(v)
-    is_list = kind.startswith("ARRAY") & (F.coalesce(F.array_size(F.try_variant_get(v, "$", "array<variant>")), F.lit(0)) > 0)
-    return (
-        F.when(kind.startswith("OBJECT"), F.try_variant_get(v, f"$.{name}", "string"))
-        .when(is_list | (kind == "STRING"), F.col(name))
+    v = f"try_parse_json(`{raw_roles}`)"
+    kind = f"schema_of_variant({v})"
+    size = f"coalesce(array_size(try_variant_get({v}, '$', 'array<variant>')), 0)"
+    return Sql(
+        f"CASE WHEN {kind} LIKE 'OBJECT%' THEN try_variant_get({v}, '$.{name}', 'string') "
+        f"WHEN ({kind} LIKE 'ARRAY%' AND {size} > 0) OR {kind} = 'STRING' THEN `{name}` END"
     )
 
 

@@ -18,7 +18,7 @@ _CONTROL = "[\\x00-\\x08\\x0b\\x0c\\x0e-\\x1f]"
 def _with_nfc_flag(df: DataFrame) -> DataFrame:
     """Flag values that change under NFC (computed before any aggregate,
     since the normaliser call is not a deterministic expression to Spark)."""
-    return df.withColumn("_non_nfc", nfc(F.col("value")) != F.col("value"))
+    return df.withColumn("_non_nfc", nfc("value") != F.col("value"))
 
 
 def _finding_counts() -> list:

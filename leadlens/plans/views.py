@@ -60,7 +60,7 @@ def tag_taxonomy(contacts: DataFrame, as_of: str | datetime | None = None) -> Da
         "ContactId", "DateAddedUtc", F.posexplode(F.split(F.col("Tags"), "\\|")).alias("pos", "raw")
     )
     named = pieces.select(
-        "ContactId", "DateAddedUtc", "pos", clean_text(F.col("raw")).alias("TagName")
+        "ContactId", "DateAddedUtc", "pos", clean_text("raw").alias("TagName")
     ).filter(F.col("TagName").isNotNull())
     ids = named.withColumn(
         "TagId",

@@ -129,7 +129,7 @@ def read_landed(spark: SparkSession, landing_dir: str, entity: str, fmt: str = "
 
 def with_key(raw: DataFrame, key: str = "_key") -> DataFrame:
     """Attach the cleaned record id as ``key``."""
-    return raw.withColumn(key, clean_id(F.col("id")))
+    return raw.withColumn(key, clean_id("id"))
 
 
 def current_rows(raw: DataFrame, keep: str = "latest", key: str = "_key") -> DataFrame:

@@ -613,3 +613,16 @@ def build_manifest(spark: SparkSession, landing_dir: str) -> DataFrame:
     from leadlens.operators.quality import build_manifest as manifest
 
     return manifest(_shards(spark, landing_dir))
+
+
+# --- page helpers --------------------------------------------------------------
+
+
+def message_types(spark: SparkSession, landing_dir: str, direction: str = "outbound") -> DataFrame:
+    """The distinct message types (NULL included) of one direction."""
+    return R.message_types(tables(spark, landing_dir), direction)
+
+
+def agent_page_totals(spark: SparkSession, landing_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Agents, leads, outbound and 7-day outbound totals of the agents page."""
+    return D.agent_page_totals(D.agent_overview(tables(spark, landing_dir), as_of))

@@ -202,6 +202,31 @@ def apply_batch(table, batch: DataFrame, key: str, version: str | int, mode: str
 # ---------------------------------------------------------------------------
 
 
+# The high-water marks in DuckDB SQL over the ``extract_manifests`` table, for
+# the default reporting instant and look-back (2026-06-30T02:00Z minus 2 days).
+HIGH_WATERMARK_SQL = """
+WITH entities(Entity, pos) AS (
+  VALUES ('contacts', 0), ('conversations', 1), ('messages', 2), ('opportunities', 3),
+         ('appointments', 4), ('pipelines', 5), ('users', 6), ('custom_fields', 7)
+),
+parsed AS (
+  SELECT entity,
+         CASE WHEN regexp_full_match(trim(extracted_at), '-?[0-9]+') THEN
+                make_timestamp(CAST(CASE WHEN abs(CAST(trim(extracted_at) AS HUGEINT)) >= 1000000000000
+                                         THEN floor(CAST(trim(extracted_at) AS HUGEINT) / 1000.0)
+                                         ELSE CAST(trim(extracted_at) AS HUGEINT) END AS BIGINT) * 1000000)
+              ELSE make_timestamp(epoch_us(try_cast(trim(extracted_at) AS TIMESTAMPTZ)))
+         END AS ts
+  FROM extract_manifests
+  WHERE kind IN ('base', 'inc')
+)
+SELECT e.Entity, coalesce(max(p.ts), TIMESTAMP '2026-06-28 02:00:00') AS Since
+FROM entities e LEFT JOIN parsed p ON p.entity = e.Entity
+GROUP BY e.Entity, e.pos
+ORDER BY e.pos
+"""
+
+
 def high_watermark(
     spark: SparkSession, manifests: DataFrame, as_of: str | datetime | None = None, lookback_days: int = 2
 ) -> DataFrame:

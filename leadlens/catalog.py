@@ -30,64 +30,85 @@ def tables(spark: SparkSession, landing_dir: str) -> CrmTables:
 
 
 # --- published tables ------------------------------------------------------
+#
+# Each ingest job gates the cleaned table on the field audit, writes it under
+# ``warehouse_dir`` (a fresh folder under the shared checkpoint folder when
+# not given), records the written files, and returns the published table.
 
 
-def ingest_contacts(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Contacts: one cleaned, typed row per contact id."""
-    return tables(spark, landing_dir).contacts
+def _warehouse(spark: SparkSession, warehouse_dir: str | None) -> str:
+    from leadlens.session import scratch_path
+
+    return warehouse_dir or scratch_path(spark, "warehouse")
+
+
+def _publish(spark, df, warehouse_dir, name, audit=True, single_file=False) -> DataFrame:
+    from leadlens.plans.refresh import publish_table
+
+    return publish_table(df, _warehouse(spark, warehouse_dir), name, audit, single_file)
 
 
-def ingest_conversations(spark: SparkSession, landing_dir: str) -> DataFrame:
+def ingest_contacts(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Contacts: one cleaned, typed row per contact id (records whose id
+    cleans to NULL are counted in a report beside the table)."""
+    from leadlens.plans.refresh import publish_contacts
+
+    return publish_contacts(tables(spark, landing_dir), _warehouse(spark, warehouse_dir))
+
+
+def ingest_conversations(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Conversations: one cleaned row per conversation id (latest state)."""
-    return tables(spark, landing_dir).conversations
+    return _publish(spark, tables(spark, landing_dir).conversations, warehouse_dir, "Conversations")
 
 
-def ingest_messages(spark: SparkSession, landing_dir: str) -> DataFrame:
+def ingest_messages(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Messages: first-seen record per message id, ids filled from the parent."""
-    return tables(spark, landing_dir).messages
+    return _publish(spark, tables(spark, landing_dir).messages, warehouse_dir, "Messages")
 
 
-def ingest_opportunities(spark: SparkSession, landing_dir: str) -> DataFrame:
+def ingest_opportunities(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Opportunities with alternate field names resolved and cents dropped."""
-    return tables(spark, landing_dir).opportunities
+    return _publish(spark, tables(spark, landing_dir).opportunities, warehouse_dir, "Opportunities")
 
 
-def ingest_appointments(spark: SparkSession, landing_dir: str) -> DataFrame:
+def ingest_appointments(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Appointments with the assigned agent resolved from the users list."""
-    return tables(spark, landing_dir).appointments
+    return _publish(spark, tables(spark, landing_dir).appointments, warehouse_dir, "Appointments", audit=False)
 
 
-def ingest_users(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Users (agents) with name, role and active flag resolved."""
-    return tables(spark, landing_dir).users
+def ingest_users(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Users (agents) with name, role and active flag resolved; one file."""
+    return _publish(spark, tables(spark, landing_dir).users, warehouse_dir, "Users", False, True)
 
 
-def ingest_deal_boards(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Pipelines dimension."""
-    return tables(spark, landing_dir).pipelines
+def ingest_deal_boards(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Pipelines dimension; one file."""
+    return _publish(spark, tables(spark, landing_dir).pipelines, warehouse_dir, "Pipelines", False, True)
 
 
-def ingest_board_stages(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """PipelineStages dimension, exploded from the pipelines' stage lists."""
-    return tables(spark, landing_dir).pipeline_stages
+def ingest_board_stages(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """PipelineStages dimension, exploded from the pipelines' stage lists; one file."""
+    return _publish(spark, tables(spark, landing_dir).pipeline_stages, warehouse_dir, "PipelineStages", False, True)
 
 
-def ingest_custom_fields(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """CustomFields definitions."""
-    return tables(spark, landing_dir).custom_fields
+def ingest_custom_fields(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """CustomFields definitions; one file."""
+    return _publish(spark, tables(spark, landing_dir).custom_fields, warehouse_dir, "CustomFields", False, True)
 
 
 # --- derived tables and views ----------------------------------------------
 
 
-def contact_tags(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """ContactTags bridge of lowercase tag slugs."""
-    return tables(spark, landing_dir).contact_tags
+def contact_tags(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """ContactTags bridge of lowercase tag slugs, written as a table."""
+    return _publish(spark, tables(spark, landing_dir).contact_tags, warehouse_dir, "ContactTags", audit=False)
 
 
-def tag_taxonomy(spark: SparkSession, landing_dir: str, as_of: AsOf = None) -> DataFrame:
-    """Tags dictionary with usage counts and first/last contact dates."""
-    return V.tag_taxonomy(tables(spark, landing_dir).contacts, as_of)
+def tag_taxonomy(
+    spark: SparkSession, landing_dir: str, as_of: AsOf = None, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Tags dictionary with usage counts and first/last contact dates, written as a table."""
+    return _publish(spark, V.tag_taxonomy(tables(spark, landing_dir).contacts, as_of), warehouse_dir, "Tags", audit=False)
 
 
 def daily_lead_funnel(spark: SparkSession, landing_dir: str) -> DataFrame:

@@ -50,7 +50,8 @@ def _full_name(preferred: str, first: str = "firstName", last: str = "lastName")
 
 def dropped_id_rows(raw: DataFrame) -> DataFrame:
     """One-row count of landed records whose id cleans to NULL (left out)."""
-    return raw.agg(F.count_if(clean_id("id").isNull()).alias("DroppedRows"))
+    flagged = raw.select(clean_id("id").isNull().alias("_dropped"))
+    return flagged.agg(F.count_if("_dropped").alias("DroppedRows"))
 
 
 def normalize_contacts(raw: DataFrame) -> DataFrame:

@@ -70,22 +70,39 @@ def table_inventory(t: CrmTables, as_of: str | datetime | None = None) -> DataFr
     return out.orderBy("_pos").drop("_pos")
 
 
-def publish_contacts(t: CrmTables, warehouse_dir: str) -> dict:
-    """Ingest Contacts: audit gate, write, then report dropped ids and files.
-
-    The returned report holds the count of records left out for an empty id
-    and the manifest (file name, bytes) of the written table."""
-    contacts = t.contacts
-    enforce_table_audit(contacts, "Contacts")
-    path = f"{warehouse_dir.rstrip('/')}/Contacts"
-    contacts.write.mode("overwrite").parquet(path)
-    dropped = N.dropped_id_rows(t.raw("contact")).first()["DroppedRows"]
+def publish_table(
+    df: DataFrame,
+    warehouse_dir: str,
+    name: str,
+    audit: bool = True,
+    single_file: bool = False,
+) -> DataFrame:
+    """Publish one cleaned table: field-audit gate (raises before anything is
+    written), write as Parquet, record a manifest of the written files, and
+    return the table read back from storage."""
+    spark = df.sparkSession
+    root = warehouse_dir.rstrip("/")
+    if audit:
+        enforce_table_audit(df, name)
+    path = f"{root}/{name}"
+    # Small dimensions are written as one file; large tables keep their partitions.
+    (df.coalesce(1) if single_file else df).write.mode("overwrite").parquet(path)
     files = (
-        t.spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(path)
-        .select(F.element_at(F.split("path", "/"), -1).alias("file"), "length")
+        spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(path)
+        .select(F.element_at(F.split("path", "/"), -1).alias("File"), F.col("length").alias("Bytes"))
+    )
+    files.write.mode("overwrite").json(f"{root}/_manifests/{name}")
+    return spark.read.parquet(path)
+
+
+def publish_contacts(t: CrmTables, warehouse_dir: str) -> DataFrame:
+    """Publish Contacts and record how many landed records were left out
+    because their id cleans to NULL."""
+    published = publish_table(t.contacts, warehouse_dir, "Contacts")
+    N.dropped_id_rows(t.raw("contact")).write.mode("overwrite").json(
+        f"{warehouse_dir.rstrip('/')}/_reports/Contacts_dropped_ids"
     )
-    files.write.mode("overwrite").json(f"{warehouse_dir.rstrip('/')}/_manifests/Contacts")
-    return {"path": path, "dropped_empty_id": dropped}
+    return published
 
 
 def _delta(raw: DataFrame, after_run: int | None) -> DataFrame:

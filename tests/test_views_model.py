@@ -216,3 +216,133 @@ def test_funnel_cohort(world):
         g = got[(w,)]
         assert isinstance(w, date) and w.weekday() == 6
         assert [g["LeadsInCohort"], g["Engaged_7d"]] == e
+
+
+def test_lead_source_roi(world):
+    t, m = world
+    engaged = engaged_set(m)
+    appts = {c for c in m["appointments"]["ContactId"] if not _isnull(c)}
+    o = m["opportunities"]
+    opp = {c for c in o["ContactId"] if not _isnull(c)}
+    won_n: dict = {}
+    won_v: dict = {}
+    for c, s, v in zip(o["ContactId"], o["Status"], o["MonetaryValue"]):
+        if _isnull(c) or _low(s) != "won":
+            continue
+        won_n[c] = won_n.get(c, 0) + 1
+        won_v[c] = won_v.get(c, 0) + (0 if _isnull(v) else int(v))
+    since = AS_OF - timedelta(days=30)
+    exp: dict = {}
+    for c, src, added in zip(m["contacts"]["ContactId"], m["contacts"]["Source"], m["contacts"]["DateAddedUtc"]):
+        e = exp.setdefault("(unknown)" if _isnull(src) else src, [0, 0, 0, 0, 0, 0, 0])
+        e[0] += 1
+        e[1] += (not _isnull(added)) and added >= since
+        e[2] += c in engaged
+        e[3] += c in appts
+        e[4] += c in opp
+        e[5] += won_n.get(c, 0)
+        e[6] += won_v.get(c, 0)
+    got = _rows(V.lead_source_roi(t), ["LeadSource"])
+    assert {k[0] for k in got} == set(exp)
+    for src, e in exp.items():
+        g = got[(src,)]
+        assert [g["LeadsTotal"], g["LeadsLast30"], g["EngagedContacts"], g["ApptsBookedContacts"],
+                g["OppsCreatedContacts"], g["OppsWon"], int(g["PipelineValueWon"])] == e
+        assert _close(g["WinRatePct"], 100.0 * e[5] / e[0])
+
+
+def test_agent_leaderboard(world):
+    t, m = world
+    since7 = AS_OF - timedelta(days=7)
+    exp: dict = {}
+
+    def row(u):
+        return exp.setdefault(u, {"LeadsAssigned": 0, "LeadsLast7": 0, "MsgsOutbound": 0, "MsgsInbound": 0,
+                                  "MsgsOutLast7": 0, "ApptsBooked": 0, "OppsTotal": 0, "OppsWon": 0, "PipelineValueOpen": 0})
+
+    owner = {}
+    for c, u, added in zip(m["contacts"]["ContactId"], m["contacts"]["AssignedToUserId"], m["contacts"]["DateAddedUtc"]):
+        if _isnull(u):
+            continue
+        owner[c] = u
+        r = row(u)
+        r["LeadsAssigned"] += 1
+        r["LeadsLast7"] += (not _isnull(added)) and added >= since7
+    conv_owner = {cid: owner[c] for cid, c in zip(m["conversations"]["ConversationId"], m["conversations"]["ContactId"]) if c in owner}
+    for cid, d, ts in zip(m["messages"]["ConversationId"], m["messages"]["Direction"], m["messages"]["DateAddedUtc"]):
+        if cid not in conv_owner:
+            continue
+        r = row(conv_owner[cid])
+        if _low(d) == "outbound":
+            r["MsgsOutbound"] += 1
+            r["MsgsOutLast7"] += (not _isnull(ts)) and ts >= since7
+        elif _low(d) == "inbound":
+            r["MsgsInbound"] += 1
+    for u in m["appointments"]["AssignedToUserId"]:
+        if not _isnull(u):
+            row(u)["ApptsBooked"] += 1
+    o = m["opportunities"]
+    for u, s, v in zip(o["AssignedToUserId"], o["Status"], o["MonetaryValue"]):
+        if _isnull(u):
+            continue
+        r = row(u)
+        r["OppsTotal"] += 1
+        r["OppsWon"] += _low(s) == "won"
+        if _low(s) not in ("won", "lost", "abandoned"):
+            r["PipelineValueOpen"] += 0 if _isnull(v) else int(v)
+    got = _rows(V.agent_leaderboard(t), ["UserId"])
+    assert {k[0] for k in got} == set(exp)
+    for u, e in exp.items():
+        g = got[(u,)]
+        assert {k: int(g[k]) for k in e} == e
+
+
+def test_message_heatmap(world):
+    t, m = world
+    msgs = m["messages"]
+    exp: dict = {}
+    for cid, ct, d, ts, mt in zip(msgs["ConversationId"], msgs["ContactId"], msgs["Direction"], msgs["DateAddedUtc"], msgs["MessageType"]):
+        if _isnull(ts) or _isnull(d):
+            continue
+        key = (d.lower(), (ts.weekday() + 1) % 7 + 1, ts.hour, None if _isnull(mt) else mt)
+        e = exp.setdefault(key, [0, set(), set()])
+        e[0] += 1
+        if not _isnull(cid):
+            e[1].add(cid)
+        if not _isnull(ct):
+            e[2].add(ct)
+    got = _rows(V.message_heatmap(t), ["Direction", "DayOfWeek", "HourOfDay", "MessageType"])
+    assert set(got) == set(exp)
+    for k, e in exp.items():
+        g = got[k]
+        assert (g["MsgCount"], g["DistinctConvs"], g["DistinctContacts"]) == (e[0], len(e[1]), len(e[2]))
+
+
+def test_tag_taxonomy(world):
+    import re
+    import unicodedata
+
+    t, m = world
+    c = m["contacts"].sort_values("ContactId")
+    exp: dict = {}
+    for cid, tags, added in zip(c["ContactId"], c["Tags"], c["DateAddedUtc"]):
+        if _isnull(tags):
+            continue
+        for piece in tags.split("|"):
+            name = model.text(piece)
+            if name is None:
+                continue
+            tag_id = re.sub(r"^-+|-+$", "", "".join(ch if ch.isalnum() else "-" for ch in name.lower()))
+            if not tag_id:
+                continue
+            e = exp.setdefault(tag_id, [name, 0, None, None])
+            e[1] += 1
+            if not _isnull(added):
+                e[2] = added if e[2] is None else min(e[2], added)
+                e[3] = added if e[3] is None else max(e[3], added)
+    assert unicodedata.is_normalized("NFC", "".join(exp))
+    got = _rows(V.tag_taxonomy(t.contacts), ["TagId"])
+    assert {k[0] for k in got} == set(exp)
+    for k, e in exp.items():
+        g = got[(k,)]
+        assert (g["TagName"], g["ContactsCount"]) == (e[0], e[1])

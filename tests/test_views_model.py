@@ -346,3 +346,63 @@ def test_tag_taxonomy(world):
     for k, e in exp.items():
         g = got[(k,)]
         assert (g["TagName"], g["ContactsCount"]) == (e[0], e[1])
+
+
+def test_response_distribution_and_percentiles(world):
+    from leadlens.plans import profiles as P
+
+    t, m = world
+    msgs = m["messages"]
+    per: dict = {}
+    for cid, d, ts in zip(msgs["ConversationId"], msgs["Direction"], msgs["DateAddedUtc"]):
+        if _isnull(cid) or _isnull(ts):
+            continue
+        per.setdefault(cid, []).append((_low(d), ts))
+    since = AS_OF - timedelta(days=30)
+    secs = []
+    counts = dict.fromkeys(["<1min", "<5min", "<1hr", "<1day", ">=1day", "no_reply"], 0)
+    for cid, events in per.items():
+        ins = [ts for d, ts in events if d == "inbound"]
+        if not ins or min(ins) < since:
+            continue
+        first = min(ins)
+        outs = [ts for d, ts in events if d == "outbound" and ts > first]
+        if not outs:
+            counts["no_reply"] += 1
+            continue
+        s = int((min(outs) - first).total_seconds() // 1)
+        secs.append(s)
+        label = "<1min" if s < 60 else "<5min" if s < 300 else "<1hr" if s < 3600 else "<1day" if s < 86400 else ">=1day"
+        counts[label] += 1
+    got = {r.ResponseBucket: r.Convs for r in P.response_distribution(t).collect()}
+    assert got == counts
+    secs.sort()
+    n = len(secs)
+    row = P.response_percentiles(t).first()
+    assert row.Replied == n
+    if n:
+        assert (row.P50, row.P90, row.P99) == (secs[int(n * 0.5)], secs[int(n * 0.9)], secs[int(n * 0.99)])
+
+
+def test_awaiting_reply(world):
+    from leadlens.plans import executive as Q
+
+    t, m = world
+    msgs = m["messages"]
+    last_in: dict = {}
+    last_out: dict = {}
+    for cid, d, ts in zip(msgs["ConversationId"], msgs["Direction"], msgs["DateAddedUtc"]):
+        if _isnull(cid) or _isnull(ts):
+            continue
+        target = last_in if _low(d) == "inbound" else last_out if _low(d) == "outbound" else None
+        if target is not None:
+            target[cid] = max(target.get(cid, ts), ts)
+    conv = set(m["conversations"]["ConversationId"])
+    since = AS_OF - timedelta(hours=24)
+    cands = sorted(
+        ((ts, cid) for cid, ts in last_in.items() if cid in conv and ts >= since and (cid not in last_out or last_out[cid] < ts)),
+        key=lambda x: (-x[0].timestamp(), x[1]),
+    )[:25]
+    got = [(r.ConversationId, r.HoursSinceReply) for r in Q.awaiting_reply(t).collect()]
+    expected = [(cid, int(AS_OF.timestamp() // 3600) - int(ts.timestamp() // 3600)) for ts, cid in cands]
+    assert got == expected

@@ -1,7 +1,8 @@
 """CSV shard files: the exporter's byte format, written and read back.
 
 Shards are small, bounded files (a few thousand rows each), so one task per
-file is the natural unit: ``shard_records`` turns each file's bytes into one
+file is the natural unit (``spark.sql.execution.arrow.maxBytesPerBatch``
+bounds how many whole files travel to a Python worker at once): ``shard_records`` turns each file's bytes into one
 row per CSV record with ``mapInPandas`` (Python's C ``csv`` parser inside the
 task), and everything after that -- typing, de-duplication, audits -- is
 ordinary Spark over those rows.
@@ -86,11 +87,11 @@ def _file_records(file_name: str, entity: str, content: bytes) -> Iterator[tuple
 
 
 def _records_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    # One output batch per file, so a worker holds one file's records at a time.
     for pdf in batches:
-        out = []
         for name, entity, content in zip(pdf["file_name"], pdf["entity"], pdf["content"]):
-            out.extend(_file_records(name, entity, bytes(content)))
-        yield pd.DataFrame(out, columns=["file_name", "entity", "line", "n_fields", "fields", "header"])
+            rows = list(_file_records(name, entity, bytes(content)))
+            yield pd.DataFrame(rows, columns=["file_name", "entity", "line", "n_fields", "fields", "header"])
 
 
 def shard_records(shards: DataFrame) -> DataFrame:

@@ -93,3 +93,38 @@ def test_stream_stop_and_restart_equals_batch(spark, data_root):
         got = table.read()
         assert got.count() == expected.count()
         assert got.exceptAll(expected).count() == 0
+
+
+def test_refresh_twice_changes_nothing(spark, data_root):
+    from leadlens.operators.merge import AppendOnlyTable, VersionedTable
+    from leadlens.plans.refresh import daily_refresh
+
+    landing = f"{data_root}/sf0.001"
+    warehouse = _scratch("warehouse")
+    first = {r.Name: r.Rows for r in daily_refresh(spark, landing, warehouse).collect()}
+    versions = {
+        name: (AppendOnlyTable if name == "Messages" else VersionedTable)(spark, f"{warehouse}/{name}").current_version()
+        for name in ("Contacts", "Conversations", "Messages", "Opportunities", "ContactTags")
+    }
+    second = {r.Name: r.Rows for r in daily_refresh(spark, landing, warehouse).collect()}
+    again = {
+        name: (AppendOnlyTable if name == "Messages" else VersionedTable)(spark, f"{warehouse}/{name}").current_version()
+        for name in versions
+    }
+    assert first == second and versions == again
+    t = CrmTables(spark, landing)
+    assert first["Messages"] == t.messages.count() and first["Conversations"] == t.conversations.count()
+
+
+def test_gate_stops_dirty_shards(spark):
+    import pytest
+
+    from leadlens.operators.quality import AuditGateError, audit_gate, enforce_gate
+
+    # A made-up shard whose second row holds a tab.
+    content = "ContactId,FullName\r\nc1,Ann\r\nc2,Tab\there\r\n".encode()
+    shards = spark.createDataFrame([("a.csv", "Contacts", content)], "file_name string, entity string, content binary")
+    with pytest.raises(AuditGateError):
+        enforce_gate(audit_gate(shards))
+    with pytest.raises(AuditGateError):
+        enforce_gate(audit_gate(shards, entity="ConversationMessages"))

@@ -276,23 +276,26 @@ def response_percentiles(t: CrmTables, as_of: str | datetime | None = None, days
     ranked = with_global_rank(replied.select("Seconds", "ConversationId"), [F.col("Seconds"), F.col("ConversationId")], "r")
     n = replied.agg(F.count(F.lit(1)).alias("n"))
     # Keep only the rows at the three wanted ranks: rank r (1-based) is index r - 1.
+    # The three wanted ranks (1-based rank r is index r - 1), one row each,
+    # so picking them is an equi-join on the rank.
     targets = n.select(
         "n",
-        (F.floor(F.col("n") * 0.5) + 1).cast("long").alias("k50"),
-        (F.floor(F.col("n") * 0.9) + 1).cast("long").alias("k90"),
-        (F.floor(F.col("n") * 0.99) + 1).cast("long").alias("k99"),
-    )
-    picks = ranked.join(
-        F.broadcast(targets),
-        (F.col("r") == F.col("k50")) | (F.col("r") == F.col("k90")) | (F.col("r") == F.col("k99")),
-    ).select(
-        F.when(F.col("r") == F.col("k50"), F.col("Seconds")).alias("p50"),
-        F.when(F.col("r") == F.col("k90"), F.col("Seconds")).alias("p90"),
-        F.when(F.col("r") == F.col("k99"), F.col("Seconds")).alias("p99"),
+        F.explode(
+            F.array(
+                F.struct(F.lit("p50").alias("which"), (F.floor(F.col("n") * 0.5) + 1).cast("long").alias("r")),
+                F.struct(F.lit("p90").alias("which"), (F.floor(F.col("n") * 0.9) + 1).cast("long").alias("r")),
+                F.struct(F.lit("p99").alias("which"), (F.floor(F.col("n") * 0.99) + 1).cast("long").alias("r")),
+            )
+        ).alias("t"),
+    ).select("n", "t.which", "t.r")
+    picks = ranked.join(F.broadcast(targets.select("which", "r")), "r").select(
+        F.when(F.col("which") == "p50", F.col("Seconds")).alias("p50"),
+        F.when(F.col("which") == "p90", F.col("Seconds")).alias("p90"),
+        F.when(F.col("which") == "p99", F.col("Seconds")).alias("p99"),
         F.lit(0).cast("long").alias("n"),
     )
     stacked = picks.unionByName(
-        targets.select(
+        n.select(
             F.lit(None).cast("long").alias("p50"), F.lit(None).cast("long").alias("p90"),
             F.lit(None).cast("long").alias("p99"), F.col("n"),
         )

@@ -13,7 +13,6 @@ from __future__ import annotations
 import csv
 import hashlib
 import io
-import unicodedata
 from collections.abc import Iterator
 
 import pandas as pd
@@ -142,10 +141,6 @@ def read_shard_files(spark: SparkSession, path: str, entity: str) -> DataFrame:
     )
 
 
-def is_nfc(value: str) -> bool:
-    return unicodedata.is_normalized("NFC", value)
-
-
 # ---------------------------------------------------------------------------
 # Typed loads
 # ---------------------------------------------------------------------------
@@ -180,32 +175,50 @@ def _first_per_key(df: DataFrame, key: str, cols: list[str]) -> DataFrame:
     return df.groupBy(key).agg(*[F.min_by(F.col(c), order).alias(c) for c in cols if c != key]).select(*cols)
 
 
+# Warehouse column types of the two exported tables, in table order.
+CONTACT_TYPES = {c: "string" for c in CONTACT_COLUMNS} | {
+    "DateOfBirth": "date", "DateAddedUtc": "timestamp", "DateUpdatedUtc": "timestamp", "ExtractedAtUtc": "timestamp",
+}
+MESSAGE_TYPES = {c: "string" for c in MESSAGE_COLUMNS} | {
+    "HasAttachment": "boolean", "DateAddedUtc": "timestamp", "ExtractedAtUtc": "timestamp",
+}
+
+
+def coerce(value, dtype: str):
+    """CSV text to a warehouse type: empty is NULL; a bit only from 1 or 0;
+    integers, decimals, ISO timestamps and yyyy-MM-dd dates that do not
+    parse are NULL; text is kept as written."""
+    v = F.when(value != "", value)
+    if dtype == "string":
+        return v
+    if dtype == "boolean":
+        return F.when(v == "1", F.lit(True)).when(v == "0", F.lit(False))
+    if dtype == "timestamp":
+        return iso_timestamp(v)
+    if dtype == "date":
+        return F.when(v.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_timestamp(v, F.lit("yyyy-MM-dd")).cast("date"))
+    if dtype in ("int", "bigint"):
+        return F.when(v.rlike("^[+-]?[0-9]+$"), v.try_cast(dtype))
+    return v.try_cast(dtype)
+
+
+def coerce_types(records: DataFrame, types: dict[str, str]) -> DataFrame:
+    """Typed columns, by header name, from parsed CSV records."""
+    return records.select("file_name", "line", *[coerce(field(c), t).alias(c) for c, t in types.items()])
+
+
 def load_contacts(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Typed Contacts from exported shards (first record per id wins) and the
     quarantined wrong-width records."""
     good, bad = split_records(records.filter(F.col("entity") == "Contacts"), "ContactId")
-    typed = {c: field(c) for c in CONTACT_COLUMNS}
-    for c in ("DateAddedUtc", "DateUpdatedUtc", "ExtractedAtUtc"):
-        typed[c] = iso_timestamp(field(c))
-    dob = field("DateOfBirth")
-    typed["DateOfBirth"] = F.when(
-        dob.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_timestamp(dob, F.lit("yyyy-MM-dd")).cast("date")
-    )
-    rows = good.select("file_name", "line", *[v.alias(k) for k, v in typed.items()])
-    return _first_per_key(rows, "ContactId", CONTACT_COLUMNS), bad
+    return _first_per_key(coerce_types(good, CONTACT_TYPES), "ContactId", CONTACT_COLUMNS), bad
 
 
 def load_messages(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Typed Messages from exported shards (first record per id wins) and the
     quarantined wrong-width records."""
     good, bad = split_records(records.filter(F.col("entity") == "ConversationMessages"), "MessageId")
-    typed = {c: field(c) for c in MESSAGE_COLUMNS}
-    att = field("HasAttachment")
-    typed["HasAttachment"] = F.when(att == "1", F.lit(True)).when(att == "0", F.lit(False))
-    for c in ("DateAddedUtc", "ExtractedAtUtc"):
-        typed[c] = iso_timestamp(field(c))
-    rows = good.select("file_name", "line", *[v.alias(k) for k, v in typed.items()])
-    return _first_per_key(rows, "MessageId", MESSAGE_COLUMNS), bad
+    return _first_per_key(coerce_types(good, MESSAGE_TYPES), "MessageId", MESSAGE_COLUMNS), bad
 
 
 # ---------------------------------------------------------------------------

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -82,11 +83,18 @@ def publish_table(
     return the table read back from storage."""
     spark = df.sparkSession
     root = warehouse_dir.rstrip("/")
-    if audit:
-        enforce_table_audit(df, name)
     path = f"{root}/{name}"
-    # Small dimensions are written as one file; large tables keep their partitions.
-    (df.coalesce(1) if single_file else df).write.mode("overwrite").parquet(path)
+    # The audit and the write both read the cleaned rows: keep them (spilling
+    # to disk as needed) so the cleaning runs once; lost blocks are recomputed.
+    df = df.persist(StorageLevel.MEMORY_AND_DISK) if audit else df
+    try:
+        if audit:
+            enforce_table_audit(df, name)
+        # Small dimensions are written as one file; large tables keep their partitions.
+        (df.coalesce(1) if single_file else df).write.mode("overwrite").parquet(path)
+    finally:
+        if audit:
+            df.unpersist()
     files = (
         spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(path)
         .select(F.element_at(F.split("path", "/"), -1).alias("File"), F.col("length").alias("Bytes"))

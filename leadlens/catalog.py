@@ -580,18 +580,22 @@ def export_csv_shards(
     return rows_as_written(shard_records(read_shard_files(spark, out, "Contacts")), CONTACT_COLUMNS)
 
 
-def load_contact_shards(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Typed Contacts loaded from exported CSV shards."""
-    from leadlens.sources.shards import load_contacts, shard_records
+def load_contact_shards(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Typed Contacts loaded from exported CSV shards into a warehouse table
+    (wrong-width records quarantined with file and line)."""
+    from leadlens.sources.shards import load_contacts, load_table, shard_records
 
-    return load_contacts(shard_records(_shards(spark, landing_dir)))[0]
+    loaded, bad = load_contacts(shard_records(_shards(spark, landing_dir)))
+    return load_table(loaded, bad, _warehouse(spark, warehouse_dir), "Contacts")
 
 
-def load_message_shards(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Typed Messages loaded from exported CSV shards."""
-    from leadlens.sources.shards import load_messages, shard_records
+def load_message_shards(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Typed Messages loaded from exported CSV shards into a warehouse table
+    (wrong-width records quarantined with file and line)."""
+    from leadlens.sources.shards import load_messages, load_table, shard_records
 
-    return load_messages(shard_records(_shards(spark, landing_dir)))[0]
+    loaded, bad = load_messages(shard_records(_shards(spark, landing_dir)))
+    return load_table(loaded, bad, _warehouse(spark, warehouse_dir), "Messages")
 
 
 def audit_shard_files(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -629,11 +633,15 @@ def audit_gate(spark: SparkSession, landing_dir: str, entity: str | None = None)
     return gate(_shards(spark, landing_dir), entity)
 
 
-def build_manifest(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Manifest of the CSV shards: rows, bytes, digest, fingerprint, totals."""
+def build_manifest(spark: SparkSession, landing_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Manifest of the CSV shards (rows, bytes, digest, fingerprint, totals),
+    written as JSON per entity and returned."""
     from leadlens.operators.quality import build_manifest as manifest
+    from leadlens.operators.quality import write_manifest
 
-    return manifest(_shards(spark, landing_dir))
+    m = manifest(_shards(spark, landing_dir))
+    write_manifest(m, out_dir or _warehouse(spark, None) + "/_manifests/shards")
+    return m
 
 
 # --- page helpers --------------------------------------------------------------

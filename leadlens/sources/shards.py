@@ -221,6 +221,23 @@ def load_messages(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     return _first_per_key(coerce_types(good, MESSAGE_TYPES), "MessageId", MESSAGE_COLUMNS), bad
 
 
+def load_table(loaded: DataFrame, quarantined: DataFrame, warehouse_dir: str, name: str) -> DataFrame:
+    """Replace the warehouse table with the loaded rows (truncate and load),
+    keep the quarantined records (file, line) beside it, record loaded and
+    skipped counts, and return the table read back."""
+    spark = loaded.sparkSession
+    root = warehouse_dir.rstrip("/")
+    loaded.write.mode("overwrite").parquet(f"{root}/{name}")
+    quarantined.write.mode("overwrite").parquet(f"{root}/_quarantine/{name}")
+    table = spark.read.parquet(f"{root}/{name}")
+    counts = table.agg(F.count(F.lit(1)).cast("long").alias("n")).select(F.lit("loaded").alias("Kind"), "n").unionByName(
+        spark.read.parquet(f"{root}/_quarantine/{name}").agg(F.count(F.lit(1)).cast("long").alias("n"))
+        .select(F.lit("skipped").alias("Kind"), "n")
+    )
+    counts.write.mode("overwrite").json(f"{root}/_reports/{name}_load_counts")
+    return table
+
+
 # ---------------------------------------------------------------------------
 # Export
 # ---------------------------------------------------------------------------

@@ -499,10 +499,16 @@ def backfill_window(
     min_days: int = 0,
     cap: int | None = None,
 ) -> DataFrame:
-    """Conversations whose message history a backfill loads, newest first."""
+    """Conversations whose message history a backfill loads, newest first;
+    their messages are loaded into ``<warehouse>/BackfillMessages``."""
+    from leadlens.operators.merge import backfill_messages
     from leadlens.operators.merge import backfill_window as window
 
-    return window(tables(spark, landing_dir).conversations, as_of, since_days, min_days, cap)
+    t = tables(spark, landing_dir)
+    selected = window(t.conversations, as_of, since_days, min_days, cap)
+    root = _warehouse(spark, None)
+    backfill_messages(t.messages, selected).write.mode("overwrite").parquet(f"{root}/BackfillMessages")
+    return selected
 
 
 def referenced_users(spark: SparkSession, landing_dir: str) -> DataFrame:

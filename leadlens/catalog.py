@@ -661,3 +661,8 @@ def message_types(spark: SparkSession, landing_dir: str, direction: str = "outbo
 def agent_page_totals(spark: SparkSession, landing_dir: str, as_of: AsOf = None) -> DataFrame:
     """Agents, leads, outbound and 7-day outbound totals of the agents page."""
     return D.agent_page_totals(D.agent_overview(tables(spark, landing_dir), as_of))
+
+
+def response_by_agent(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """First-response buckets and mean reply seconds per agent."""
+    return Q.response_by_agent(tables(spark, landing_dir))

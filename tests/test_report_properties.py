@@ -83,3 +83,17 @@ def test_report_parameters_are_checked(t):
     with pytest.raises(ValueError):
         D.funnel_window(t, days=5)
     assert R.top_tags(t, limit=10_000).count() <= 200
+
+
+def test_response_by_agent_buckets_add_up(t):
+    from leadlens.functions.measures import RESPONSE_LABELS
+
+    rows = Q.response_by_agent(t).collect()
+    assert rows
+    for r in rows:
+        assert r.Conversations == sum(r[label] for label in RESPONSE_LABELS)
+    owned = (
+        V.response_time(t).join(t.contacts.select("ContactId", "AssignedToUserId"), "ContactId")
+        .filter(F.col("AssignedToUserId").isNotNull()).count()
+    )
+    assert sum(r.Conversations for r in rows) == owned

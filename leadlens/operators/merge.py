@@ -181,12 +181,78 @@ class AppendOnlyTable:
         fresh.write.mode("overwrite").parquet(f"{self.root}/batch={int(batch_id)}")
 
 
+class BucketedTable:
+    """An upserted table split into key-hash buckets, each versioned apart.
+
+    A batch rewrites only the buckets its keys fall in: the touched buckets
+    get a new version folder ``<root>/version=<v>/key_bucket=<b>``, the others
+    keep theirs, and a small pointer table (bucket -> version) switches them
+    all at once.  Batch versions must increase; re-applying a version that
+    is not newer than the last applied one is a no-op.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 64) -> None:
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.buckets = buckets
+
+    @property
+    def pointer(self) -> str:
+        return f"{self.root}/_buckets"
+
+    def _pointer(self) -> list | None:
+        try:
+            return self.spark.read.json(self.pointer).collect()
+        except Exception:  # no pointer yet: the table is empty
+            return None
+
+    def current_version(self) -> str | None:
+        rows = self._pointer()
+        return None if not rows else str(max(int(r["applied"]) for r in rows))
+
+    def read(self) -> DataFrame | None:
+        rows = self._pointer()
+        if not rows:
+            return None
+        paths = [f"{self.root}/version={r['version']}/key_bucket={r['bucket']}" for r in rows if r["bucket"] >= 0]
+        if not paths:
+            return None
+        return self.spark.read.parquet(*paths)
+
+    def upsert(self, batch: DataFrame, key: str, version: str | int) -> bool:
+        version = int(version)
+        rows = self._pointer() or []
+        applied = max((int(r["applied"]) for r in rows), default=None)
+        if applied is not None and version <= applied:
+            return False
+        bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(self.buckets)).cast("int")
+        staged = batch.withColumn("key_bucket", bucket)
+        touched = sorted(r[0] for r in staged.select("key_bucket").distinct().collect())
+        current = {r["bucket"]: r["version"] for r in rows if r["bucket"] >= 0}
+        old_paths = [f"{self.root}/version={current[b]}/key_bucket={b}" for b in touched if b in current]
+        if old_paths:
+            old = self.spark.read.parquet(*old_paths).withColumn("key_bucket", bucket)
+            merged = upsert(old, staged, key)
+        else:
+            merged = staged
+        merged.write.mode("overwrite").partitionBy("key_bucket").parquet(f"{self.root}/version={version}")
+        for b in touched:
+            current[b] = version
+        pointer = [(b, v, version) for b, v in sorted(current.items())] or [(-1, version, version)]
+        self.spark.createDataFrame(pointer, "bucket int, version long, applied long").coalesce(1).write.mode(
+            "overwrite"
+        ).json(self.pointer)
+        return True
+
+
 def apply_batch(table, batch: DataFrame, key: str, version: str | int, mode: str) -> bool:
     """Merge one batch into a table: ``append`` into an ``AppendOnlyTable``,
-    ``upsert`` into a ``VersionedTable``."""
+    ``upsert`` into a ``BucketedTable`` (or a whole-table ``VersionedTable``)."""
     if isinstance(table, AppendOnlyTable):
         table.append(batch, key, version)
         return True
+    if isinstance(table, BucketedTable):
+        return table.upsert(batch, key, version)
     current = table.read()
     if current is None:
         merged = batch

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadlens.operators.merge import AppendOnlyTable, VersionedTable, apply_batch
+from leadlens.operators.merge import AppendOnlyTable, BucketedTable, apply_batch
 from leadlens.operators.normalize import normalize_conversations, normalize_messages
 from leadlens.sources.landed import RAW_SCHEMAS
 
@@ -60,9 +60,10 @@ def stream_upsert_conversations(
     table_root: str,
     checkpoint: str,
     files_per_batch: int = 1,
-) -> VersionedTable:
-    """Upsert each batch of landed conversation files into Conversations."""
-    table = VersionedTable(spark, table_root)
+) -> BucketedTable:
+    """Upsert each batch of landed conversation files into Conversations
+    (only the key buckets a batch touches are rewritten)."""
+    table = BucketedTable(spark, table_root)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         apply_batch(table, normalize_conversations(batch), "ConversationId", batch_id, "upsert")

@@ -56,6 +56,12 @@ def test_publishes_are_idempotent(spark):
     assert not M.apply_batch(table, later, "k", 2, "upsert")
     assert sorted(map(tuple, table.read().collect())) == [("a", 1), ("b", 20), ("c", 3)]
 
+    bucketed = M.BucketedTable(spark, _scratch("buckets"), buckets=4)
+    assert M.apply_batch(bucketed, batch, "k", 1, "upsert")
+    assert M.apply_batch(bucketed, later, "k", 2, "upsert")
+    assert not M.apply_batch(bucketed, later, "k", 2, "upsert")
+    assert sorted(map(tuple, bucketed.read().select("k", "v").collect())) == [("a", 1), ("b", 20), ("c", 3)]
+
     appended = M.AppendOnlyTable(spark, _scratch("appends"))
     M.apply_batch(appended, batch, "k", 1, "append")
     M.apply_batch(appended, later, "k", 2, "append")
@@ -96,19 +102,20 @@ def test_stream_stop_and_restart_equals_batch(spark, data_root):
 
 
 def test_refresh_twice_changes_nothing(spark, data_root):
-    from leadlens.operators.merge import AppendOnlyTable, VersionedTable
+    from leadlens.operators.merge import AppendOnlyTable, BucketedTable, VersionedTable
     from leadlens.plans.refresh import daily_refresh
 
+    LAYOUTS = {"Messages": AppendOnlyTable, "Conversations": BucketedTable, "Opportunities": BucketedTable}
     landing = f"{data_root}/sf0.001"
     warehouse = _scratch("warehouse")
     first = {r.Name: r.Rows for r in daily_refresh(spark, landing, warehouse).collect()}
     versions = {
-        name: (AppendOnlyTable if name == "Messages" else VersionedTable)(spark, f"{warehouse}/{name}").current_version()
+        name: LAYOUTS.get(name, VersionedTable)(spark, f"{warehouse}/{name}").current_version()
         for name in ("Contacts", "Conversations", "Messages", "Opportunities", "ContactTags")
     }
     second = {r.Name: r.Rows for r in daily_refresh(spark, landing, warehouse).collect()}
     again = {
-        name: (AppendOnlyTable if name == "Messages" else VersionedTable)(spark, f"{warehouse}/{name}").current_version()
+        name: LAYOUTS.get(name, VersionedTable)(spark, f"{warehouse}/{name}").current_version()
         for name in versions
     }
     assert first == second and versions == again

@@ -97,3 +97,27 @@ def test_response_by_agent_buckets_add_up(t):
         .filter(F.col("AssignedToUserId").isNotNull()).count()
     )
     assert sum(r.Conversations for r in rows) == owned
+
+
+def test_kpis_and_agent_page(t):
+    k = D.kpi_totals(t).first()
+    assert (k.Contacts, k.Conversations, k.Messages, k.Opportunities) == (
+        t.contacts.count(), t.conversations.count(), t.messages.count(), t.opportunities.count()
+    )
+    overview = D.agent_overview(t).collect()
+    assert sum(r.Top15 for r in overview) == min(15, len(overview))
+    top = sorted(overview, key=lambda r: (-r.MsgsOutLast7, r.UserId))[:15]
+    assert all(r.Top15 for r in top)
+    totals = D.agent_page_totals(D.agent_overview(t)).first()
+    assert totals.Agents == len(overview) and totals.Outbound == sum(r.MsgsOutbound for r in overview)
+
+
+def test_stage_idle_and_boards(t):
+    boards = {r.Pipeline: r for r in R.list_boards(t).collect()}
+    busiest = D.busiest_pipeline(t).first().Pipeline
+    idle = D.stage_idle(t, busiest).collect()
+    assert sum(r.Opps for r in idle) == sum(r.Opps for r in R.opportunities_by_stage(t, pipeline=busiest).collect())
+    assert sum(r.Opps for r in idle) <= boards[busiest].Opportunities
+    assert [r.DayOfWeek for r in D.heatmap_pivot(t, "inbound").collect()] == sorted(
+        {r.DayOfWeek for r in V.message_heatmap(t).filter(F.col("Direction") == "inbound").collect()}
+    )

@@ -121,3 +121,15 @@ def test_stage_idle_and_boards(t):
     assert [r.DayOfWeek for r in D.heatmap_pivot(t, "inbound").collect()] == sorted(
         {r.DayOfWeek for r in V.message_heatmap(t).filter(F.col("Direction") == "inbound").collect()}
     )
+
+
+def test_profiles_agree_with_tables(t):
+    cp = {(r.Dimension, r.Label): r for r in P.contact_profile(t).collect()}
+    assert cp[("summary", "total")].Contacts == t.contacts.count()
+    assert sum(1 for k in cp if k[0] == "source") <= 10
+    conv = {(r.Dimension, r.Label): r for r in P.conversation_profile(t).collect()}
+    assert conv[("summary", "total")].Value == t.conversations.count()
+    assert sum(r.Value for k, r in conv.items() if k[0] == "type") == t.conversations.count()
+    mp = {(r.Dimension, r.Label): r for r in P.message_profile(t).collect()}
+    assert mp[("summary", "total")].Value == t.messages.count()
+    assert abs(sum(r.Pct for k, r in mp.items() if k[0] == "direction") - 100.0) < 1e-6

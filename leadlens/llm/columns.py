@@ -9,17 +9,23 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+#: Bytes of input that a function gets at once, roughly.
+SLICE_BYTES = 4_000_000
+
 
 def by_batch(function: Callable[[pa.Array], pa.Array], kind: str | DataType, column: Column | str) -> Column:
     """The column that ``function`` makes of each Arrow batch of ``column``.
 
-    Spark bounds a batch by rows and by bytes, so memory does not grow with a
-    partition. Other columns of the table never reach Python.
+    Spark bounds a batch by rows and by bytes; it is worked on in slices of about
+    ``SLICE_BYTES``, so memory does not grow with a partition. Other columns of
+    the table never reach Python.
     """
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield function(batch)
+            step = max(1, len(batch) * SLICE_BYTES // max(1, batch.nbytes))
+            for start in range(0, max(1, len(batch)), step):
+                yield function(batch.slice(start, step))
 
     run.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
     return F.arrow_udf(run, kind)(column)

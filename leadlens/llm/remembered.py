@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Chunks remembered per worker; a full memory starts anew.
-REMEMBERED_CHUNKS = 400_000
+REMEMBERED_CHUNKS = 300_000
 #: Texts are handled together up to so many characters.
 TOGETHER = 2_000_000
 #: First bytes of accents that may join the letter before them.

@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 
+from leadlens.llm.columns import small_batches
+
 
 def located(path: str) -> tuple[FileSystem, str]:
     """The file system of a path or URI, and the path on it."""
@@ -42,4 +44,5 @@ def read_each(files: DataFrame, read: Callable[[dict], Iterator[pa.RecordBatch]]
             for row in batch.to_pylist():
                 yield from read(row)
 
+    small_batches()
     return files.repartition(max(1, min(files.count(), 20_000))).mapInArrow(run, schema)

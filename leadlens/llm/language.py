@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadlens.llm.columns import by_batch
+from leadlens.llm.columns import by_batch, small_batches
 
 #: Elements of a vector.
 DIMENSIONS = 512
@@ -30,8 +30,9 @@ UNDETERMINED = "und"
 @lru_cache(maxsize=1)
 def _letters() -> tuple[np.ndarray, np.ndarray]:
     """Class of every code point, and the random vector of every class, rotated by 0, 1 and 2."""
-    points = np.arange(0x110000)
-    classes = np.where([chr(p).isalpha() for p in points], 27 + points * 7919 % 104729 % (LETTERS - 27), 0).astype(np.int32)
+    points = np.arange(0x110000, dtype=np.int64)
+    letters = np.fromiter((chr(p).isalpha() for p in range(len(points))), bool, len(points))
+    classes = np.where(letters, 27 + points * 7919 % 104729 % (LETTERS - 27), 0).astype(np.int32)
     classes[ord("a") : ord("z") + 1] = np.arange(1, 27)
     vectors = np.random.default_rng(20).choice(np.array([-1, 1], np.int8), (LETTERS, DIMENSIONS))
     return classes, np.stack([np.roll(vectors, k, axis=1) for k in range(3)])
@@ -75,6 +76,7 @@ def learn_profiles(texts: DataFrame) -> dict[str, list[float]]:
             columns = [pa.array([lang] * DIMENSIONS), pa.array(range(DIMENSIONS), pa.int32()), pa.array(vector)]
             yield pa.RecordBatch.from_arrays(columns, ["lang", "place", "value"])
 
+    small_batches()
     summed = (
         texts.where(F.col("lang").isNotNull()).select("text", "lang")
         .mapInArrow(count, "lang string, place int, value double")

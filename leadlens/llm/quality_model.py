@@ -33,7 +33,7 @@ TRAINING_ROWS = 8000
 _SPACE, _SYMBOLS = [9, 10, 11, 12, 13, 32], [ord(c) for c in "#*$%&|<>{}[]=_~^\\@"]
 
 
-@lru_cache(maxsize=200_000)
+@lru_cache(maxsize=100_000)
 def _bucket(word: bytes) -> int:
     return zlib.crc32(word) % WORDS
 

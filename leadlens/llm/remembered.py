@@ -10,10 +10,12 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 
-#: Chunks remembered per worker; a full memory starts anew.
-REMEMBERED_CHUNKS = 300_000
+#: Chunks remembered per worker, at most twice: those met lately, and those met before them.
+REMEMBERED_CHUNKS = 120_000
 #: Texts are handled together up to so many characters.
 TOGETHER = 2_000_000
+#: Marks that always stand for themselves behind a letter or digit.
+MARKS = b".,;:!?"
 #: First bytes of accents that may join the letter before them.
 _ACCENTS = (b"\xcc", b"\xcd")
 
@@ -39,6 +41,8 @@ class RememberedEncoder:
     def __init__(self, encode_chunks: Callable[[list[bytes]], Iterable[bytes]], remembered: int = REMEMBERED_CHUNKS):
         self.encode_chunks, self.remembered = encode_chunks, remembered
         self.known: dict[bytes, bytes] = {}
+        self.before: dict[bytes, bytes] = {}
+        self.marks = dict(zip(MARKS, encode_chunks([bytes([m]) for m in MARKS]), strict=True))
 
     @staticmethod
     def chunks(text: str) -> list[bytes]:
@@ -63,14 +67,30 @@ class RememberedEncoder:
         yield from self._together(waiting)
 
     def _together(self, texts: list[list[bytes]]) -> Iterator[bytes]:
-        wanted = set(chain.from_iterable(texts))
-        new = [c for c in wanted if c not in self.known]
+        new = set(chain.from_iterable(texts)).difference(self.known)
         if len(self.known) + len(new) > self.remembered:
-            self.known.clear()
-            new = list(wanted)
-        self.known.update(zip(new, self.encode_chunks(new), strict=True))
+            self.before, self.known = self.known, {}
+            new = set(chain.from_iterable(texts))
+        self._learn(new)
         return (b"".join(map(self.known.__getitem__, chunks)) for chunks in texts)
 
+    def _learn(self, new: set[bytes]) -> None:
+        """Bring chunks into ``known``: from the older memory, or encoded without a mark at their end."""
+        known, before, marks = self.known, self.before, self.marks
+        unknown, marked = [], []
+        for chunk in new:
+            if chunk in before:
+                known[chunk] = before[chunk]
+            elif chunk[-1] in marks and chunk[-2:-1].isalnum():
+                marked.append(chunk)
+            else:
+                unknown.append(chunk)
+        bare = {c[:-1] for c in marked}.difference(known).difference(unknown)
+        unknown += [c for c in bare if c not in before]
+        known.update(zip(unknown, self.encode_chunks(unknown), strict=True))
+        for chunk in marked:
+            known[chunk] = (known.get(chunk[:-1]) or before[chunk[:-1]]) + marks[chunk[-1]]
+
 
 @lru_cache(maxsize=2)
 def library_encoder(spec: str) -> RememberedEncoder:
@@ -82,8 +102,27 @@ def library_encoder(spec: str) -> RememberedEncoder:
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def encode_chunks(chunks: list[bytes]) -> Iterator[bytes]:
+    ends_word = np.zeros(tokenizer.get_vocab_size() + 1, bool)
+    ends_word[[n for token, n in tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
+
+    def encode(texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, "<u4") for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def encode_chunks(chunks: list[bytes]) -> list[bytes]:
+        """Words of letters alone go in lines of a thousand, as each ends with its only word-ending token."""
         texts = [c.decode(errors="replace") for c in chunks]
-        return (np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False))
+        found = dict.fromkeys(texts, b"")
+        words = [t for t in found if t.isalpha()]
+        lines = [words[k : k + 1000] for k in range(0, len(words), 1000)]
+        single = [t for t in found if not t.isalpha()]
+        for line, ids in zip(lines, encode([" ".join(line) for line in lines]), strict=True):
+            cuts = (4 * np.flatnonzero(ends_word[ids]) + 4).tolist()
+            if len(cuts) != len(line):  # a letter of a newer Unicode version, or one that lower case takes apart
+                single += line
+                continue
+            raw = ids.tobytes()
+            found.update(zip(line, (raw[a:b] for a, b in zip([0, *cuts], cuts, strict=False)), strict=True))
+        found.update(zip(single, (ids.tobytes() for ids in encode(single)), strict=True))
+        return [found[t] for t in texts]
 
     return RememberedEncoder(encode_chunks)

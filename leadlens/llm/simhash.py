@@ -58,7 +58,7 @@ def simhash(text: Column | str, shingle_words: int) -> Column:
 
 
 @lru_cache(maxsize=1)
-def _golay() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _golay() -> tuple[np.ndarray, np.ndarray]:
     """Remainder of each 12 high and 11 low bits by the generator, and per remainder the
     differences of up to four bits that lead from a word to an anchor (-1: none)."""
     remainder = np.zeros(1 << 12, np.int64)
@@ -76,7 +76,7 @@ def _golay() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     table = np.full((1 << 11, max(map(len, steps))), -1, np.int64)
     for k, found in enumerate(steps):
         table[k, : len(found)] = found
-    return remainder, np.arange(1 << 11), table
+    return remainder, table
 
 
 def _fifths(rest: np.ndarray, width: int) -> Iterator[np.ndarray]:
@@ -87,7 +87,7 @@ def _fifths(rest: np.ndarray, width: int) -> Iterator[np.ndarray]:
 
 def meeting_points(prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Keys at which close fingerprints meet, and for each key the row of its fingerprint."""
-    remainder, _, table = _golay()
+    remainder, table = _golay()
     rows, keys, every = [], [], np.arange(len(prints))
     blocks = [(prints & np.uint64(0x7FFFFF), prints >> np.uint64(23), 41)]
     blocks.append((prints >> np.uint64(23) & np.uint64(0x7FFFFF), prints & np.uint64(0x7FFFFF) | prints >> np.uint64(46) << np.uint64(23), 41))
@@ -166,9 +166,10 @@ def close_links(prints: DataFrame, max_bits: int = MOST_BITS) -> DataFrame:
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = batch.column(0).to_numpy(zero_copy_only=False)
-            keys, rows = meeting_points(values.view(np.uint64))
-            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(values[rows])], ["key", "print"])
+            for start in range(0, len(batch), 1000):  # a fingerprint becomes some sixty rows
+                values = batch.column(0).slice(start, 1000).to_numpy(zero_copy_only=False)
+                keys, rows = meeting_points(values.view(np.uint64))
+                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(values[rows])], ["key", "print"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def linked(parts: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:

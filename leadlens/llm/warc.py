@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadlens.llm.columns import small_batches
 from leadlens.llm.components import saved
 from leadlens.llm.files import located, new_path, read_each, write_file
 from leadlens.session import scratch_path
@@ -181,6 +182,7 @@ def write_archives(records: DataFrame, folder: str) -> DataFrame:
         if members:
             yield close(members)
 
+    small_batches()
     chosen = records.select("record_id", "target_uri", "payload", "refers_to")
     return saved(chosen.mapInArrow(write, "path string, records long"), "archives")
 

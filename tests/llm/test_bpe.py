@@ -5,11 +5,12 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from leadlens.llm.bpe import WordBpe, decode_ids, encode_text
-from leadlens.llm.remembered import read_spec, tokenizer_file
+from leadlens.llm.remembered import library_encoder, read_spec, tokenizer_file
 
 ODD = [
     None, "", " ", "\n\t ", "Hello, World! it's 3.14", "thation, thation. THATION", "<|endoftext|>x <|ENDOFTEXT|>",
@@ -46,6 +47,16 @@ def test_ids_and_decoded_text_equal_the_library(spark, spec, library):
         assert row.decoded == library.decode(expected, skip_special_tokens=False)
 
 
+def test_remembered_library_ids_equal_the_library(spec, library):
+    texts = [t or "" for t in ODD] + random_texts()
+    for remembered in (50, 100_000):
+        encoder = library_encoder(spec)
+        encoder.remembered = remembered
+        for _ in range(2):
+            found = [np.frombuffer(x, "<u4").tolist() for x in encoder.encode(pa.array(texts))]
+            assert found == [library.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_short_and_long_words_merge_alike(spec):
     bpe = WordBpe(spec)
     words = [w.encode() for w in ("a", "th", "internationalization", "e" * 64, "nnnnnnnn", "été")]

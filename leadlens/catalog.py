@@ -257,16 +257,19 @@ def touch_distribution(spark: SparkSession, landing_dir: str) -> DataFrame:
 # --- parameterised reports -------------------------------------------------
 
 
-def top_agents(spark: SparkSession, landing_dir: str, order_by: str = "OppsWon", limit: int = 20) -> DataFrame:
+def top_agents(
+    spark: SparkSession, landing_dir: str, order_by: str = "OppsWon", limit: int = 20, as_of: AsOf = None
+) -> DataFrame:
     """Agent leaderboard with names by a chosen measure."""
-    return R.top_agents(tables(spark, landing_dir), order_by, limit)
+    return R.top_agents(tables(spark, landing_dir), order_by, limit, as_of)
 
 
 def top_sources(
-    spark: SparkSession, landing_dir: str, order_by: str = "LeadsTotal", limit: int = 25, min_leads: int = 0
+    spark: SparkSession, landing_dir: str, order_by: str = "LeadsTotal", limit: int = 25, min_leads: int = 0,
+    as_of: AsOf = None,
 ) -> DataFrame:
     """Lead-source ranking with a size floor."""
-    return R.top_sources(tables(spark, landing_dir), order_by, limit, min_leads)
+    return R.top_sources(tables(spark, landing_dir), order_by, limit, min_leads, as_of)
 
 
 def funnel_report(

@@ -5,7 +5,7 @@ append-only merge is an anti-join, an upsert is an anti-join plus a union.
 Per-run bookkeeping (what each extraction run inserted, updated, skipped)
 is computed in closed form from the landed runs with aggregations only, so
 it does not loop over runs.  ``VersionedTable`` gives the incremental jobs
-an atomic "write a new version, then move the pointer" publish on plain
+an atomic "write a new version, then record it" publish on plain
 Parquet, which makes every apply idempotent and safe to replay.
 """
 
@@ -101,54 +101,60 @@ def run_counts_upsert(raw: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists; an unreachable store is an error, not an absence."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
 class VersionedTable:
-    """A table published as immutable version folders plus a pointer.
+    """A table published as immutable version folders and a log of commits.
 
-    ``publish(df, version)`` writes ``<root>/version=<version>`` and then
-    rewrites the small pointer ``<root>/_current``; readers always follow
-    the pointer, so a half-written version is never read and a plan never
-    overwrites the folder it reads.  Re-publishing a version that is already
-    current is a no-op, which makes replayed batches harmless.
+    ``publish(df, version)`` writes a new folder ``<root>/version=<n>`` and then
+    adds the record ``<root>/_commits/<n>``; readers follow the newest record. No
+    record is ever replaced, so a crash at any moment leaves the last published
+    version readable. Publishing the version that is current changes nothing,
+    which makes replayed batches harmless.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: str | None = None) -> None:
+    def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
-        self.schema = schema
 
-    @property
-    def pointer(self) -> str:
-        return f"{self.root}/_current"
+    def _last(self) -> tuple[int, str] | None:
+        commits = f"{self.root}/_commits"
+        if not path_exists(self.spark, commits):
+            return None
+        rows = self.spark.read.schema("n long, version string").json(f"{commits}/*").orderBy(F.desc("n")).limit(1).collect()
+        return (rows[0].n, rows[0].version) if rows else None
 
     def current_version(self) -> str | None:
-        try:
-            rows = self.spark.read.text(self.pointer).limit(1).collect()
-        except Exception:  # no pointer yet: the table is empty
-            return None
-        return rows[0][0] if rows else None
+        last = self._last()
+        return last and last[1]
 
     def read(self) -> DataFrame | None:
-        version = self.current_version()
-        if version is None:
-            return None
-        return self.spark.read.parquet(f"{self.root}/version={version}")
+        last = self._last()
+        return last and self.spark.read.parquet(f"{self.root}/version={last[0]}")
 
     def publish(self, df: DataFrame, version: str | int) -> bool:
-        version = str(version)
-        if self.current_version() == version:
+        last = self._last()
+        if last and last[1] == str(version):
             return False
-        df.write.mode("overwrite").parquet(f"{self.root}/version={version}")
-        self.spark.createDataFrame([(version,)], "v string").coalesce(1).write.mode("overwrite").text(self.pointer)
+        n = last[0] + 1 if last else 0
+        # Only an attempt that never was committed can have left a folder of this number.
+        df.write.mode("overwrite").parquet(f"{self.root}/version={n}")
+        record = self.spark.createDataFrame([(n, str(version))], "n long, version string")
+        record.coalesce(1).write.mode("overwrite").json(f"{self.root}/_commits/{n}")
         return True
 
 
 class AppendOnlyTable:
-    """An append-only table stored as one folder per batch (``batch=<id>``).
+    """An append-only table stored as one folder per batch (``batch=<name>``).
 
     A batch writes only its new rows, so appending never rewrites the
     table.  The new rows are chosen against every *other* batch, which makes
     a replayed batch rewrite exactly the same rows: applying it twice is the
-    same as applying it once.
+    same as applying it once. Different batches need different names.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
@@ -156,10 +162,9 @@ class AppendOnlyTable:
         self.root = root.rstrip("/")
 
     def _all(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.root)
-        except Exception:  # no batch written yet: the table is empty
+        if not path_exists(self.spark, self.root):
             return None
+        return self.spark.read.parquet(self.root).withColumn("batch", F.col("batch").cast("string"))
 
     def read(self) -> DataFrame | None:
         df = self._all()
@@ -167,100 +172,23 @@ class AppendOnlyTable:
 
     def current_version(self) -> str | None:
         df = self._all()
-        if df is None:
-            return None
-        latest = df.agg(F.max("batch")).first()[0]
-        return None if latest is None else str(latest)
+        return None if df is None else df.agg(F.max("batch")).first()[0]
 
-    def append(self, batch: DataFrame, key: str, batch_id: str | int) -> None:
+    def append(self, batch: DataFrame, key: str, name: str | int) -> None:
         others = self._all()
         fresh = batch
         if others is not None:
-            known = others.filter(F.col("batch") != F.lit(int(batch_id))).select(key)
-            fresh = batch.join(known, key, "left_anti")
-        fresh.write.mode("overwrite").parquet(f"{self.root}/batch={int(batch_id)}")
-
-
-class BucketedTable:
-    """An upserted table split into key-hash buckets, each versioned apart.
-
-    A batch rewrites only the buckets its keys fall in: the touched buckets
-    get a new version folder ``<root>/version=<v>/key_bucket=<b>``, the others
-    keep theirs, and a small pointer table (bucket -> version) switches them
-    all at once.  Batch versions must increase; re-applying a version that
-    is not newer than the last applied one is a no-op.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 64) -> None:
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.buckets = buckets
+            fresh = batch.join(others.filter(F.col("batch") != str(name)).select(key), key, "left_anti")
+        fresh.write.mode("overwrite").parquet(f"{self.root}/batch={name}")
 
-    @property
-    def pointer(self) -> str:
-        return f"{self.root}/_buckets"
 
-    def _pointer(self) -> list | None:
-        try:
-            return self.spark.read.json(self.pointer).collect()
-        except Exception:  # no pointer yet: the table is empty
-            return None
-
-    def current_version(self) -> str | None:
-        rows = self._pointer()
-        return None if not rows else str(max(int(r["applied"]) for r in rows))
-
-    def read(self) -> DataFrame | None:
-        rows = self._pointer()
-        if not rows:
-            return None
-        paths = [f"{self.root}/version={r['version']}/key_bucket={r['bucket']}" for r in rows if r["bucket"] >= 0]
-        if not paths:
-            return None
-        return self.spark.read.parquet(*paths)
-
-    def upsert(self, batch: DataFrame, key: str, version: str | int) -> bool:
-        version = int(version)
-        rows = self._pointer() or []
-        applied = max((int(r["applied"]) for r in rows), default=None)
-        if applied is not None and version <= applied:
-            return False
-        bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(self.buckets)).cast("int")
-        staged = batch.withColumn("key_bucket", bucket)
-        touched = sorted(r[0] for r in staged.select("key_bucket").distinct().collect())
-        current = {r["bucket"]: r["version"] for r in rows if r["bucket"] >= 0}
-        old_paths = [f"{self.root}/version={current[b]}/key_bucket={b}" for b in touched if b in current]
-        if old_paths:
-            old = self.spark.read.parquet(*old_paths).withColumn("key_bucket", bucket)
-            merged = upsert(old, staged, key)
-        else:
-            merged = staged
-        merged.write.mode("overwrite").partitionBy("key_bucket").parquet(f"{self.root}/version={version}")
-        for b in touched:
-            current[b] = version
-        pointer = [(b, v, version) for b, v in sorted(current.items())] or [(-1, version, version)]
-        self.spark.createDataFrame(pointer, "bucket int, version long, applied long").coalesce(1).write.mode(
-            "overwrite"
-        ).json(self.pointer)
-        return True
-
-
-def apply_batch(table, batch: DataFrame, key: str, version: str | int, mode: str) -> bool:
-    """Merge one batch into a table: ``append`` into an ``AppendOnlyTable``,
-    ``upsert`` into a ``BucketedTable`` (or a whole-table ``VersionedTable``)."""
+def apply_batch(table: VersionedTable | AppendOnlyTable, batch: DataFrame, key: str, version: str | int) -> bool:
+    """Merge one batch into a table: new keys only into an ``AppendOnlyTable``, an upsert into a ``VersionedTable``."""
     if isinstance(table, AppendOnlyTable):
         table.append(batch, key, version)
         return True
-    if isinstance(table, BucketedTable):
-        return table.upsert(batch, key, version)
     current = table.read()
-    if current is None:
-        merged = batch
-    elif mode == "append":
-        merged = append_new(current, batch, key)
-    else:
-        merged = upsert(current, batch, key)
-    return table.publish(merged, version)
+    return table.publish(batch if current is None else upsert(current, batch, key), version)
 
 
 # ---------------------------------------------------------------------------

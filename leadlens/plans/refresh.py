@@ -164,7 +164,7 @@ def daily_refresh(
     )
     for name, entity, key, mode in merges:
         root = f"{wh}/{name}"
-        table = M.AppendOnlyTable(spark, root) if mode == "append" else M.BucketedTable(spark, root)
+        table = M.AppendOnlyTable(spark, root) if mode == "append" else M.VersionedTable(spark, root)
         last = table.current_version()
         raw = t.raw(entity)
         delta = _delta(raw, int(last) if last is not None else None)
@@ -178,7 +178,7 @@ def daily_refresh(
         else:
             batch = N.normalize_opportunities(delta)
         enforce_table_audit(batch, name)
-        M.apply_batch(table, batch, key, newest, mode)
+        M.apply_batch(table, batch, key, newest)
 
     published = PublishedTables(spark, wh, versioned=True)
     tags = M.VersionedTable(spark, f"{wh}/ContactTags")

@@ -155,7 +155,8 @@ def activity_decay_summary(t: CrmTables, as_of: str | datetime | None = None) ->
 def find_contact(t: CrmTables, query: str = "a", limit: int = 10) -> DataFrame:
     """Contacts whose name, email or phone contains ``query`` (ignoring case;
     '%' and '_' inside it stay wildcards), newest first, with their agent."""
-    pattern = f"%{(query or '').strip()}%"
+    text = (query or "").strip().replace("\\", "\\\\")  # a backslash stands for itself
+    pattern = f"%{text}%"
     c = t.contacts.filter(
         F.col("FullName").ilike(pattern) | F.col("Email").ilike(pattern) | F.col("Phone").ilike(pattern)
     )

@@ -95,15 +95,13 @@ class PublishedTables(CrmTables):
     }
 
     def __init__(self, spark: SparkSession, warehouse_dir: str, versioned: bool = False) -> None:
-        from leadlens.operators.merge import AppendOnlyTable, BucketedTable, VersionedTable
-
-        layouts = {"Messages": AppendOnlyTable, "Conversations": BucketedTable, "Opportunities": BucketedTable}
+        from leadlens.operators.merge import AppendOnlyTable, VersionedTable
 
         super().__init__(spark, warehouse_dir)
         for attr, name in self.NAMES.items():
             root = f"{warehouse_dir.rstrip('/')}/{name}"
             if versioned:
-                df = layouts.get(name, VersionedTable)(spark, root).read()
+                df = (AppendOnlyTable if name == "Messages" else VersionedTable)(spark, root).read()
                 if df is not None:
                     self.__dict__[attr] = df
             else:

@@ -56,6 +56,7 @@ def decode(content: bytes) -> str:
 def parse_records(text: str) -> list[list[str]]:
     """CSV records: end at CRLF or LF outside double quotes, quotes doubled
     inside quoted fields; an empty line is a record with no fields."""
+    csv.field_size_limit(max(csv.field_size_limit(), len(text) + 1))  # a field may be as long as its file
     protected = _protect_lone_cr(text) if "\r" in text else text
     rows = list(csv.reader(io.StringIO(protected, newline="")))
     if _LONE_CR in protected:

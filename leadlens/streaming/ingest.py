@@ -2,17 +2,18 @@
 
 Landed record files are read as a file stream (one or more extraction runs
 per micro-batch, files taken in arrival order).  Each micro-batch is merged
-into a ``VersionedTable`` by ``foreachBatch``: messages append-only,
-conversations by upsert.  The stream's checkpoint makes a stop and restart
-resume after the last committed batch, a restart with nothing new is a
-no-op, and a replayed batch id re-publishes nothing.
+into its table by ``foreachBatch``: messages append-only, conversations by
+upsert.  The stream's checkpoint makes a stop and restart resume after the
+last committed batch, and a restart with nothing new is a no-op.  Batches are
+named by stream and number: a replayed batch changes nothing, and a stream with
+a new checkpoint, which counts from zero again, adds to what is there.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadlens.operators.merge import AppendOnlyTable, BucketedTable, apply_batch
+from leadlens.operators.merge import AppendOnlyTable, VersionedTable, apply_batch
 from leadlens.operators.normalize import normalize_conversations, normalize_messages
 from leadlens.sources.landed import RAW_SCHEMAS
 
@@ -25,6 +26,12 @@ def _stream(spark: SparkSession, path: str, entity: str, files_per_batch: int) -
     )
 
 
+def batch_name(spark: SparkSession, checkpoint: str, batch_id: int) -> str:
+    """A name that stays the same when a batch is replayed, and that no other checkpoint's batch has."""
+    stream = spark.read.schema("id string").json(f"{checkpoint}/metadata").first().id
+    return f"{stream}-{batch_id}"
+
+
 def stream_ingest_messages(
     spark: SparkSession,
     landing_path: str,
@@ -41,7 +48,7 @@ def stream_ingest_messages(
     table = AppendOnlyTable(spark, table_root)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        apply_batch(table, normalize_messages(batch, conversations_raw), "MessageId", batch_id, "append")
+        apply_batch(table, normalize_messages(batch, conversations_raw), "MessageId", batch_name(spark, checkpoint, batch_id))
 
     query = (
         _stream(spark, landing_path, "message", files_per_batch)
@@ -60,13 +67,12 @@ def stream_upsert_conversations(
     table_root: str,
     checkpoint: str,
     files_per_batch: int = 1,
-) -> BucketedTable:
-    """Upsert each batch of landed conversation files into Conversations
-    (only the key buckets a batch touches are rewritten)."""
-    table = BucketedTable(spark, table_root)
+) -> VersionedTable:
+    """Upsert each batch of landed conversation files into Conversations."""
+    table = VersionedTable(spark, table_root)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        apply_batch(table, normalize_conversations(batch), "ConversationId", batch_id, "upsert")
+        apply_batch(table, normalize_conversations(batch), "ConversationId", batch_name(spark, checkpoint, batch_id))
 
     query = (
         _stream(spark, landing_path, "conversation", files_per_batch)

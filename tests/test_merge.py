@@ -51,21 +51,21 @@ def test_publishes_are_idempotent(spark):
     batch = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int")
     later = spark.createDataFrame([("b", 20), ("c", 3)], "k string, v int")
     table = M.VersionedTable(spark, _scratch("upserts"))
-    assert M.apply_batch(table, batch, "k", 1, "upsert")
-    assert M.apply_batch(table, later, "k", 2, "upsert")
-    assert not M.apply_batch(table, later, "k", 2, "upsert")
+    assert M.apply_batch(table, batch, "k", 1)
+    assert M.apply_batch(table, later, "k", 2)
+    assert not M.apply_batch(table, later, "k", 2)
     assert sorted(map(tuple, table.read().collect())) == [("a", 1), ("b", 20), ("c", 3)]
 
-    bucketed = M.BucketedTable(spark, _scratch("buckets"), buckets=4)
-    assert M.apply_batch(bucketed, batch, "k", 1, "upsert")
-    assert M.apply_batch(bucketed, later, "k", 2, "upsert")
-    assert not M.apply_batch(bucketed, later, "k", 2, "upsert")
-    assert sorted(map(tuple, bucketed.read().select("k", "v").collect())) == [("a", 1), ("b", 20), ("c", 3)]
+    # A crash after the data and before the record leaves the published version as it is.
+    batch.write.parquet(f"{table.root}/version=2")
+    assert sorted(map(tuple, table.read().collect())) == [("a", 1), ("b", 20), ("c", 3)]
+    assert M.apply_batch(table, batch, "k", 3)
+    assert sorted(map(tuple, table.read().collect())) == [("a", 1), ("b", 2), ("c", 3)]
 
     appended = M.AppendOnlyTable(spark, _scratch("appends"))
-    M.apply_batch(appended, batch, "k", 1, "append")
-    M.apply_batch(appended, later, "k", 2, "append")
-    M.apply_batch(appended, later, "k", 2, "append")
+    M.apply_batch(appended, batch, "k", 1)
+    M.apply_batch(appended, later, "k", 2)
+    M.apply_batch(appended, later, "k", 2)
     assert sorted(map(tuple, appended.read().select("k", "v").collect())) == [("a", 1), ("b", 2), ("c", 3)]
 
 
@@ -99,13 +99,20 @@ def test_stream_stop_and_restart_equals_batch(spark, data_root):
         got = table.read()
         assert got.count() == expected.count()
         assert got.exceptAll(expected).count() == 0
+        # A new checkpoint reads everything again and loses nothing.
+        if entity == "message":
+            got = stream_ingest_messages(spark, path, conv, table_root, _scratch("ckpt")).read()
+        else:
+            got = stream_upsert_conversations(spark, path, table_root, _scratch("ckpt")).read()
+        assert got.count() == expected.count()
+        assert got.exceptAll(expected).count() == 0
 
 
 def test_refresh_twice_changes_nothing(spark, data_root):
-    from leadlens.operators.merge import AppendOnlyTable, BucketedTable, VersionedTable
+    from leadlens.operators.merge import AppendOnlyTable, VersionedTable
     from leadlens.plans.refresh import daily_refresh
 
-    LAYOUTS = {"Messages": AppendOnlyTable, "Conversations": BucketedTable, "Opportunities": BucketedTable}
+    LAYOUTS = {"Messages": AppendOnlyTable}
     landing = f"{data_root}/sf0.001"
     warehouse = _scratch("warehouse")
     first = {r.Name: r.Rows for r in daily_refresh(spark, landing, warehouse).collect()}

@@ -96,3 +96,9 @@ def test_export_round_trip(spark):
     assert got["c3"].FullName == "Name, 3" and got["c1"].FullName == 'Say "1"'
     assert got["c4"].Active is None and got["c1"].Active == "1"
     assert got["c0"].DateAddedUtc == "2026-01-02T03:04:05.678Z"
+
+
+def test_a_field_may_be_as_long_as_its_file():
+    long = "x" * 200_000
+    assert S.parse_records(f'a,"{long}",b\n') == [["a", long, "b"]]
+    assert S.parse_records(f'a,"{long}\nnever closed') == [["a", f"{long}\nnever closed"]]

@@ -42,7 +42,7 @@ class WaveletMatrix:
     @classmethod
     def build(cls, ids: np.ndarray, bits: int) -> WaveletMatrix:
         """The matrix of ids below ``2 ** bits``."""
-        planes = []
+        planes, ids = [], ids.astype(np.uint16 if bits <= 16 else np.uint32)
         for bit in range(bits - 1, -1, -1):
             ones = (ids >> bit & 1).astype(bool)
             packed = np.packbits(ones, bitorder="little")
@@ -52,12 +52,13 @@ class WaveletMatrix:
 
     def all(self) -> np.ndarray:
         """The whole sequence."""
-        ids, order = np.zeros(self.size, np.uint32), np.arange(self.size, dtype=np.int32)
-        for plane in self.planes:
+        ids = np.zeros(self.size, np.uint16 if len(self.planes) <= 16 else np.uint32)
+        for bit, (plane, zeros) in enumerate(zip(reversed(self.planes), reversed(self.zeros), strict=True)):
             ones = np.unpackbits(plane, count=self.size, bitorder="little").astype(bool)
-            ids[order] = ids[order] << 1 | ones
-            order = np.concatenate([order[~ones], order[ones]])
-        return ids
+            earlier = np.empty_like(ids)  # the order in which this plane found the ids
+            earlier[~ones], earlier[ones] = ids[:zeros], ids[zeros:] | ids.dtype.type(1 << bit)
+            ids = earlier
+        return ids.astype(np.uint32)
 
     def _ones_before(self, level: int, place: int) -> int:
         block, rest = divmod(place, BLOCK)

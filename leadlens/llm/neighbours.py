@@ -19,8 +19,8 @@ from leadlens.llm.components import saved
 
 #: Hash tables, and cells that a query looks into in each. On unclustered vectors of
 #: 64 elements this finds about 97 % of the true neighbours.
-TABLES = 14
-PROBES = 160
+TABLES = 16
+PROBES = 200
 #: Axes of each rotation that probing considers.
 NEAR_AXES = 20
 #: Neighbours that the quick comparison hands to the exact one.

@@ -25,6 +25,8 @@ PROBES = 200
 NEAR_AXES = 20
 #: Neighbours that the quick comparison hands to the exact one.
 SHORTLIST = 16
+#: Finds that a task gathers before it drops those that cannot be among the nearest.
+GATHERED = 400_000
 
 
 def rotate(vectors: np.ndarray, seed: int) -> np.ndarray:
@@ -85,6 +87,20 @@ def _packed(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[pa.R
         yield batch, units, [v.tobytes() for v in vectors]
 
 
+FOUND = ["query_id", "id", "score"]
+
+
+def nearest_of_each(names: np.ndarray, ids: np.ndarray, score: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ``k`` highest scores of each name, an id that was found several times once."""
+    order = np.lexsort((ids, -score, names))
+    names, ids, score = names[order], ids[order], score[order]
+    new = np.flatnonzero((np.diff(names, prepend=names[:1] - 1) != 0) | (np.diff(ids, prepend=ids[:1] - 1) != 0))
+    names, ids, score = names[new], ids[new], score[new]
+    starts = np.flatnonzero(np.diff(names, prepend=names[:1] - 1))
+    kept = np.arange(len(names)) - np.repeat(starts, np.diff(starts, append=len(names))) < k
+    return names[kept], ids[kept], score[kept]
+
+
 CELLS = "cell long, axis int, id long, vector binary, looks binary"
 
 
@@ -123,6 +139,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int, tables: int = TABLES
         """In order of cell and axis: a cell's queries come first, then its vectors by second axis."""
         cell, names, parts, looks = None, [], [], []
         asking: np.ndarray | None = None
+        found, held = [], 0  # a query's finds from all cells of the task, so that few rows are shuffled
         for given in batches:
             cells, second = (given.column(i).to_numpy(zero_copy_only=False) for i in range(2))
             cuts = np.flatnonzero(np.diff(cells, prepend=-1) | np.diff(second, prepend=-2)).tolist()
@@ -143,18 +160,24 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int, tables: int = TABLES
                     seeks[np.repeat(np.arange(len(names)), [*map(len, looks)]), np.concatenate(looks)] = True
                 who = np.flatnonzero(seeks[:, second[start]])
                 if len(who):
-                    yield shortlist(asking[who], np.array(names)[who], _matrix(run.column("vector"), size), run.column("id").to_numpy(zero_copy_only=False))
-
-    def shortlist(asking: np.ndarray, names: np.ndarray, there: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
+                    found.append(shortlist(asking[who], np.array(names)[who], _matrix(run.column("vector"), size), run.column("id").to_numpy(zero_copy_only=False)))
+                    held += len(found[-1][0])
+                if held >= GATHERED:
+                    found = [nearest_of_each(*map(np.concatenate, zip(*found, strict=True)), k)]
+                    held = len(found[0][0])
+                    if 2 * held > GATHERED:
+                        yield pa.RecordBatch.from_arrays([*map(pa.array, found[0])], FOUND)
+                        found, held = [], 0
+        if found:
+            yield pa.RecordBatch.from_arrays([*map(pa.array, nearest_of_each(*map(np.concatenate, zip(*found, strict=True)), k))], FOUND)
+
+    def shortlist(asking: np.ndarray, names: np.ndarray, there: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         scaled = there / np.abs(there).max(axis=1, keepdims=True)
         rough = asking @ (scaled / np.linalg.norm(scaled, axis=1, keepdims=True)).T
         most = min(len(ids), k + SHORTLIST)
         best = np.argpartition(-rough, most - 1, axis=1)[:, :most] if most < len(ids) else np.tile(np.arange(len(ids)), (len(names), 1))
         rows, columns = np.repeat(np.arange(len(names)), most), best.ravel()
-        score = cosine(asking[rows], there[columns])
-        order = np.lexsort((ids[columns], -score, rows))
-        kept = order[np.arange(len(order)) % most < k]
-        return pa.RecordBatch.from_arrays([pa.array(names[rows[kept]]), pa.array(ids[columns[kept]]), pa.array(score[kept])], ["query_id", "id", "score"])
+        return nearest_of_each(names[rows], ids[columns], cosine(asking[rows], there[columns]), k)
 
     wanted = "id", F.col("vector").cast("array<double>").alias("vector")
     cells = vectors.select(*wanted).mapInArrow(stored, CELLS).union(queries.select(*wanted).mapInArrow(asked, CELLS))

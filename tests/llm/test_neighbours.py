@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
-from leadlens.llm.neighbours import neighbours
+from leadlens.llm.neighbours import nearest_of_each, neighbours
 
 
 def test_recall_scores_ties_and_odd_vectors(spark):
@@ -36,3 +36,10 @@ def test_recall_scores_ties_and_odd_vectors(spark):
 def test_few_rows_return_all_others(spark):
     frame = spark.createDataFrame([(0, [1.0, 0.0]), (1, [2.0, 0.1])], "vec_id long, embedding array<float>")
     assert [(r.query_id, r.vec_id) for r in neighbours(frame, F.col("vec_id") == 0, 5).collect()] == [(0, 1)]
+
+
+def test_best_keeps_the_highest_scores_of_each_name_once():
+    names, ids = np.array([2, 1, 2, 2, 1, 2]), np.array([5, 9, 4, 5, 8, 3])
+    score = np.array([0.5, 0.1, 0.5, 0.5, 0.7, 0.2])
+    found = [x.tolist() for x in nearest_of_each(names, ids, score, 2)]
+    assert found == [[1, 1, 2, 2], [8, 9, 4, 5], [0.7, 0.1, 0.5, 0.5]]

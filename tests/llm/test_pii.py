@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 
-from leadlens.llm.pii import BASE_KINDS, find_spans, luhn, personal_data, redact, redacted
+from leadlens.llm.pii import BASE_KINDS, find_spans, luhn, personal_data, personal_data_report, redact, redacted
 
 EMAIL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"
 IP = r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"
@@ -57,3 +58,13 @@ def test_columns_with_nulls_and_no_rows(spark):
     assert [len(r.found) for r in rows] == [0, 0, 2]
     assert [r.clean for r in rows] == [None, "", "<email> <email>"]
     assert frame.limit(0).select(personal_data("text")).collect() == []
+
+
+def test_report_counts_each_kind(spark, tmp_path):
+    rows = [(1, "a@b.org, 10.0.0.1 and c@d.org; password: hunter22"), (2, None)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    first, second = personal_data_report(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert (first.n_email, first.n_ip, first.n_card, first.n_phone) == (2, 1, 0, 0)
+    assert first.base_sha256 == hashlib.sha256(b"email:0:7,ip:9:17,email:22:29").hexdigest()
+    assert first.spans == "email:0:7,ip:9:17,email:22:29,secret:41:49"
+    assert (second.n_email, second.spans, second.base_sha256) == (0, "", hashlib.sha256(b"").hexdigest())

@@ -350,10 +350,9 @@ def first_responses(messages: DataFrame) -> DataFrame:
     """Per ConversationId with a dated inbound message: the first inbound and
     the first outbound strictly after it.
 
-    Two aggregations and an equi-join instead of a window over the whole
-    conversation: a conversation holding a large share of all messages is
-    reduced map-side, and the outbound side of the join can be split by
-    adaptive skew handling.
+    A conversation may hold a large share of all messages, so its messages never
+    meet by its id alone: replies on later days come from the first outbound of
+    each day, and single messages are compared only on the day of the inbound.
     """
     dated = messages.filter(F.col("ConversationId").isNotNull() & F.col("DateAddedUtc").isNotNull())
     first_in = (
@@ -361,12 +360,20 @@ def first_responses(messages: DataFrame) -> DataFrame:
         .groupBy("ConversationId")
         .agg(F.min("DateAddedUtc").alias("FirstInboundUtc"))
     )
+    asked = first_in.withColumn("Day", F.to_date("FirstInboundUtc"))
     outbound = dated.filter(lower_is("Direction", "outbound")).select(
-        "ConversationId", F.col("DateAddedUtc").alias("OutUtc")
+        "ConversationId", F.to_date("DateAddedUtc").alias("Day"), F.col("DateAddedUtc").alias("OutUtc")
+    )
+    same_day = outbound.join(asked, ["ConversationId", "Day"]).filter(F.col("OutUtc") > F.col("FirstInboundUtc"))
+    later = (
+        outbound.groupBy("ConversationId", "Day")
+        .agg(F.min("OutUtc").alias("OutUtc"))
+        .join(asked.withColumnRenamed("Day", "AskedDay"), "ConversationId")
+        .filter(F.col("Day") > F.col("AskedDay"))
     )
     replies = (
-        outbound.join(first_in, "ConversationId")
-        .filter(F.col("OutUtc") > F.col("FirstInboundUtc"))
+        same_day.select("ConversationId", "OutUtc")
+        .unionByName(later.select("ConversationId", "OutUtc"))
         .groupBy("ConversationId")
         .agg(F.min("OutUtc").alias("FirstOutboundAfterUtc"))
     )

@@ -4,6 +4,7 @@ A pseudo-rotation (three rounds of random signs and a fast Hadamard transform)
 turns a unit vector, and the nearest of the signed axes is its hash. Every table
 uses two rotations; a query looks into the cells that it nearly fell into as well.
 Candidates of a cell are compared with all queries that look there, by exact cosine.
+A query that meets too few vectors this way is compared with all of them.
 """
 
 from __future__ import annotations
@@ -27,6 +28,12 @@ NEAR_AXES = 20
 SHORTLIST = 16
 #: Finds that a task gathers before it drops those that cannot be among the nearest.
 GATHERED = 400_000
+#: Vectors, and queries, that meet in one cell when queries are compared with all vectors.
+BLOCK = 8192
+#: Up to so many vectors every query is compared with all: among few, the nearest are hardly nearer than the rest.
+FEW = 2048
+#: Pairs that are scored at once.
+PAIRS = 1_000_000
 
 
 def rotate(vectors: np.ndarray, seed: int) -> np.ndarray:
@@ -109,9 +116,11 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int, tables: int = TABLES
 
     Both inputs have ``id`` and ``vector`` (array of numbers, all usable). Scores
     are cosines of the original vectors in double precision; of equal ones the
-    smaller id is nearer. Shorter vectors count as padded by zeros.
+    smaller id is nearer. Shorter vectors count as padded by zeros. Each query gets
+    ``k`` vectors, or all if there are fewer.
     """
-    longest = vectors.select(F.size("vector").alias("n")).union(queries.select(F.size("vector"))).agg(F.max("n")).first()[0] or 1
+    sizes = vectors.select(F.size("vector").alias("n"), F.lit(1).alias("stored")).union(queries.select(F.size("vector"), F.lit(0)))
+    longest, number = sizes.agg(F.coalesce(F.max("n"), F.lit(1)), F.coalesce(F.sum("stored"), F.lit(0))).first()
     size = max(2, 1 << (longest - 1).bit_length())
 
     def batch(cell: np.ndarray, axis: np.ndarray, ids: pa.Array, vector: list[bytes], looks: list[bytes | None]) -> pa.RecordBatch:
@@ -135,6 +144,19 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int, tables: int = TABLES
                 at = rows[cuts]
                 yield batch(table * 2 * size + first[cuts], np.full(len(cuts), -1), given.column("id").take(pa.array(at)), [raw[i] for i in at], looks)
 
+    def dealt(own: int, others: int, asks: bool):
+        """Vectors to every row of a grid of cells, queries to every column, so that each pair meets in one cell."""
+        axis, looks = (-1, np.zeros(1, "<i4").tobytes()) if asks else (0, None)
+
+        def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for given, _, raw in _packed(batches, size):
+                block = given.column("block").to_numpy()
+                for other in range(others):
+                    cell = block * others + other if asks else other * own + block
+                    yield batch(cell, np.full(len(raw), axis), given.column("id"), raw, [looks] * len(raw))
+
+        return lambda frame: frame.select(*wanted, F.pmod(F.xxhash64("id"), F.lit(own)).alias("block")).mapInArrow(deal, CELLS)
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """In order of cell and axis: a cell's queries come first, then its vectors by second axis."""
         cell, names, parts, looks = None, [], [], []
@@ -159,8 +181,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int, tables: int = TABLES
                     seeks = np.zeros((len(names), 2 * size), bool)
                     seeks[np.repeat(np.arange(len(names)), [*map(len, looks)]), np.concatenate(looks)] = True
                 who = np.flatnonzero(seeks[:, second[start]])
-                if len(who):
-                    found.append(shortlist(asking[who], np.array(names)[who], _matrix(run.column("vector"), size), run.column("id").to_numpy(zero_copy_only=False)))
+                there, ids = _matrix(run.column("vector"), size), run.column("id").to_numpy(zero_copy_only=False)
+                for part in np.array_split(who, -(-len(who) * len(ids) // PAIRS)) if len(who) else ():
+                    found.append(shortlist(asking[part], np.array(names)[part], there, ids))
                     held += len(found[-1][0])
                 if held >= GATHERED:
                     found = [nearest_of_each(*map(np.concatenate, zip(*found, strict=True)), k)]
@@ -180,10 +203,25 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int, tables: int = TABLES
         return nearest_of_each(names[rows], ids[columns], cosine(asking[rows], there[columns]), k)
 
     wanted = "id", F.col("vector").cast("array<double>").alias("vector")
-    cells = vectors.select(*wanted).mapInArrow(stored, CELLS).union(queries.select(*wanted).mapInArrow(asked, CELLS))
-    found = cells.repartition("cell").sortWithinPartitions("cell", "axis").mapInArrow(compare, "query_id long, id long, score double")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
-    return found.distinct().withColumn("place", rank).where(F.col("place") <= k).drop("place")
+
+    def best(cells: DataFrame) -> DataFrame:
+        found = cells.repartition("cell").sortWithinPartitions("cell", "axis").mapInArrow(compare, "query_id long, id long, score double")
+        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
+        return found.distinct().withColumn("place", rank).where(F.col("place") <= k).drop("place")
+
+    def compared(asking: DataFrame, count: int) -> DataFrame:
+        rows, columns = max(1, -(-count // BLOCK)), max(1, -(-number // BLOCK))
+        return best(dealt(columns, rows, False)(vectors).union(dealt(rows, columns, True)(asking)))
+
+    if number <= FEW:
+        return compared(queries, queries.count())
+    found = saved(best(vectors.select(*wanted).mapInArrow(stored, CELLS).union(queries.select(*wanted).mapInArrow(asked, CELLS))), "nearest")
+    served = found.groupBy(F.col("query_id").alias("id")).count().where(F.col("count") >= k)
+    lonely = saved(queries.join(served, "id", "left_anti"), "lonely-queries")
+    count = lonely.count()
+    if not count:
+        return found
+    return found.join(lonely.select(F.col("id").alias("query_id")), "query_id", "left_anti").unionByName(compared(lonely, count))
 
 
 def cosine(a: np.ndarray, b: np.ndarray) -> np.ndarray:

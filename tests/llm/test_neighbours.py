@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
-from leadlens.llm.neighbours import nearest_of_each, neighbours
+from leadlens.llm.neighbours import nearest, nearest_of_each, neighbours
 
 
 def test_recall_scores_ties_and_odd_vectors(spark):
@@ -38,6 +38,32 @@ def test_few_rows_return_all_others(spark):
     assert [(r.query_id, r.vec_id) for r in neighbours(frame, F.col("vec_id") == 0, 5).collect()] == [(0, 1)]
 
 
+def test_queries_far_from_all_others_get_as_many_as_there_are(spark):
+    rng = np.random.default_rng(5)
+    for n in (4, 12, 20):
+        vectors = rng.normal(size=(n, 64))
+        frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+        found = neighbours(frame, F.lit(True), 5).collect()
+        units = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+        for q in range(n):
+            true = [i for i in np.argsort(-(units @ units[q])).tolist() if i != q][:5]
+            assert [r.vec_id for r in sorted((r for r in found if r.query_id == q), key=lambda r: r["rank"])] == true
+
+
+def test_full_comparison_in_several_blocks(spark, monkeypatch):
+    monkeypatch.setattr("leadlens.llm.neighbours.BLOCK", 50)
+    monkeypatch.setattr("leadlens.llm.neighbours.PAIRS", 100)
+    monkeypatch.setattr("leadlens.llm.neighbours.FEW", 10)
+    rng = np.random.default_rng(6)
+    vectors = np.concatenate([rng.normal(size=(120, 64)), rng.normal(size=64) + rng.normal(size=(200, 64)) / 100])
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "id long, vector array<double>")
+    found = nearest(frame, frame.where("id < 120"), 6, tables=1, probe=1).collect()
+    units = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    for q in range(120):
+        mine = sorted((r for r in found if r.query_id == q), key=lambda r: -r.score)
+        assert [r.id for r in mine] == np.argsort(-(units @ units[q]))[:6].tolist()
+
+
 def test_best_keeps_the_highest_scores_of_each_name_once():
     names, ids = np.array([2, 1, 2, 2, 1, 2]), np.array([5, 9, 4, 5, 8, 3])
     score = np.array([0.5, 0.1, 0.5, 0.5, 0.7, 0.2])

@@ -24,16 +24,15 @@ TABLES = 16
 PROBES = 200
 #: Axes of each rotation that probing considers.
 NEAR_AXES = 20
-#: Neighbours that the quick comparison hands to the exact one.
-SHORTLIST = 16
 #: Finds that a task gathers before it drops those that cannot be among the nearest.
 GATHERED = 400_000
 #: Vectors, and queries, that meet in one cell when queries are compared with all vectors.
 BLOCK = 8192
 #: Up to so many vectors every query is compared with all: among few, the nearest are hardly nearer than the rest.
 FEW = 2048
-#: Pairs that are scored at once.
+#: Pairs that are scored at once, quickly and exactly.
 PAIRS = 1_000_000
+EXACT_PAIRS = 20_000
 
 
 def rotate(vectors: np.ndarray, seed: int) -> np.ndarray:
@@ -82,16 +81,19 @@ def usable(vector: Column | str) -> Column:
     return F.coalesce(F.forall(vector, finite) & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
+def directions(vectors: np.ndarray) -> np.ndarray:
+    """The vectors at length one."""
+    scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True)  # else squares may overflow or vanish
+    return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
+
+
 def _packed(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray, list[bytes]]]:
     """Batches with their vectors, padded by zeros, as unit vectors and as bytes."""
     for batch in batches:
         vectors = np.zeros((len(batch), size))
         for i, v in enumerate(batch.column("vector")):
             vectors[i, : len(v)] = v.values.to_numpy(zero_copy_only=False)
-        largest = np.abs(vectors).max(axis=1, keepdims=True)  # else squares may overflow or vanish
-        units = vectors / largest
-        units /= np.linalg.norm(units, axis=1, keepdims=True)
-        yield batch, units, [v.tobytes() for v in vectors]
+        yield batch, directions(vectors), [v.tobytes() for v in vectors]
 
 
 FOUND = ["query_id", "id", "score"]
@@ -108,6 +110,18 @@ def nearest_of_each(names: np.ndarray, ids: np.ndarray, score: np.ndarray, k: in
     return names[kept], ids[kept], score[kept]
 
 
+def nearest_there(asking: np.ndarray, names: np.ndarray, there: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ``k`` nearest of the vectors ``there`` for each query; of equally near ones those with the smallest ids."""
+    quick = directions(asking) @ directions(there).T
+    last = len(ids) - min(k, len(ids))
+    # Rounding may shift both scores of a pair: whatever could be among the nearest is scored exactly.
+    margin = 8 * there.shape[1] * np.finfo(float).eps
+    rows, columns = np.nonzero(quick >= np.partition(quick, last, axis=1)[:, last, None] - margin)
+    parts = [slice(i, i + EXACT_PAIRS) for i in range(0, len(rows), EXACT_PAIRS)]
+    score = np.concatenate([cosine(asking[rows[part]], there[columns[part]]) for part in parts])
+    return nearest_of_each(names[rows], ids[columns], score, k)
+
+
 CELLS = "cell long, axis int, id long, vector binary, looks binary"
 
 
@@ -183,7 +197,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int, tables: int = TABLES
                 who = np.flatnonzero(seeks[:, second[start]])
                 there, ids = _matrix(run.column("vector"), size), run.column("id").to_numpy(zero_copy_only=False)
                 for part in np.array_split(who, -(-len(who) * len(ids) // PAIRS)) if len(who) else ():
-                    found.append(shortlist(asking[part], np.array(names)[part], there, ids))
+                    found.append(nearest_there(asking[part], np.array(names)[part], there, ids, k))
                     held += len(found[-1][0])
                 if held >= GATHERED:
                     found = [nearest_of_each(*map(np.concatenate, zip(*found, strict=True)), k)]
@@ -194,14 +208,6 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int, tables: int = TABLES
         if found:
             yield pa.RecordBatch.from_arrays([*map(pa.array, nearest_of_each(*map(np.concatenate, zip(*found, strict=True)), k))], FOUND)
 
-    def shortlist(asking: np.ndarray, names: np.ndarray, there: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        scaled = there / np.abs(there).max(axis=1, keepdims=True)
-        rough = asking @ (scaled / np.linalg.norm(scaled, axis=1, keepdims=True)).T
-        most = min(len(ids), k + SHORTLIST)
-        best = np.argpartition(-rough, most - 1, axis=1)[:, :most] if most < len(ids) else np.tile(np.arange(len(ids)), (len(names), 1))
-        rows, columns = np.repeat(np.arange(len(names)), most), best.ravel()
-        return nearest_of_each(names[rows], ids[columns], cosine(asking[rows], there[columns]), k)
-
     wanted = "id", F.col("vector").cast("array<double>").alias("vector")
 
     def best(cells: DataFrame) -> DataFrame:

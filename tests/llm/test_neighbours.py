@@ -64,6 +64,15 @@ def test_full_comparison_in_several_blocks(spark, monkeypatch):
         assert [r.id for r in mine] == np.argsort(-(units @ units[q]))[:6].tolist()
 
 
+def test_smallest_ids_win_among_many_equally_near(spark):
+    rng = np.random.default_rng(7)
+    one, ids = rng.normal(size=64), rng.permutation(400)
+    rows = [(int(i), (one * 2.0 ** (n - 200)).tolist()) for n, i in enumerate(ids)] + [(1000, rng.normal(size=64).tolist())]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = neighbours(frame, F.col("vec_id") == 1000, 5).orderBy("rank").collect()
+    assert [r.vec_id for r in found] == [0, 1, 2, 3, 4]
+
+
 def test_best_keeps_the_highest_scores_of_each_name_once():
     names, ids = np.array([2, 1, 2, 2, 1, 2]), np.array([5, 9, 4, 5, 8, 3])
     score = np.array([0.5, 0.1, 0.5, 0.5, 0.7, 0.2])

@@ -455,25 +455,30 @@ def tag_extremes(spark: SparkSession, landing_dir: str, min_contacts: int = 200,
 # --- merges and delta planning ---------------------------------------------
 
 
-def append_messages(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Per extraction run: message ids inserted (append-only) and records skipped."""
-    from leadlens.operators.merge import run_counts_append
+def _merged(spark: SparkSession, landing_dir: str, warehouse_dir: str | None, entity: str) -> DataFrame:
+    from leadlens.plans.refresh import merge_runs, run_counts
 
-    return run_counts_append(tables(spark, landing_dir).raw("message"))
+    t = tables(spark, landing_dir)
+    merge_runs(t, entity, _warehouse(spark, warehouse_dir))
+    return run_counts(t, entity)
 
 
-def upsert_conversations(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Per extraction run: conversation ids inserted, updated and skipped."""
-    from leadlens.operators.merge import run_counts_upsert
+def append_messages(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Per extraction run: message ids inserted (append-only) and records skipped;
+    each run is merged into ``<warehouse>/Messages``."""
+    return _merged(spark, landing_dir, warehouse_dir, "message")
 
-    return run_counts_upsert(tables(spark, landing_dir).raw("conversation"))
 
+def upsert_conversations(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Per extraction run: conversation ids inserted, updated and skipped;
+    each run is merged into ``<warehouse>/Conversations``."""
+    return _merged(spark, landing_dir, warehouse_dir, "conversation")
 
-def upsert_opportunities(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Per extraction run: deal ids inserted, updated and skipped."""
-    from leadlens.operators.merge import run_counts_upsert
 
-    return run_counts_upsert(tables(spark, landing_dir).raw("opportunity"))
+def upsert_opportunities(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Per extraction run: deal ids inserted, updated and skipped;
+    each run is merged into ``<warehouse>/Opportunities``."""
+    return _merged(spark, landing_dir, warehouse_dir, "opportunity")
 
 
 def high_watermark(spark: SparkSession, landing_dir: str, as_of: AsOf = None, lookback_days: int = 2) -> DataFrame:

@@ -13,6 +13,7 @@ from leadlens.operators import normalize as N
 from leadlens.operators.quality import enforce_table_audit
 from leadlens.plans import views as V
 from leadlens.plans.tables import CrmTables, PublishedTables
+from leadlens.session import scratch_path
 
 TABLE_NAMES = {
     "Contacts": "contacts",
@@ -113,6 +114,40 @@ def publish_contacts(t: CrmTables, warehouse_dir: str) -> DataFrame:
     return published
 
 
+#: Tables built by merges: entity, table, key and layout, in order of merging.
+MERGES = (
+    ("conversation", "Conversations", "ConversationId", M.VersionedTable),
+    ("opportunity", "Opportunities", "OpportunityId", M.VersionedTable),
+    ("message", "Messages", "MessageId", M.AppendOnlyTable),
+)
+
+
+def _batch(t: CrmTables, entity: str, records: DataFrame) -> DataFrame:
+    """Cleaned rows of some landed records of a merged table."""
+    if entity == "message":
+        return N.normalize_messages(records, t.raw("conversation"))
+    return N.normalize_conversations(records) if entity == "conversation" else N.normalize_opportunities(records)
+
+
+def merge_runs(t: CrmTables, entity: str, warehouse_dir: str) -> M.VersionedTable | M.AppendOnlyTable:
+    """Merge each landed run into the entity's table, oldest first.
+
+    Runs up to the last one that the table holds are not merged again.
+    """
+    spark = t.spark
+    name, key, layout = next(m[1:] for m in MERGES if m[0] == entity)
+    table = layout(spark, f"{warehouse_dir.rstrip('/')}/{name}")
+    last = table.current_version()
+    raw = _delta(t.raw(entity), int(last) if last is not None else None)
+    # One folder per run, so that a merge reads its own run only.
+    path = scratch_path(spark, f"{entity}-by-run")
+    raw.write.partitionBy("run_id").parquet(path)
+    for (run,) in raw.select("run_id").distinct().orderBy("run_id").collect():
+        records = spark.read.schema(raw.schema).parquet(path).filter(F.col("run_id") == run)
+        M.apply_batch(table, _batch(t, entity, records), key, run)
+    return table
+
+
 def _delta(raw: DataFrame, after_run: int | None) -> DataFrame:
     return raw if after_run is None else raw.filter(F.col("run_id") > after_run)
 
@@ -157,26 +192,15 @@ def daily_refresh(
         out = df.coalesce(1) if name in ("Users", "Pipelines", "PipelineStages", "CustomFields") else df
         table.publish(out, version)
 
-    merges = (
-        ("Conversations", "conversation", "ConversationId", "upsert"),
-        ("Opportunities", "opportunity", "OpportunityId", "upsert"),
-        ("Messages", "message", "MessageId", "append"),
-    )
-    for name, entity, key, mode in merges:
-        root = f"{wh}/{name}"
-        table = M.AppendOnlyTable(spark, root) if mode == "append" else M.VersionedTable(spark, root)
+    for entity, name, key, layout in MERGES:
+        table = layout(spark, f"{wh}/{name}")
         last = table.current_version()
         raw = t.raw(entity)
         delta = _delta(raw, int(last) if last is not None else None)
         newest = delta.agg(F.max("run_id")).first()[0]
         if newest is None:
             continue
-        if entity == "message":
-            batch = N.normalize_messages(delta, t.raw("conversation"))
-        elif entity == "conversation":
-            batch = N.normalize_conversations(delta)
-        else:
-            batch = N.normalize_opportunities(delta)
+        batch = _batch(t, entity, delta)
         enforce_table_audit(batch, name)
         M.apply_batch(table, batch, key, newest)
 

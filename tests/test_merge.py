@@ -8,6 +8,7 @@ import tempfile
 import pandas as pd
 from pyspark.sql import functions as F
 
+from leadlens import catalog
 from leadlens.operators import merge as M
 from leadlens.plans.tables import CrmTables
 from leadlens.sources.landed import read_landed
@@ -47,6 +48,24 @@ def test_run_counts_match_sequential_merge(spark, data_root):
     assert got == expected
 
 
+def test_merge_jobs_build_the_ingested_tables(spark, data_root):
+    landing, warehouse = f"{data_root}/sf0.001", _scratch("warehouse")
+    t = CrmTables(spark, landing)
+    jobs = (
+        (catalog.append_messages, M.AppendOnlyTable, "Messages", t.messages),
+        (catalog.upsert_conversations, M.VersionedTable, "Conversations", t.conversations),
+        (catalog.upsert_opportunities, M.VersionedTable, "Opportunities", t.opportunities),
+    )
+    for job, layout, name, expected in jobs:
+        counts = job(spark, landing, warehouse).collect()
+        table = layout(spark, f"{warehouse}/{name}")
+        version, got = table.current_version(), table.read().select(*expected.columns)
+        assert sum(r.Inserted for r in counts) == got.count() == expected.count()
+        assert got.exceptAll(expected).count() == 0
+        assert job(spark, landing, warehouse).collect() == counts
+        assert table.current_version() == version and table.read().count() == expected.count()
+
+
 def test_publishes_are_idempotent(spark):
     batch = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int")
     later = spark.createDataFrame([("b", 20), ("c", 3)], "k string, v int")

@@ -39,7 +39,8 @@ _SCHEME_LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz012345678
 _ADDRESS = re.compile(r"""[^\s/?#<>"'`]++[^\s<>"'`]*+""")
 _IBAN = re.compile(r"[\s:#=.-]{0,4}([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30})(?![A-Za-z0-9])")
 _ACCOUNT = re.compile(r"(?i:\s{0,2}(?:number|no|nr|id)\b)?[\s:#=.-]{0,4}([0-9](?:[ -]?[0-9]){5,17})(?![0-9])")
-_SECRET = re.compile(r"""["']?\s{0,2}[:=]\s{0,2}["']?([^\s"',;]{6,200})""")
+_ASSIGNED = re.compile(r"""["']?\s{0,2}[:=]\s{0,2}["']?""")
+_SECRET = re.compile(r"""[^\s"',;]{6,}+""")
 _ACCESS_KEY = re.compile(r"[A-Z0-9]{16}(?![A-Za-z0-9])")
 
 #: Words that announce an identifier, and the parser that reads on from them.
@@ -93,11 +94,15 @@ def _numbers(text: str) -> Iterator[tuple[str, int, int]]:
                 yield "phone", m.start(), m.end()
 
 
+def _secret(text: str, after: int, taken: int) -> tuple[str, int, int] | None:
+    """The whole value assigned to a cue, unless it starts in the last secret, which is not read again."""
+    assigned = _ASSIGNED.match(text, after)
+    m = _SECRET.match(text, assigned.end()) if assigned and assigned.end() >= taken else None
+    return ("secret", m.start(), m.end()) if m else None
+
+
 def _account(text: str, after: int, parser: str) -> tuple[str, int, int] | None:
     """What an identifier cue announces, read from the cue's end on."""
-    if parser == "secret":
-        m = _SECRET.match(text, after)
-        return ("secret", m.start(1), m.end(1)) if m else None
     m = _IBAN.match(text, after)
     if m:
         # The number may be followed by capital words: keep the longest valid beginning.
@@ -139,8 +144,10 @@ def find_spans(text: str | None) -> list[tuple[str, int, int]]:
         elif parser == "key":
             if (m := _ACCESS_KEY.match(text, after)) and not text[max(0, start - 1) : start].isalnum():
                 add("secret", start, m.end())
-        elif not text[max(0, start - 1) : start].isalpha() and (span := _account(text, after, parser)):
-            add(*span)
+        elif not text[max(0, start - 1) : start].isalpha():
+            span = _secret(text, after, taken["secret"]) if parser == "secret" else _account(text, after, parser)
+            if span:
+                add(*span)
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 

@@ -47,8 +47,13 @@ def test_added_kinds():
     assert redact("write to a.b@example.com or 10.0.0.1") == "write to <email> or <ip>"
 
 
+def test_long_secrets_are_redacted_whole():
+    token = "eyJhbGciOi.J9" * 40  # made up for the test
+    assert redact(f"token={token[:500]}, then more") == "token=<secret>, then more"
+
+
 def test_long_runs_take_linear_time():
-    for text in ("1" * 300_000, "a@" * 100_000, "+1" + "(" * 200_000, "1." * 150_000, "a" * 300_000 + "@"):
+    for text in ("1" * 300_000, "a@" * 100_000, "+1" + "(" * 200_000, "1." * 150_000, "a" * 300_000 + "@", "token=" * 50_000):
         find_spans(text)
 
 

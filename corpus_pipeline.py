@@ -41,17 +41,14 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates, the one with the smallest id.
 
-    Of rows that share that id one stays. Rows without an id cannot be told apart
-    from each other and stay as they are.
+    Rows that share an id, or have none, are told apart by a number of their own. A
+    row without an id stays only where its group has no other.
     """
-    classes = near_duplicates(docs, shingle_words=4, max_bits=4)
-    first = classes.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    again = saved(docs.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select("doc_id"), "repeated-ids")
-    kept = docs.join(first, "doc_id", "left_semi").select(*docs.columns)
-    if not again.isEmpty():
-        repeated = kept.join(again, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id"])
-        kept = kept.join(again, "doc_id", "left_anti").select(*docs.columns).unionByName(repeated)
-    return kept.unionByName(docs.where(F.col("doc_id").isNull()))
+    rows = saved(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    classes = near_duplicates(rows.select(place.alias("doc_id"), "text"), shingle_words=4, max_bits=4)
+    first = classes.where(F.col("doc_id._row") == F.col("component_id._row")).select("doc_id._row")
+    return rows.join(first, "_row", "left_semi").select(*docs.columns)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -39,6 +39,14 @@ def test_stages_keep_clean_documents_and_drop_the_rest(spark, tmp_path):
     assert {r.doc_id for r in packed} == {None, *range(60), 301}
 
 
+def test_one_row_of_each_text_stays_whatever_its_id(spark, tmp_path):
+    rng = random.Random(12)
+    a, b, c, d = (prose(rng, 150) for _ in range(4))
+    rows = [(1, a), (1, b), (2, a), (None, a), (None, c), (None, c), (3, d), (3, d)]
+    kept = corpus_pipeline.one_of_each(spark, spark.createDataFrame(rows, "doc_id long, text string"), str(tmp_path)).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(1, a), (1, b), (None, c), (3, d)], key=str)
+
+
 def test_empty_documents(spark, tmp_path):
     empty = spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long")
     empty.write.parquet(str(tmp_path / "documents.parquet"))

@@ -456,17 +456,15 @@ def tag_extremes(spark: SparkSession, landing_dir: str, min_contacts: int = 200,
 
 
 def _merged(spark: SparkSession, landing_dir: str, warehouse_dir: str | None, entity: str) -> DataFrame:
-    from leadlens.plans.refresh import merge_runs, run_counts
+    from leadlens.plans.refresh import merge_runs
 
-    t = tables(spark, landing_dir)
-    merge_runs(t, entity, _warehouse(spark, warehouse_dir))
-    return run_counts(t, entity)
+    return merge_runs(tables(spark, landing_dir), entity, _warehouse(spark, warehouse_dir))
 
 
 def append_messages(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Per extraction run: message ids inserted (append-only) and records skipped;
     each run is merged into ``<warehouse>/Messages``."""
-    return _merged(spark, landing_dir, warehouse_dir, "message")
+    return _merged(spark, landing_dir, warehouse_dir, "message").drop("Updated")
 
 
 def upsert_conversations(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -543,11 +541,18 @@ def mask_pii(spark: SparkSession, landing_dir: str) -> DataFrame:
     return mask(tables(spark, landing_dir).contacts)
 
 
-def register_views(spark: SparkSession, landing_dir: str, min_leads: int = 1) -> DataFrame:
-    """Register tables and views for ad-hoc SQL, then run a parameterised query."""
+def _published(spark: SparkSession, landing_dir: str, warehouse_dir: str | None) -> CrmTables:
+    """The published tables of a warehouse, brought up to date with the landed runs."""
+    from leadlens.plans.refresh import update_tables
+
+    return update_tables(tables(spark, landing_dir), _warehouse(spark, warehouse_dir))
+
+
+def register_views(spark: SparkSession, landing_dir: str, min_leads: int = 1, warehouse_dir: str | None = None) -> DataFrame:
+    """Register the published tables and their views for ad-hoc SQL, then run a parameterised query."""
     from leadlens.plans.refresh import register_views as register
 
-    register(tables(spark, landing_dir))
+    register(_published(spark, landing_dir, warehouse_dir))
     return spark.sql(
         "SELECT LeadSource, LeadsTotal, EngagedContacts FROM lead_source_roi "
         "WHERE LeadsTotal >= :min_leads ORDER BY LeadsTotal DESC, LeadSource",
@@ -555,11 +560,11 @@ def register_views(spark: SparkSession, landing_dir: str, min_leads: int = 1) ->
     )
 
 
-def table_inventory(spark: SparkSession, landing_dir: str, as_of: AsOf = None) -> DataFrame:
-    """Row count and latest extraction time of every table and view."""
+def table_inventory(spark: SparkSession, landing_dir: str, as_of: AsOf = None, warehouse_dir: str | None = None) -> DataFrame:
+    """Row count and latest extraction time of every published table and its views."""
     from leadlens.plans.refresh import table_inventory as inventory
 
-    return inventory(tables(spark, landing_dir), as_of)
+    return inventory(_published(spark, landing_dir, warehouse_dir), as_of)
 
 
 def daily_refresh(

@@ -1,196 +1,21 @@
-"""Load, merge and incremental processing.
-
-Merges are expressed as joins and aggregations over whole tables: an
-append-only merge is an anti-join, an upsert is an anti-join plus a union.
-Per-run bookkeeping (what each extraction run inserted, updated, skipped)
-is computed in closed form from the landed runs with aggregations only, so
-it does not loop over runs.  ``VersionedTable`` gives the incremental jobs
-an atomic "write a new version, then record it" publish on plain
-Parquet, which makes every apply idempotent and safe to replay.
-"""
+"""Planning of incremental loads: what to read next, what to load again, and in which order."""
 
 from __future__ import annotations
 
-import uuid
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlens.functions.clean import clean_time
 from leadlens.functions.measures import as_of_datetime, days_before, ts_lit
 from leadlens.functions.ranking import top_k, with_global_rank
-from leadlens.sources.landed import with_key
 
 ENTITY_NAMES = [
     "contacts", "conversations", "messages", "opportunities", "appointments", "pipelines", "users", "custom_fields",
 ]
 
 
-# ---------------------------------------------------------------------------
-# Merge primitives
-# ---------------------------------------------------------------------------
-
-
-def dedup_keep_first(df: DataFrame, key: str, order: list[Column]) -> DataFrame:
-    """First row per key in ``order``, as a grouped ``min_by`` (skew-safe)."""
-    ordering = F.struct(*order)
-    cols = [c for c in df.columns if c != key]
-    return df.groupBy(key).agg(*[F.min_by(F.col(c), ordering).alias(c) for c in cols]).select(*df.columns)
-
-
-def append_new(target: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """Append-only merge: batch rows whose key the target lacks are added;
-    existing rows never change."""
-    fresh = batch.join(target.select(key), key, "left_anti")
-    return target.unionByName(fresh)
-
-
-def upsert(target: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """Keyed merge: batch rows replace matching target rows (every column,
-    NULLs included, no recency test); other batch rows are inserted; nothing
-    is deleted."""
-    kept = target.join(batch.select(key), key, "left_anti")
-    return kept.unionByName(batch)
-
-
-def run_counts_append(raw: DataFrame) -> DataFrame:
-    """Per landed run, as an append-only merge applied run by run would
-    report it: Inserted = ids first seen in that run; Skipped = the run's
-    other records (repeats, known ids, ids that clean to NULL)."""
-    keyed = with_key(raw)
-    records = keyed.groupBy("run_id").agg(F.count(F.lit(1)).alias("records"))
-    first = (
-        keyed.filter(F.col("_key").isNotNull())
-        .groupBy("_key")
-        .agg(F.min("run_id").alias("run_id"))
-        .groupBy("run_id")
-        .agg(F.count(F.lit(1)).alias("inserted"))
-    )
-    r = records.join(first, "run_id", "left")
-    ins = F.coalesce("inserted", F.lit(0)).cast("long")
-    return r.select(
-        F.col("run_id").alias("RunId"), ins.alias("Inserted"), (F.col("records") - ins).cast("long").alias("Skipped")
-    ).orderBy("RunId")
-
-
-def run_counts_upsert(raw: DataFrame) -> DataFrame:
-    """Per landed run, as an upsert applied run by run would report it:
-    Inserted = ids new to the table, Updated = the run's other distinct ids,
-    Skipped = the run's remaining records."""
-    keyed = with_key(raw)
-    records = keyed.groupBy("run_id").agg(F.count(F.lit(1)).alias("records"))
-    ids = keyed.filter(F.col("_key").isNotNull()).groupBy("run_id", "_key").agg(F.lit(1).alias("_one"))
-    kept = ids.groupBy("run_id").agg(F.count(F.lit(1)).alias("kept"))
-    first = (
-        ids.groupBy("_key").agg(F.min("run_id").alias("run_id")).groupBy("run_id").agg(F.count(F.lit(1)).alias("inserted"))
-    )
-    r = records.join(kept, "run_id", "left").join(first, "run_id", "left")
-    ins = F.coalesce("inserted", F.lit(0)).cast("long")
-    kept_n = F.coalesce("kept", F.lit(0)).cast("long")
-    return r.select(
-        F.col("run_id").alias("RunId"),
-        ins.alias("Inserted"),
-        (kept_n - ins).alias("Updated"),
-        (F.col("records") - kept_n).cast("long").alias("Skipped"),
-    ).orderBy("RunId")
-
-
-# ---------------------------------------------------------------------------
-# Versioned publish on plain Parquet
-# ---------------------------------------------------------------------------
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists; an unreachable store is an error, not an absence."""
-    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
-
-
-class VersionedTable:
-    """A table published as immutable version folders and a log of commits.
-
-    ``publish(df, version)`` writes a new folder ``<root>/version=<n>`` and then
-    adds the record ``<root>/_commits/<n>``; readers follow the newest record. No
-    record is ever replaced, so a crash at any moment leaves the last published
-    version readable. Publishing the version that is current changes nothing,
-    which makes replayed batches harmless.
-    """
-
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    def _last(self) -> tuple[int, str] | None:
-        commits = f"{self.root}/_commits"
-        if not path_exists(self.spark, commits):
-            return None
-        rows = self.spark.read.schema("n long, version string").json(f"{commits}/*").orderBy(F.desc("n")).limit(1).collect()
-        return (rows[0].n, rows[0].version) if rows else None
-
-    def current_version(self) -> str | None:
-        last = self._last()
-        return last and last[1]
-
-    def read(self) -> DataFrame | None:
-        last = self._last()
-        return last and self.spark.read.parquet(f"{self.root}/version={last[0]}")
-
-    def publish(self, df: DataFrame, version: str | int) -> bool:
-        last = self._last()
-        if last and last[1] == str(version):
-            return False
-        n = last[0] + 1 if last else 0
-        # Only an attempt that never was committed can have left a folder of this number.
-        df.write.mode("overwrite").parquet(f"{self.root}/version={n}")
-        record = self.spark.createDataFrame([(n, str(version))], "n long, version string")
-        record.coalesce(1).write.mode("overwrite").json(f"{self.root}/_commits/{n}")
-        return True
-
-
-class AppendOnlyTable:
-    """An append-only table stored as one folder per batch (``batch=<name>``).
-
-    A batch writes only its new rows, so appending never rewrites the
-    table.  The new rows are chosen against every *other* batch, which makes
-    a replayed batch rewrite exactly the same rows: applying it twice is the
-    same as applying it once. Different batches need different names.
-    """
-
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    def _all(self) -> DataFrame | None:
-        if not path_exists(self.spark, self.root):
-            return None
-        return self.spark.read.parquet(self.root).withColumn("batch", F.col("batch").cast("string"))
-
-    def read(self) -> DataFrame | None:
-        df = self._all()
-        return None if df is None else df.drop("batch")
-
-    def current_version(self) -> str | None:
-        df = self._all()
-        return None if df is None else df.agg(F.max("batch")).first()[0]
-
-    def append(self, batch: DataFrame, key: str, name: str | int) -> None:
-        others = self._all()
-        fresh = batch
-        if others is not None:
-            fresh = batch.join(others.filter(F.col("batch") != str(name)).select(key), key, "left_anti")
-        fresh.write.mode("overwrite").parquet(f"{self.root}/batch={name}")
-
-
-def apply_batch(table: VersionedTable | AppendOnlyTable, batch: DataFrame, key: str, version: str | int) -> bool:
-    """Merge one batch into a table: new keys only into an ``AppendOnlyTable``, an upsert into a ``VersionedTable``."""
-    if isinstance(table, AppendOnlyTable):
-        table.append(batch, key, version)
-        return True
-    current = table.read()
-    return table.publish(batch if current is None else upsert(current, batch, key), version)
-
-
 # ---------------------------------------------------------------------------
 # Delta planning
 # ---------------------------------------------------------------------------
@@ -322,7 +147,3 @@ def keyset_page(
             later = later | ((F.col("DateAddedUtc") == ts) & (F.col("ContactId") > F.lit(after_id)))
         c = c.filter(later)
     return top_k(c.select("ContactId", "DateAddedUtc"), max(1, int(limit)), "DateAddedUtc", "ContactId")
-
-
-def new_version_name() -> str:
-    return uuid.uuid4().hex

@@ -54,9 +54,9 @@ def dropped_id_rows(raw: DataFrame) -> DataFrame:
     return flagged.agg(F.count_if("_dropped").alias("DroppedRows"))
 
 
-def normalize_contacts(raw: DataFrame) -> DataFrame:
-    cur = current_rows(raw)
-    return cur.select(
+def contact_columns() -> list[Column]:
+    """Cleaned Contacts columns over one raw contact row."""
+    return [
         F.col("_key").alias("ContactId"),
         clean_id("locationId").alias("LocationId"),
         clean_text("firstName", 100).alias("FirstName"),
@@ -77,7 +77,11 @@ def normalize_contacts(raw: DataFrame) -> DataFrame:
         clean_time("dateAdded").alias("DateAddedUtc"),
         clean_time("dateUpdated").alias("DateUpdatedUtc"),
         *_audit(),
-    )
+    ]
+
+
+def normalize_contacts(raw: DataFrame) -> DataFrame:
+    return current_rows(raw).select(*contact_columns())
 
 
 def _unread(c: str) -> Column:
@@ -175,12 +179,20 @@ def message_columns() -> list[Column]:
     ]
 
 
-def normalize_messages(raw: DataFrame, conversations_raw: DataFrame) -> DataFrame:
-    """Messages are append-only: the first-seen record per id is kept."""
+def with_parents(raw: DataFrame, conversations_raw: DataFrame) -> DataFrame:
+    """Message records with the contact and location of their parent conversation at that time."""
+    return raw.join(message_parents(raw, conversations_raw), ["page_conversation_id", "run_id"], "left")
+
+
+def normalize_messages(raw: DataFrame, conversations_raw: DataFrame | None = None) -> DataFrame:
+    """Messages are append-only: the first-seen record per id is kept.
+
+    Without ``conversations_raw`` the records have their parents already."""
     first = current_rows(raw, keep="first")
-    parents = message_parents(first, conversations_raw)
-    joined = first.join(parents, ["page_conversation_id", "run_id"], "left")
-    return joined.select(*message_columns())
+    if conversations_raw is not None:
+        parents = message_parents(raw, conversations_raw)  # of all records: the keys need no choice of rows
+        first = first.join(parents, ["page_conversation_id", "run_id"], "left")
+    return first.select(*message_columns())
 
 
 def opportunity_columns() -> list[Column]:
@@ -217,9 +229,9 @@ def _first_user(users: str) -> Sql:
     )
 
 
-def normalize_appointments(raw: DataFrame) -> DataFrame:
-    cur = current_rows(raw)
-    return cur.select(
+def appointment_columns() -> list[Column]:
+    """Cleaned Appointments columns over one raw appointment row."""
+    return [
         F.col("_key").alias("AppointmentId"),
         clean_id("locationId").alias("LocationId"),
         clean_id("calendarId").alias("CalendarId"),
@@ -233,7 +245,26 @@ def normalize_appointments(raw: DataFrame) -> DataFrame:
         clean_time(either("dateAdded", "createdAt")).alias("DateAddedUtc"),
         clean_time(either("dateUpdated", "updatedAt")).alias("DateUpdatedUtc"),
         *_audit(),
-    )
+    ]
+
+
+def normalize_appointments(raw: DataFrame) -> DataFrame:
+    return current_rows(raw).select(*appointment_columns())
+
+
+#: Columns of the entities that change from run to run.
+COLUMNS = {
+    "contact": contact_columns,
+    "conversation": conversation_columns,
+    "message": message_columns,
+    "opportunity": opportunity_columns,
+    "appointment": appointment_columns,
+}
+
+
+def rows_by_run(raw: DataFrame, entity: str) -> DataFrame:
+    """Cleaned rows of every run by itself, one per id and ``RunId``; messages come with their parents."""
+    return current_rows(raw, by_run=True).select(F.col("run_id").alias("RunId"), *COLUMNS[entity]())
 
 
 def normalize_pipelines(raw: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ file, a bounded unit) and are plain aggregations afterwards.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadlens.functions.clean import nfc
@@ -131,22 +131,12 @@ def enforce_gate(gate: DataFrame) -> None:
         raise AuditGateError(f"{summary['issues']} field or width issues in the shards")
 
 
-def table_field_audit(df: DataFrame) -> DataFrame:
-    """The field audit on a table's string columns (one row, five counts):
-    the gate a cleaned table must pass before it is published."""
-    strings = [f.name for f in df.schema.fields if f.dataType.typeName() == "string"]
-    if not strings:
-        return df.sparkSession.createDataFrame([(0, 0, 0, 0, 0)], "Newlines long, Tabs long, Controls long, Untrimmed long, NonNfc long")
-    long_form = df.select(F.explode(F.array(*[F.col(c) for c in strings])).alias("value"))
-    return _with_nfc_flag(long_form.filter(F.col("value").isNotNull())).agg(*_finding_counts())
-
-
-def enforce_table_audit(df: DataFrame, name: str) -> None:
-    """Raise before publishing when a cleaned table breaks the field rules."""
-    row = table_field_audit(df).first()
-    total = sum(int(row[c] or 0) for c in row.asDict())
-    if total > 0:
-        raise AuditGateError(f"{name}: {total} field values break the cleaning rules ({row.asDict()})")
+def field_issues(rows: DataFrame) -> Column:
+    """How many text values of a row break the cleaning rules, for a gate that counts while a table is written."""
+    texts = [f.name for f in rows.schema.fields if f.dataType.typeName() == "string"]
+    broken = f"[\\r\\n\\t]|{_CONTROL}|(?U)^\\s|\\s$"
+    found = [F.coalesce((F.col(v).rlike(broken) | (nfc(v) != F.col(v))).cast("int"), F.lit(0)) for v in texts]
+    return sum(found, F.lit(0))
 
 
 def build_manifest(shards: DataFrame) -> DataFrame:

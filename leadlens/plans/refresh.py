@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
 from datetime import datetime
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlens.operators import merge as M
 from leadlens.operators import normalize as N
-from leadlens.operators.quality import enforce_table_audit
+from leadlens.operators.stored import Merged, StoredTable
 from leadlens.plans import views as V
 from leadlens.plans.tables import CrmTables, PublishedTables
 from leadlens.session import scratch_path
@@ -72,36 +73,17 @@ def table_inventory(t: CrmTables, as_of: str | datetime | None = None) -> DataFr
     return out.orderBy("_pos").drop("_pos")
 
 
-def publish_table(
-    df: DataFrame,
-    warehouse_dir: str,
-    name: str,
-    audit: bool = True,
-    single_file: bool = False,
-) -> DataFrame:
-    """Publish one cleaned table: field-audit gate (raises before anything is
-    written), write as Parquet, record a manifest of the written files, and
-    return the table read back from storage."""
-    spark = df.sparkSession
-    root = warehouse_dir.rstrip("/")
-    path = f"{root}/{name}"
-    # The audit and the write both read the cleaned rows: keep them (spilling
-    # to disk as needed) so the cleaning runs once; lost blocks are recomputed.
-    df = df.persist(StorageLevel.MEMORY_AND_DISK) if audit else df
-    try:
-        if audit:
-            enforce_table_audit(df, name)
-        # Small dimensions are written as one file; large tables keep their partitions.
-        (df.coalesce(1) if single_file else df).write.mode("overwrite").parquet(path)
-    finally:
-        if audit:
-            df.unpersist()
-    files = (
-        spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(path)
-        .select(F.element_at(F.split("path", "/"), -1).alias("File"), F.col("length").alias("Bytes"))
-    )
-    files.write.mode("overwrite").json(f"{root}/_manifests/{name}")
-    return spark.read.parquet(path)
+def publish_table(df: DataFrame, warehouse_dir: str, name: str, audit: bool = True, single_file: bool = False) -> DataFrame:
+    """Publish one cleaned table with a manifest of its files, and return it read back from storage.
+
+    Field values are audited while they are written; if one breaks the rules, nothing is published."""
+    table = StoredTable(df.sparkSession, f"{warehouse_dir.rstrip('/')}/{name}")
+    # Small dimensions are written as one file; large tables keep their partitions.
+    table.publish(df.coalesce(1) if single_file else df, uuid.uuid4().hex, audit=audit)
+    published = table.read()
+    files = published.select(F.col("_metadata.file_name").alias("File"), F.col("_metadata.file_size").alias("Bytes")).distinct()
+    files.write.mode("overwrite").json(f"{warehouse_dir.rstrip('/')}/_manifests/{name}")
+    return published
 
 
 def publish_contacts(t: CrmTables, warehouse_dir: str) -> DataFrame:
@@ -114,42 +96,93 @@ def publish_contacts(t: CrmTables, warehouse_dir: str) -> DataFrame:
     return published
 
 
-#: Tables built by merges: entity, table, key and layout, in order of merging.
+#: Tables built by merges: entity, table, key and kind of merge, in order of merging.
 MERGES = (
-    ("conversation", "Conversations", "ConversationId", M.VersionedTable),
-    ("opportunity", "Opportunities", "OpportunityId", M.VersionedTable),
-    ("message", "Messages", "MessageId", M.AppendOnlyTable),
+    ("conversation", "Conversations", "ConversationId", StoredTable.upsert),
+    ("opportunity", "Opportunities", "OpportunityId", StoredTable.upsert),
+    ("message", "Messages", "MessageId", StoredTable.append),
 )
 
 
-def _batch(t: CrmTables, entity: str, records: DataFrame) -> DataFrame:
-    """Cleaned rows of some landed records of a merged table."""
-    if entity == "message":
-        return N.normalize_messages(records, t.raw("conversation"))
-    return N.normalize_conversations(records) if entity == "conversation" else N.normalize_opportunities(records)
+#: Cleaned rows of some landed records of a merged table; messages come with their parents.
+CLEANED = {
+    "conversation": N.normalize_conversations,
+    "opportunity": N.normalize_opportunities,
+    "message": N.normalize_messages,
+}
+
+
+def _records(t: CrmTables, entity: str, after_run: int | None = None) -> DataFrame:
+    raw = t.raw(entity)
+    raw = raw if after_run is None else raw.filter(F.col("run_id") > after_run)
+    return N.with_parents(raw, t.raw("conversation")) if entity == "message" else raw
+
+
+def cleaned_runs(t: CrmTables, entity: str, after_run: int | None = None) -> tuple[dict[int, int], Callable[[int], DataFrame]]:
+    """The records of each run after ``after_run``, counted, and a reader of one run's cleaned rows.
+
+    All runs are cleaned together, once, and written in a folder per run."""
+    path = scratch_path(t.spark, f"{entity}-runs")
+    rows = N.rows_by_run(_records(t, entity, after_run), entity)
+    rows.hint("rebalance", F.col("RunId")).write.partitionBy("RunId").parquet(path)
+    counts = {r.run_id: r["count"] for r in t.raw(entity).groupBy("run_id").count().collect()}  # one row per run
+    written = {r.RunId for r in t.spark.read.schema(rows.schema).parquet(path).select("RunId").distinct().collect()}
+    schema = rows.drop("RunId").schema
+
+    def of(run: int) -> DataFrame:
+        return t.spark.read.schema(schema).parquet(f"{path}/RunId={run}") if run in written else t.spark.createDataFrame([], schema)
 
+    return counts, of
 
-def merge_runs(t: CrmTables, entity: str, warehouse_dir: str) -> M.VersionedTable | M.AppendOnlyTable:
-    """Merge each landed run into the entity's table, oldest first.
 
-    Runs up to the last one that the table holds are not merged again.
+def merge_runs(t: CrmTables, entity: str, warehouse_dir: str) -> DataFrame:
+    """Merge each landed run into the entity's table, oldest first, and report what each merge did.
+
+    Returns ``RunId``, ``Inserted``, ``Updated`` and ``Skipped`` (the run's other
+    records). Runs that the table already holds are not merged again: all of their
+    records are skipped.
+    """
+    name, key, merge = next(m[1:] for m in MERGES if m[0] == entity)
+    table = StoredTable(t.spark, f"{warehouse_dir.rstrip('/')}/{name}")
+    last = table.last_run()
+    counts, of = cleaned_runs(t, entity, last)
+    report = []
+    options = {"written": True} if merge is StoredTable.upsert else {}
+    for run in sorted(counts):
+        done = merge(table, of(run), key, run, run, **options) if last is None or run > last else Merged()
+        report.append((run, done.inserted, done.updated, counts[run] - done.inserted - done.updated))
+    return t.spark.createDataFrame(report, "RunId long, Inserted long, Updated long, Skipped long")
+
+
+def update_tables(t: CrmTables, warehouse_dir: str) -> PublishedTables:
+    """Bring all published tables up to date with the landed runs, in dependency order.
+
+    Dimensions, contacts and appointments are rebuilt if a new run holds any;
+    conversations and deals are upserted and messages appended from the new runs
+    alone; the tags follow the contacts. Every table is audited while it is written,
+    and the first failure stops the job. Without a new run nothing changes.
     """
-    spark = t.spark
-    name, key, layout = next(m[1:] for m in MERGES if m[0] == entity)
-    table = layout(spark, f"{warehouse_dir.rstrip('/')}/{name}")
-    last = table.current_version()
-    raw = _delta(t.raw(entity), int(last) if last is not None else None)
-    # One folder per run, so that a merge reads its own run only.
-    path = scratch_path(spark, f"{entity}-by-run")
-    raw.write.partitionBy("run_id").parquet(path)
-    for (run,) in raw.select("run_id").distinct().orderBy("run_id").collect():
-        records = spark.read.schema(raw.schema).parquet(path).filter(F.col("run_id") == run)
-        M.apply_batch(table, _batch(t, entity, records), key, run)
-    return table
+    wh = warehouse_dir.rstrip("/")
+    rebuilt = (
+        ("Users", "users", "user"), ("Pipelines", "pipelines", "pipeline"),
+        ("PipelineStages", "pipeline_stages", "pipeline"), ("Appointments", "appointments", "appointment"),
+        ("CustomFields", "custom_fields", "custom_field"), ("Contacts", "contacts", "contact"),
+    )
+    for name, attr, entity in rebuilt:
+        table, newest = StoredTable(t.spark, f"{wh}/{name}"), latest_run(t.raw(entity))
+        if table.last() and table.last_run() == newest:
+            continue
+        df = getattr(t, attr)
+        table.publish(df.coalesce(1) if name in ("Users", "Pipelines", "PipelineStages", "CustomFields") else df, f"run {newest}", newest, True)
 
+    for entity, name, key, merge in MERGES:
+        table, newest = StoredTable(t.spark, f"{wh}/{name}"), latest_run(t.raw(entity))
+        if not table.last() or newest != table.last_run():
+            merge(table, CLEANED[entity](_records(t, entity, table.last_run())), key, f"runs to {newest}", newest, True)
 
-def _delta(raw: DataFrame, after_run: int | None) -> DataFrame:
-    return raw if after_run is None else raw.filter(F.col("run_id") > after_run)
+    contacts = StoredTable(t.spark, f"{wh}/Contacts")
+    StoredTable(t.spark, f"{wh}/ContactTags").publish(V.contact_tags(contacts.read()), contacts.current_version())
+    return PublishedTables(t.spark, wh)
 
 
 def daily_refresh(
@@ -158,15 +191,8 @@ def daily_refresh(
     warehouse_dir: str,
     as_of: str | datetime | None = None,
 ) -> DataFrame:
-    """The daily refresh, in dependency order, stopping at the first failure.
-
-    1. High-water marks from the run manifests and the re-extraction list.
-    2. Dimensions and Contacts/Appointments normalised, audited, replaced.
-    3. Conversations and Opportunities upserted, Messages appended, from the
-       runs newer than the last applied run (versioned, so a second refresh
-       with no new data changes nothing).
-    4. ContactTags rebuilt; every table and view counted.
-    """
+    """The daily refresh: high-water marks and the re-extraction list, then every
+    table brought up to date (``update_tables``), then every table and view counted."""
     wh = warehouse_dir.rstrip("/")
     t = CrmTables(spark, landing_dir)
     manifests = spark.read.parquet(f"{landing_dir.rstrip('/')}/extract_manifests.parquet")
@@ -175,52 +201,9 @@ def daily_refresh(
     M.changed_since(t.conversations, t.opportunities, t.appointments, as_of=as_of).write.mode("overwrite").parquet(
         f"{wh}/_refresh/changed_since"
     )
-
-    rebuilt = (
-        ("Users", "users", "user"), ("Pipelines", "pipelines", "pipeline"),
-        ("PipelineStages", "pipeline_stages", "pipeline"), ("Appointments", "appointments", "appointment"),
-        ("CustomFields", "custom_fields", "custom_field"), ("Contacts", "contacts", "contact"),
-    )
-    for name, attr, entity in rebuilt:
-        version = latest_run(t.raw(entity))
-        table = M.VersionedTable(spark, f"{wh}/{name}")
-        if version is None or table.current_version() == str(version):
-            continue
-        df = getattr(t, attr)
-        enforce_table_audit(df, name)
-        # Small dimensions are written as one file; large tables keep their partitions.
-        out = df.coalesce(1) if name in ("Users", "Pipelines", "PipelineStages", "CustomFields") else df
-        table.publish(out, version)
-
-    for entity, name, key, layout in MERGES:
-        table = layout(spark, f"{wh}/{name}")
-        last = table.current_version()
-        raw = t.raw(entity)
-        delta = _delta(raw, int(last) if last is not None else None)
-        newest = delta.agg(F.max("run_id")).first()[0]
-        if newest is None:
-            continue
-        batch = _batch(t, entity, delta)
-        enforce_table_audit(batch, name)
-        M.apply_batch(table, batch, key, newest)
-
-    published = PublishedTables(spark, wh, versioned=True)
-    tags = M.VersionedTable(spark, f"{wh}/ContactTags")
-    contacts_version = M.VersionedTable(spark, f"{wh}/Contacts").current_version()
-    if contacts_version is not None:
-        tags.publish(V.contact_tags(published.contacts), contacts_version)
-    published = PublishedTables(spark, wh, versioned=True)
-    inv = table_inventory(published, as_of)
-    return inv.select("Name", "Rows")
+    return table_inventory(update_tables(t, wh), as_of).select("Name", "Rows")
 
 
 def latest_run(raw: DataFrame) -> int | None:
-    """The newest landed run stamp (names the version a full rebuild writes)."""
+    """The newest landed run stamp."""
     return raw.agg(F.max("run_id")).first()[0]
-
-
-def run_counts(t: CrmTables, entity: str) -> DataFrame:
-    """Per-run merge counts of one entity's landed records."""
-    raw = t.raw(entity)
-    return M.run_counts_append(raw) if entity == "message" else M.run_counts_upsert(raw)
-

@@ -8,11 +8,13 @@ reuse its exchange.
 
 from __future__ import annotations
 
+from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from leadlens.operators import normalize as N
+from leadlens.operators.stored import StoredTable
 from leadlens.sources.landed import read_landed
 
 
@@ -76,10 +78,35 @@ class CrmTables:
 
         return contact_tags(self.contacts)
 
+    # What the views need of messages and contacts, aggregated to one row per
+    # conversation or contact. A handle may hold them ready instead.
+
+    @cached_property
+    def first_inbound(self) -> DataFrame:
+        from leadlens.plans.views import inbound_by_conversation
+
+        return inbound_by_conversation(self.messages)
+
+    @cached_property
+    def first_responses(self) -> DataFrame:
+        from leadlens.plans.views import first_responses
+
+        return first_responses(self.messages)
+
+    def message_counts(self, as_of: str | datetime | None = None) -> DataFrame:
+        from leadlens.plans.views import messages_by_conversation
+
+        return messages_by_conversation(self.messages, as_of)
+
+    @cached_property
+    def milestones(self) -> DataFrame:
+        from leadlens.plans.views import contact_milestones
+
+        return contact_milestones(self)
+
 
 class PublishedTables(CrmTables):
-    """The same handle over tables already published as Parquet folders
-    (``<warehouse>/<Table>``), e.g. by the daily refresh."""
+    """The same handle over the tables that the daily refresh keeps under ``<warehouse>/<Table>``."""
 
     NAMES = {
         "contacts": "Contacts",
@@ -94,15 +121,9 @@ class PublishedTables(CrmTables):
         "contact_tags": "ContactTags",
     }
 
-    def __init__(self, spark: SparkSession, warehouse_dir: str, versioned: bool = False) -> None:
-        from leadlens.operators.merge import AppendOnlyTable, VersionedTable
-
+    def __init__(self, spark: SparkSession, warehouse_dir: str) -> None:
         super().__init__(spark, warehouse_dir)
         for attr, name in self.NAMES.items():
-            root = f"{warehouse_dir.rstrip('/')}/{name}"
-            if versioned:
-                df = (AppendOnlyTable if name == "Messages" else VersionedTable)(spark, root).read()
-                if df is not None:
-                    self.__dict__[attr] = df
-            else:
-                self.__dict__[attr] = spark.read.parquet(root)
+            table = StoredTable(spark, f"{warehouse_dir.rstrip('/')}/{name}").read()
+            if table is not None:
+                self.__dict__[attr] = table

@@ -99,12 +99,26 @@ def inbound_by_conversation(messages: DataFrame) -> DataFrame:
     )
 
 
+def messages_by_conversation(messages: DataFrame, as_of: str | datetime | None = None) -> DataFrame:
+    """Per ConversationId: outbound, inbound, and outbound messages of the last seven days."""
+    outbound = lower_is("Direction", "outbound")
+    return (
+        messages.filter(F.col("ConversationId").isNotNull())
+        .groupBy("ConversationId")
+        .agg(
+            F.count_if(outbound).alias("Outbound"),
+            F.count_if(lower_is("Direction", "inbound")).alias("Inbound"),
+            F.count_if(outbound & (F.col("DateAddedUtc") >= days_before(as_of, 7))).alias("OutboundLast7"),
+        )
+    )
+
+
 def engagement_by_contact(t: CrmTables) -> DataFrame:
     """Contacts with an inbound message in one of their conversations, and
     the earliest dated such message (NULL when none is dated)."""
     conv = t.conversations.select("ConversationId", "ContactId").filter(F.col("ContactId").isNotNull())
     return (
-        inbound_by_conversation(t.messages)
+        t.first_inbound
         .join(conv, "ConversationId")
         .groupBy("ContactId")
         .agg(F.min("FirstInboundUtc").alias("FirstEngagedUtc"))
@@ -181,7 +195,7 @@ def _source_label(c: str = "Source"):
 
 def daily_lead_funnel(t: CrmTables) -> DataFrame:
     """Per lead date and source: leads and how many ever reached each stage."""
-    m = contact_milestones(t).filter(F.col("DateAddedUtc").isNotNull())
+    m = t.milestones.filter(F.col("DateAddedUtc").isNotNull())
     g = m.groupBy(utc_date("DateAddedUtc").alias("LeadDate"), _source_label().alias("LeadSource")).agg(
         F.count(F.lit(1)).alias("LeadsCreated"),
         F.count_if("Engaged").alias("EngagedContacts"),
@@ -200,7 +214,7 @@ def daily_lead_funnel(t: CrmTables) -> DataFrame:
 
 def funnel_cohort(t: CrmTables) -> DataFrame:
     """Weekly (Sunday-start) lead cohorts and stage counts within N days."""
-    m = contact_milestones(t).filter(F.col("DateAddedUtc").isNotNull())
+    m = t.milestones.filter(F.col("DateAddedUtc").isNotNull())
     lead_date = utc_date("DateAddedUtc")
     m = m.select(
         F.date_sub(lead_date, F.dayofweek(lead_date) - 1).alias("LeadWeek"),
@@ -235,7 +249,7 @@ def funnel_cohort(t: CrmTables) -> DataFrame:
 
 def lead_source_roi(t: CrmTables, as_of: str | datetime | None = None) -> DataFrame:
     """Per lead source: leads, engagement, bookings, deals, wins, won value."""
-    m = contact_milestones(t)
+    m = t.milestones
     g = m.groupBy(_source_label().alias("LeadSource")).agg(
         F.count(F.lit(1)).alias("LeadsTotal"),
         F.count_if(F.col("DateAddedUtc") >= days_before(as_of, 30)).alias("LeadsLast30"),
@@ -284,21 +298,11 @@ def agent_leaderboard(t: CrmTables, as_of: str | datetime | None = None) -> Data
         F.count_if(F.col("DateAddedUtc") >= since7).alias("b"),
         F.count_if(F.col("DateAddedUtc") >= since30).alias("c"),
     )
-    out_dir = lower_is("Direction", "outbound")
-    per_conv = (
-        t.messages.filter(F.col("ConversationId").isNotNull())
-        .groupBy("ConversationId")
-        .agg(
-            F.count_if(out_dir).alias("o"),
-            F.count_if(lower_is("Direction", "inbound")).alias("i"),
-            F.count_if(out_dir & (F.col("DateAddedUtc") >= since7)).alias("o7"),
-        )
-    )
     conv_owner = t.conversations.select("ConversationId", "ContactId").join(
         owners.select("ContactId", F.col("AssignedToUserId").alias("UserId")), "ContactId"
     )
-    msgs = per_conv.join(conv_owner, "ConversationId").groupBy("UserId").agg(
-        F.sum("o").alias("o"), F.sum("i").alias("i"), F.sum("o7").alias("o7")
+    msgs = t.message_counts(as_of).join(conv_owner, "ConversationId").groupBy("UserId").agg(
+        F.sum("Outbound").alias("o"), F.sum("Inbound").alias("i"), F.sum("OutboundLast7").alias("o7")
     )
     appts = (
         t.appointments.filter(F.col("AssignedToUserId").isNotNull())
@@ -382,7 +386,7 @@ def first_responses(messages: DataFrame) -> DataFrame:
 
 def response_time(t: CrmTables) -> DataFrame:
     """Per conversation: first inbound, first later outbound, seconds, bucket."""
-    r = first_responses(t.messages)
+    r = t.first_responses
     conv = t.conversations.select("ConversationId", "LocationId", "ContactId", "ConversationType")
     secs = (F.unix_seconds("FirstOutboundAfterUtc") - F.unix_seconds("FirstInboundUtc")).cast("long")
     return conv.join(r, "ConversationId").select(
@@ -397,15 +401,21 @@ def response_time(t: CrmTables) -> DataFrame:
     )
 
 
-def message_heatmap(t: CrmTables) -> DataFrame:
-    """Messages by direction, UTC weekday (1 = Sunday), hour and type."""
-    m = t.messages.filter(F.col("DateAddedUtc").isNotNull() & F.col("Direction").isNotNull())
-    return m.groupBy(
+def heatmap_slots(messages: DataFrame) -> DataFrame:
+    """Dated messages with a direction, by direction, UTC weekday (1 = Sunday), hour and type."""
+    return messages.filter(F.col("DateAddedUtc").isNotNull() & F.col("Direction").isNotNull()).select(
         F.lower("Direction").alias("Direction"),
         F.dayofweek("DateAddedUtc").alias("DayOfWeek"),
         F.hour("DateAddedUtc").alias("HourOfDay"),
         "MessageType",
-    ).agg(
+        "ConversationId",
+        "ContactId",
+    )
+
+
+def message_heatmap(t: CrmTables) -> DataFrame:
+    """Messages by direction, UTC weekday (1 = Sunday), hour and type."""
+    return heatmap_slots(t.messages).groupBy("Direction", "DayOfWeek", "HourOfDay", "MessageType").agg(
         F.count(F.lit(1)).alias("MsgCount"),
         F.count_distinct("ConversationId").alias("DistinctConvs"),
         F.count_distinct("ContactId").alias("DistinctContacts"),
@@ -449,7 +459,7 @@ def activity_decay(t: CrmTables, as_of: str | datetime | None = None) -> DataFra
 
 def tag_engagement(t: CrmTables) -> DataFrame:
     """Per tag slug: contacts, engaged, with deals, won deals and value."""
-    m = contact_milestones(t).select("ContactId", "Engaged", "HasOpp", "WonOpps", "WonValue")
+    m = t.milestones.select("ContactId", "Engaged", "HasOpp", "WonOpps", "WonValue")
     g = t.contact_tags.join(m, "ContactId").groupBy("TagSlug").agg(
         F.count(F.lit(1)).alias("Contacts"),
         F.count_if("Engaged").alias("EngagedContacts"),

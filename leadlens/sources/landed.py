@@ -132,12 +132,13 @@ def with_key(raw: DataFrame, key: str = "_key") -> DataFrame:
     return raw.withColumn(key, clean_id("id"))
 
 
-def current_rows(raw: DataFrame, keep: str = "latest", key: str = "_key") -> DataFrame:
+def current_rows(raw: DataFrame, keep: str = "latest", key: str = "_key", by_run: bool = False) -> DataFrame:
     """One row per cleaned id, NULL ids dropped.
 
     ``keep='latest'``: the row of the latest ``run_id``, ties by the smallest
     ``landing_file`` then ``record_pos``.  ``keep='first'``: the first row in
-    (run_id, landing_file, record_pos) order, for append-only entities.
+    (run_id, landing_file, record_pos) order, for append-only entities. With
+    ``by_run`` every run keeps its own row per id.
 
     This is a grouped ``min_by``, not a window: partial aggregation collapses
     a hot id on the map side before the shuffle, so an id landed in every run
@@ -149,5 +150,6 @@ def current_rows(raw: DataFrame, keep: str = "latest", key: str = "_key") -> Dat
     keyed = keyed.filter(F.col(key).isNotNull())
     run = F.col("run_id") if keep == "first" else -F.col("run_id")
     order = F.struct(run.alias("r"), F.col("landing_file"), F.col("record_pos"))
-    payload = [c for c in keyed.columns if c != key]
-    return keyed.groupBy(key).agg(*[F.min_by(F.col(c), order).alias(c) for c in payload])
+    keys = [key, "run_id"] if by_run else [key]
+    payload = [c for c in keyed.columns if c not in keys]
+    return keyed.groupBy(*keys).agg(*[F.min_by(F.col(c), order).alias(c) for c in payload])

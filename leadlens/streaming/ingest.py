@@ -12,9 +12,10 @@ a new checkpoint, which counts from zero again, adds to what is there.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from leadlens.operators.merge import AppendOnlyTable, VersionedTable, apply_batch
 from leadlens.operators.normalize import normalize_conversations, normalize_messages
+from leadlens.operators.stored import StoredTable
 from leadlens.sources.landed import RAW_SCHEMAS
 
 
@@ -32,6 +33,11 @@ def batch_name(spark: SparkSession, checkpoint: str, batch_id: int) -> str:
     return f"{stream}-{batch_id}"
 
 
+def newest_run(batch: DataFrame, table: StoredTable) -> int | None:
+    """The newest run among a batch and what the table holds, from which a refresh goes on."""
+    return max((run for run in (batch.agg(F.max("run_id")).first()[0], table.last_run()) if run is not None), default=None)
+
+
 def stream_ingest_messages(
     spark: SparkSession,
     landing_path: str,
@@ -39,16 +45,17 @@ def stream_ingest_messages(
     table_root: str,
     checkpoint: str,
     files_per_batch: int = 1,
-) -> AppendOnlyTable:
+) -> StoredTable:
     """Append new message ids from landed message files to the Messages table.
 
     ``conversations_raw`` supplies each message's parent conversation (as
     of the message's run) for ids the message record lacks.
     """
-    table = AppendOnlyTable(spark, table_root)
+    table = StoredTable(spark, table_root)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        apply_batch(table, normalize_messages(batch, conversations_raw), "MessageId", batch_name(spark, checkpoint, batch_id))
+        rows = normalize_messages(batch, conversations_raw)
+        table.append(rows, "MessageId", batch_name(spark, checkpoint, batch_id), newest_run(batch, table))
 
     query = (
         _stream(spark, landing_path, "message", files_per_batch)
@@ -67,12 +74,13 @@ def stream_upsert_conversations(
     table_root: str,
     checkpoint: str,
     files_per_batch: int = 1,
-) -> VersionedTable:
+) -> StoredTable:
     """Upsert each batch of landed conversation files into Conversations."""
-    table = VersionedTable(spark, table_root)
+    table = StoredTable(spark, table_root)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        apply_batch(table, normalize_conversations(batch), "ConversationId", batch_name(spark, checkpoint, batch_id))
+        rows = normalize_conversations(batch)
+        table.upsert(rows, "ConversationId", batch_name(spark, checkpoint, batch_id), newest_run(batch, table))
 
     query = (
         _stream(spark, landing_path, "conversation", files_per_batch)

@@ -1,91 +1,101 @@
-"""Merges: closed-form run counts, idempotent publishes, stream restart."""
+"""Stored tables and merges: counts, untouched buckets, audits, crashes, stream restarts."""
 
 from __future__ import annotations
 
 import os
 import tempfile
 
-import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
-from leadlens import catalog
-from leadlens.operators import merge as M
-from leadlens.plans.tables import CrmTables
-from leadlens.sources.landed import read_landed
+from leadlens.operators.quality import AuditGateError
+from leadlens.operators.stored import StoredTable
+from leadlens.plans.refresh import daily_refresh, merge_runs
+from leadlens.plans.tables import CrmTables, PublishedTables
+from leadlens.sources.landed import read_landed, with_key
 from leadlens.streaming.ingest import stream_ingest_messages, stream_upsert_conversations
 
-from . import model
-
 
 def _scratch(name: str) -> str:
     return os.path.join(tempfile.mkdtemp(prefix="leadlens-test-"), name)
 
 
-def test_run_counts_match_sequential_merge(spark, data_root):
-    landing = f"{data_root}/sf0.01"
-    raw = pd.read_parquet(f"{landing}/conversation_records.parquet")
-    raw["_key"] = [model.ident(v) for v in raw["id"]]
+def _sequential(spark, landing: str, entity: str, updates: bool) -> dict:
+    """Inserted, updated and skipped records of each run, counted with a set of known ids."""
+    records = with_key(read_landed(spark, landing, entity)).select("run_id", "_key").toPandas()
     seen: set = set()
     expected = {}
-    for run, part in raw.groupby("run_id", sort=True):
+    for run, part in records.groupby("run_id", sort=True):
         ids = set(part["_key"].dropna())
-        inserted = len(ids - seen)
-        expected[run] = (inserted, len(ids) - inserted, len(part) - len(ids))
+        inserted, updated = len(ids - seen), len(ids & seen) if updates else 0
+        expected[run] = (inserted, updated, len(part) - inserted - updated)
         seen |= ids
-    got = {r.RunId: (r.Inserted, r.Updated, r.Skipped) for r in M.run_counts_upsert(read_landed(spark, landing, "conversation")).collect()}
-    assert got == expected
-
-    msgs = pd.read_parquet(f"{landing}/message_records.parquet")
-    msgs["_key"] = [model.ident(v) for v in msgs["id"]]
-    seen = set()
-    expected = {}
-    for run, part in msgs.groupby("run_id", sort=True):
-        ids = set(part["_key"].dropna())
-        inserted = len(ids - seen)
-        expected[run] = (inserted, len(part) - inserted)
-        seen |= ids
-    got = {r.RunId: (r.Inserted, r.Skipped) for r in M.run_counts_append(read_landed(spark, landing, "message")).collect()}
-    assert got == expected
-
-
-def test_merge_jobs_build_the_ingested_tables(spark, data_root):
-    landing, warehouse = f"{data_root}/sf0.001", _scratch("warehouse")
-    t = CrmTables(spark, landing)
-    jobs = (
-        (catalog.append_messages, M.AppendOnlyTable, "Messages", t.messages),
-        (catalog.upsert_conversations, M.VersionedTable, "Conversations", t.conversations),
-        (catalog.upsert_opportunities, M.VersionedTable, "Opportunities", t.opportunities),
-    )
-    for job, layout, name, expected in jobs:
-        counts = job(spark, landing, warehouse).collect()
-        table = layout(spark, f"{warehouse}/{name}")
-        version, got = table.current_version(), table.read().select(*expected.columns)
-        assert sum(r.Inserted for r in counts) == got.count() == expected.count()
-        assert got.exceptAll(expected).count() == 0
-        assert job(spark, landing, warehouse).collect() == counts
-        assert table.current_version() == version and table.read().count() == expected.count()
+    return expected
+
+
+@pytest.mark.parametrize(("entity", "table"), [("message", "messages"), ("conversation", "conversations"), ("opportunity", "opportunities")])
+def test_merging_run_by_run_builds_the_ingested_table(spark, data_root, entity, table):
+    t, warehouse = CrmTables(spark, f"{data_root}/sf0.001"), _scratch("warehouse")
+    expected = _sequential(spark, t.landing_dir, entity, entity != "message")
+    assert {r.RunId: (r.Inserted, r.Updated, r.Skipped) for r in merge_runs(t, entity, warehouse).collect()} == expected
+    stored = StoredTable(spark, f"{warehouse}/{table.title()}")
+    rows, last = getattr(t, table), stored.last()
+    got = stored.read().select(*rows.columns)
+    assert sum(last.parts.values()) == got.count() == rows.count() and got.exceptAll(rows).count() == 0
+    # A second merge of the same runs inserts and changes nothing.
+    again = {r.RunId: (r.Inserted, r.Updated, r.Skipped) for r in merge_runs(t, entity, warehouse).collect()}
+    assert again == {run: (0, 0, sum(n)) for run, n in expected.items()} and stored.last() == last
+
+
+def _rows(frame) -> list[tuple]:
+    return sorted((r.k, r.v) for r in frame.collect())
+
+
+def test_upserts_rewrite_only_the_buckets_they_touch(spark):
+    rows = spark.createDataFrame([(f"k{i}", i) for i in range(200)], "k string, v int")
+    table = StoredTable(spark, _scratch("upserts"), buckets=16)
+    assert table.read() is None and table.last_run() is None
+    assert table.upsert(rows, "k", "first", 1) == (200, 0)
+    before, held = table.last(), table.read()
+    change = spark.createDataFrame([("k7", -7), ("new", None)], "k string, v int")
+    assert table.upsert(change, "k", "second", 2) == (1, 1)
+    assert table.upsert(change, "k", "second", 2) == (0, 0)
+    after = table.last()
+    assert len(before.parts) == 16 and len(set(after.parts) - set(before.parts)) <= 2 and after.run == 2
+    expected = sorted([(f"k{i}", -7 if i == 7 else i) for i in range(200)] + [("new", None)])
+    assert _rows(table.read()) == expected
+    assert len(_rows(held)) == 200  # who reads the old version still can
 
-
-def test_publishes_are_idempotent(spark):
-    batch = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int")
+    # A crash after the data and before the record leaves the published version as it is.
+    change.write.parquet(f"{table.root}/version={after.number + 1}/_bucket=0")
+    assert _rows(table.read()) == expected
+    assert table.upsert(change.limit(0), "k", "third", 3) == (0, 0) and table.last_run() == 3
+    assert table.upsert(change, "k", "fourth", 4) == (0, 2) and _rows(table.read()) == expected
+
+
+def test_empty_tables_and_appends(spark):
+    rows = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int")
+    table = StoredTable(spark, _scratch("empty"))
+    assert table.upsert(rows.limit(0), "k", 1) == (0, 0) and table.read().columns == ["k", "v"]
+    assert table.upsert(rows, "k", 2) == (2, 0) and _rows(table.read()) == [("a", 1), ("b", 2)]
+    table = StoredTable(spark, _scratch("appends"))
+    assert table.append(rows.limit(0), "k", 0) == (0, 0) and table.read().count() == 0
+    assert table.append(rows, "k", 1) == (2, 0)
     later = spark.createDataFrame([("b", 20), ("c", 3)], "k string, v int")
-    table = M.VersionedTable(spark, _scratch("upserts"))
-    assert M.apply_batch(table, batch, "k", 1)
-    assert M.apply_batch(table, later, "k", 2)
-    assert not M.apply_batch(table, later, "k", 2)
-    assert sorted(map(tuple, table.read().collect())) == [("a", 1), ("b", 20), ("c", 3)]
+    assert table.append(later, "k", 2) == (1, 0) and table.append(later, "k", 2) == (0, 0) and table.append(later, "k", 3) == (0, 0)
+    assert _rows(table.read()) == [("a", 1), ("b", 2), ("c", 3)]
 
-    # A crash after the data and before the record leaves the published version as it is.
-    batch.write.parquet(f"{table.root}/version=2")
-    assert sorted(map(tuple, table.read().collect())) == [("a", 1), ("b", 20), ("c", 3)]
-    assert M.apply_batch(table, batch, "k", 3)
-    assert sorted(map(tuple, table.read().collect())) == [("a", 1), ("b", 2), ("c", 3)]
 
-    appended = M.AppendOnlyTable(spark, _scratch("appends"))
-    M.apply_batch(appended, batch, "k", 1)
-    M.apply_batch(appended, later, "k", 2)
-    M.apply_batch(appended, later, "k", 2)
-    assert sorted(map(tuple, appended.read().select("k", "v").collect())) == [("a", 1), ("b", 2), ("c", 3)]
+def test_failed_audit_publishes_nothing(spark):
+    good = spark.createDataFrame([("a", "plain"), ("b", "Café"), ("c", None)], "k string, v string")
+    for value in ("tab\there", "line\nbreak", "edge ", "\x01", "Cafe\u0301"):  # made-up values that cleaning would mend
+        bad = spark.createDataFrame([("d", "fine"), ("e", value)], "k string, v string")
+        table = StoredTable(spark, _scratch("audited"))
+        table.publish(good, 1, audit=True)
+        for change in (lambda t=table, b=bad: t.publish(b, 2, audit=True), lambda t=table, b=bad: t.upsert(b, "k", 2, audit=True), lambda t=table, b=bad: t.append(b, "k", 2, audit=True)):
+            with pytest.raises(AuditGateError):
+                change()
+            assert table.current_version() == "1" and table.read().count() == 3
 
 
 def _stage(spark, landing, entity, folder, runs):
@@ -127,26 +137,21 @@ def test_stream_stop_and_restart_equals_batch(spark, data_root):
         assert got.exceptAll(expected).count() == 0
 
 
-def test_refresh_twice_changes_nothing(spark, data_root):
-    from leadlens.operators.merge import AppendOnlyTable, VersionedTable
-    from leadlens.plans.refresh import daily_refresh
+def test_refresh_twice_and_after_a_stream(spark, data_root):
+    landing, warehouse = f"{data_root}/sf0.001", _scratch("warehouse")
+    runs = _scratch("runs")
+    _stage(spark, landing, "conversation", runs, [r[0] for r in read_landed(spark, landing, "conversation").select("run_id").distinct().orderBy("run_id").limit(3).collect()])
+    stream_upsert_conversations(spark, f"{runs}/run=*", f"{warehouse}/Conversations", _scratch("ckpt"), files_per_batch=10)
 
-    LAYOUTS = {"Messages": AppendOnlyTable}
-    landing = f"{data_root}/sf0.001"
-    warehouse = _scratch("warehouse")
+    state = lambda: {name: StoredTable(spark, f"{warehouse}/{name}").last() for name in PublishedTables.NAMES.values()}
     first = {r.Name: r.Rows for r in daily_refresh(spark, landing, warehouse).collect()}
-    versions = {
-        name: LAYOUTS.get(name, VersionedTable)(spark, f"{warehouse}/{name}").current_version()
-        for name in ("Contacts", "Conversations", "Messages", "Opportunities", "ContactTags")
-    }
-    second = {r.Name: r.Rows for r in daily_refresh(spark, landing, warehouse).collect()}
-    again = {
-        name: LAYOUTS.get(name, VersionedTable)(spark, f"{warehouse}/{name}").current_version()
-        for name in versions
-    }
-    assert first == second and versions == again
-    t = CrmTables(spark, landing)
-    assert first["Messages"] == t.messages.count() and first["Conversations"] == t.conversations.count()
+    versions = state()
+    assert first == {r.Name: r.Rows for r in daily_refresh(spark, landing, warehouse).collect()} and versions == state()
+    t, published = CrmTables(spark, landing), PublishedTables(spark, warehouse)
+    for attr, name in PublishedTables.NAMES.items():
+        expected = getattr(t, attr)
+        assert first.get(name, expected.count()) == expected.count()
+        assert getattr(published, attr).select(*expected.columns).exceptAll(expected).count() == 0
 
 
 def test_gate_stops_dirty_shards(spark):

@@ -1,9 +1,10 @@
-"""The analytic views equal a plain pandas computation over the model tables."""
+"""The analytic views equal a plain pandas computation over the published tables."""
 
 from __future__ import annotations
 
 import math
 from datetime import date, datetime, timedelta, timezone
+from decimal import Decimal
 
 import pandas as pd
 import pytest
@@ -11,29 +12,22 @@ import pytest
 from leadlens.plans import views as V
 from leadlens.plans.tables import CrmTables
 
-from . import model
-
 AS_OF = datetime(2026, 6, 30, 2, 0, tzinfo=timezone.utc)
 
 
 @pytest.fixture(scope="module")
 def world(spark, data_root):
-    landing = f"{data_root}/sf0.01"
+    t = CrmTables(spark, f"{data_root}/sf0.01")
 
-    def raw(entity):
-        return pd.read_parquet(f"{landing}/{entity}_records.parquet")
+    def plain(v):
+        if isinstance(v, datetime):
+            return v.replace(tzinfo=timezone.utc)
+        return int(v) if isinstance(v, Decimal) else v
 
-    def frame(rows: dict, key: str) -> pd.DataFrame:
-        return pd.DataFrame([{key: k, **v} for k, v in rows.items()])
+    def frame(table) -> pd.DataFrame:
+        return pd.DataFrame([{n: plain(v) for n, v in r.asDict().items()} for r in table.collect()])
 
-    tables = {
-        "contacts": frame(model.contacts(raw("contact")), "ContactId"),
-        "conversations": frame(model.conversations(raw("conversation")), "ConversationId"),
-        "messages": frame(model.messages(raw("message"), raw("conversation")), "MessageId"),
-        "opportunities": frame(model.opportunities(raw("opportunity")), "OpportunityId"),
-        "appointments": frame(model.appointments(raw("appointment")), "AppointmentId"),
-    }
-    return CrmTables(spark, landing), tables
+    return t, {n: frame(getattr(t, n)) for n in ("contacts", "conversations", "messages", "opportunities", "appointments")}
 
 
 def _d(ts):
@@ -329,8 +323,8 @@ def test_tag_taxonomy(world):
         if _isnull(tags):
             continue
         for piece in tags.split("|"):
-            name = model.text(piece)
-            if name is None:
+            name = piece.strip()
+            if name.lower() in ("", "none", "null", "nan", "undefined"):
                 continue
             tag_id = re.sub(r"^-+|-+$", "", "".join(ch if ch.isalnum() else "-" for ch in name.lower()))
             if not tag_id:

@@ -10,8 +10,11 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 
-#: Chunks remembered per worker, at most twice: those met lately, and those met before them.
-REMEMBERED_CHUNKS = 120_000
+#: Memory for chunks per worker, roughly, at most twice: those met lately, and those met before them.
+REMEMBERED_BYTES = 80_000_000
+#: What a remembered chunk takes beside its text and ids, and the longest chunk worth remembering.
+ENTRY_BYTES = 170
+LONGEST_CHUNK = 100
 #: Texts are handled together up to so many characters.
 TOGETHER = 2_000_000
 #: Marks that always stand for themselves behind a letter or digit.
@@ -38,10 +41,11 @@ class RememberedEncoder:
     text's ids are those of its chunks, one after the other.
     """
 
-    def __init__(self, encode_chunks: Callable[[list[bytes]], Iterable[bytes]], remembered: int = REMEMBERED_CHUNKS):
+    def __init__(self, encode_chunks: Callable[[list[bytes]], Iterable[bytes]], remembered: int = REMEMBERED_BYTES):
         self.encode_chunks, self.remembered = encode_chunks, remembered
         self.known: dict[bytes, bytes] = {}
         self.before: dict[bytes, bytes] = {}
+        self.size = 0
         self.marks = dict(zip(MARKS, encode_chunks([bytes([m]) for m in MARKS]), strict=True))
 
     @staticmethod
@@ -66,13 +70,23 @@ class RememberedEncoder:
                 waiting, size = [], 0
         yield from self._together(waiting)
 
-    def _together(self, texts: list[list[bytes]]) -> Iterator[bytes]:
-        new = set(chain.from_iterable(texts)).difference(self.known)
-        if len(self.known) + len(new) > self.remembered:
-            self.before, self.known = self.known, {}
-            new = set(chain.from_iterable(texts))
+    def _together(self, texts: list[list[bytes]]) -> list[bytes]:
+        met = set(chain.from_iterable(texts))
+        new = met.difference(self.known)
+        if self.size + self._bytes(new) > self.remembered:
+            self.before, self.known, self.size, new = self.known, {}, 0, met
+        self.size += self._bytes(new)
         self._learn(new)
-        return (b"".join(map(self.known.__getitem__, chunks)) for chunks in texts)
+        found = [b"".join(map(self.known.__getitem__, chunks)) for chunks in texts]
+        for chunk in new:
+            if len(chunk) > LONGEST_CHUNK:  # texts without white space would fill the memory
+                self.known.pop(chunk, None)
+                self.known.pop(chunk[:-1], None)
+        return found
+
+    @staticmethod
+    def _bytes(chunks: set[bytes]) -> int:
+        return sum(ENTRY_BYTES + 2 * len(c) for c in chunks if len(c) <= LONGEST_CHUNK)
 
     def _learn(self, new: set[bytes]) -> None:
         """Bring chunks into ``known``: from the older memory, or encoded without a mark at their end."""

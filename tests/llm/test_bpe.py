@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from leadlens.llm.bpe import WordBpe, decode_ids, encode_text
-from leadlens.llm.remembered import library_encoder, read_spec, tokenizer_file
+from leadlens.llm.remembered import RememberedEncoder, library_encoder, read_spec, tokenizer_file
 
 ODD = [
     None, "", " ", "\n\t ", "Hello, World! it's 3.14", "thation, thation. THATION", "<|endoftext|>x <|ENDOFTEXT|>",
@@ -57,6 +57,18 @@ def test_remembered_library_ids_equal_the_library(spec, library):
             assert found == [library.encode(t, add_special_tokens=False).ids for t in texts]
 
 
+def test_memory_stays_bounded_on_texts_without_spaces():
+    encoder = RememberedEncoder(lambda chunks: [c * 4 for c in chunks], remembered=500_000)
+    long = [f"{i:05}" * 300 + "." * (i % 2) for i in range(2000)]
+    short = [f"word{i}, word{i}" for i in range(20_000)]
+    for texts in (long, short):
+        for k in range(0, len(texts), 500):
+            part = pa.array(texts[k : k + 500])
+            assert [len(x) for x in encoder.encode(part)] == [4 * len(t.as_py().replace(" ", "")) for t in part]
+            held = [*encoder.known.items(), *encoder.before.items()]
+            assert sum(len(c) + len(ids) for c, ids in held) < 1_000_000 and len(held) < 6000
+
+
 def test_short_and_long_words_merge_alike(spec):
     bpe = WordBpe(spec)
     words = [w.encode() for w in ("a", "th", "internationalization", "e" * 64, "nnnnnnnn", "été")]

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from leadlens.llm.columns import by_batch
+from leadlens.llm.columns import small_batches
 from leadlens.llm.components import saved
 from leadlens.llm.files import located, new_path, read_each, write_file
 from leadlens.llm.remembered import library_encoder, read_spec, tokenizer_file
@@ -159,8 +159,8 @@ def write_shards(documents: DataFrame, spec: str, folder: str, end_id: int = 1,
 
         texts, names, size, shard = [], [], 0, 0
         for batch in batches:
-            for name, ids in zip(*batch.columns, strict=True):
-                texts.append(ids.as_py())
+            for name, ids in zip(batch.column("doc_id"), library_encoder(spec).encode(batch.column("text")), strict=True):
+                texts.append(ids + end)
                 names.append(name.as_py())
                 size += len(texts[-1]) // 4
                 if size >= shard_ids:
@@ -169,14 +169,9 @@ def write_shards(documents: DataFrame, spec: str, folder: str, end_id: int = 1,
         if texts:
             yield close()
 
-    def encoded(texts: pa.Array) -> pa.Array:
-        return pa.array([ids + end for ids in library_encoder(spec).encode(texts)], pa.binary())
-
+    small_batches()
     ordered = documents.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    shards = saved(
-        ordered.select("doc_id", by_batch(encoded, "binary", "text").alias("ids")).mapInArrow(write, "path string, first long, shard long, ids long"),
-        "shards",
-    )
+    shards = saved(ordered.mapInArrow(write, "path string, first long, shard long, ids long"), "shards")
     # All rows of an id are in one partition, so first id and place within the partition order the shards.
     order = Window.orderBy("first", "shard")
     return shards.select(

@@ -19,6 +19,14 @@ from leadlens.llm.remembered import read_spec, tokenizer_file
 from leadlens.llm.simhash import near_duplicates
 
 
+def unused(docs: DataFrame, name: str) -> str:
+    """A column name that the documents don't have."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose language can be told; a missing ``lang`` is filled in.
 
@@ -28,12 +36,13 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     profiles = learn_profiles(docs)
     if not profiles:
         return docs
-    found = docs.withColumn("_found", language("text", profiles)["lang"]).where(F.col("_found") != UNDETERMINED)
-    return found.withColumn("lang", F.coalesce("lang", "_found")).select(*docs.columns)
+    found = unused(docs, "found")
+    told = docs.withColumn(found, language("text", profiles)["lang"]).where(F.col(found) != UNDETERMINED)
+    return told.withColumn("lang", F.coalesce("lang", found)).select(*docs.columns)
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality machine scores as good."""
+    """Documents that the quality machine scores as good; null and empty texts get a score like any other."""
     machine = fit_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
     return docs.where(quality("text", machine) >= GOOD)
 
@@ -44,11 +53,12 @@ def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Rows that share an id, or have none, are told apart by a number of their own. A
     row without an id stays only where its group has no other.
     """
-    rows = saved(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
-    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    row = unused(docs, "row")
+    rows = saved(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-documents")
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col(row).alias("row"))
     classes = near_duplicates(rows.select(place.alias("doc_id"), "text"), shingle_words=4, max_bits=4)
-    first = classes.where(F.col("doc_id._row") == F.col("component_id._row")).select("doc_id._row")
-    return rows.join(first, "_row", "left_semi").select(*docs.columns)
+    first = classes.where(F.col("doc_id.row") == F.col("component_id.row")).select(F.col("doc_id.row").alias(row))
+    return rows.join(first, row, "left_semi").select(*docs.columns)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,7 +68,7 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Where each piece of each document stands in sequences of 4096 tokens."""
+    """Where each piece of each document stands in sequences of 4096 tokens; a null or empty text is one end token."""
     return pack(docs, read_spec(tokenizer_file("word_bpe_49k.json")))
 
 

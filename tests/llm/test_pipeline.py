@@ -47,6 +47,15 @@ def test_one_row_of_each_text_stays_whatever_its_id(spark, tmp_path):
     assert sorted(map(tuple, kept), key=str) == sorted([(1, a), (1, b), (None, c), (3, d)], key=str)
 
 
+def test_other_columns_come_back_unchanged(spark, tmp_path):
+    rng = random.Random(13)
+    rows = [(i, prose(rng, 120), "en", f"f{i}", f"r{i}", i) for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, found string, row string, n_words int")
+    for stage in (corpus_pipeline.known_language, corpus_pipeline.one_of_each, corpus_pipeline.without_personal_data):
+        docs = stage(spark, docs, str(tmp_path))
+    assert sorted(map(tuple, docs.collect())) == rows
+
+
 def test_empty_documents(spark, tmp_path):
     empty = spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long")
     empty.write.parquet(str(tmp_path / "documents.parquet"))

@@ -381,10 +381,13 @@ def heatmap_pivot(
 
 
 def hourly_totals(
-    spark: SparkSession, landing_dir: str, direction: str = "outbound", message_type: str | None = None
+    spark: SparkSession, landing_dir: str, direction: str = "outbound", message_type: str | None = None, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Messages per hour of day for one direction."""
-    return D.hourly_totals(tables(spark, landing_dir), direction, message_type)
+    """Messages per hour of day for one direction; the message types to choose from are
+    listed in ``<warehouse>/MessageTypes``."""
+    t = tables(spark, landing_dir)
+    R.message_types(t, direction).coalesce(1).write.mode("overwrite").parquet(f"{_warehouse(spark, warehouse_dir)}/MessageTypes")
+    return D.hourly_totals(t, direction, message_type)
 
 
 def tag_overview(spark: SparkSession, landing_dir: str, min_contacts: int = 500) -> DataFrame:
@@ -580,6 +583,14 @@ def daily_refresh(
     return refresh(ensure_utc(spark), landing_dir, warehouse_dir or scratch_path(spark, "warehouse"), as_of)
 
 
+def incremental_views(spark: SparkSession, landing_dir: str, as_of: AsOf = None, warehouse_dir: str | None = None) -> DataFrame:
+    """Bring the eight analytic views up to date run by run; per run and view, its rows and
+    how many the run added, changed and removed."""
+    from leadlens.plans.incremental import update_views
+
+    return update_views(tables(spark, landing_dir), _warehouse(spark, warehouse_dir), as_of)
+
+
 # --- CSV shards --------------------------------------------------------------
 
 
@@ -590,31 +601,37 @@ def _shards(spark: SparkSession, landing_dir: str) -> DataFrame:
 def export_csv_shards(
     spark: SparkSession, landing_dir: str, out_dir: str | None = None, shard_size: int = 5000
 ) -> DataFrame:
-    """Write Contacts as CSV shards, then read the files back as strings."""
+    """Write Contacts as CSV shards, then read the files back as strings.
+
+    The shards are written to a scratch folder first and must pass the audit gate
+    there; if they fail, the job fails and ``out_dir`` stays as it is."""
+    from leadlens.operators.quality import audit_gate as gate
+    from leadlens.operators.quality import enforce_gate
     from leadlens.session import scratch_path
     from leadlens.sources.shards import CONTACT_COLUMNS, read_shard_files, rows_as_written, shard_records, write_csv_shards
 
-    out = out_dir or scratch_path(spark, "contacts-csv")
-    write_csv_shards(tables(spark, landing_dir).contacts, out, shard_size)
-    return rows_as_written(shard_records(read_shard_files(spark, out, "Contacts")), CONTACT_COLUMNS)
+    draft, contacts = scratch_path(spark, "contacts-csv"), tables(spark, landing_dir).contacts
+    write_csv_shards(contacts, draft, shard_size)
+    enforce_gate(gate(read_shard_files(spark, draft, "Contacts")))
+    if out_dir:
+        write_csv_shards(contacts, out_dir, shard_size)
+    return rows_as_written(shard_records(read_shard_files(spark, out_dir or draft, "Contacts")), CONTACT_COLUMNS)
 
 
 def load_contact_shards(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Typed Contacts loaded from exported CSV shards into a warehouse table
     (wrong-width records quarantined with file and line)."""
-    from leadlens.sources.shards import load_contacts, load_table, shard_records
+    from leadlens.sources.shards import load_table, shard_records
 
-    loaded, bad = load_contacts(shard_records(_shards(spark, landing_dir)))
-    return load_table(loaded, bad, _warehouse(spark, warehouse_dir), "Contacts")
+    return load_table(shard_records(_shards(spark, landing_dir)), "Contacts", _warehouse(spark, warehouse_dir), "Contacts")
 
 
 def load_message_shards(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Typed Messages loaded from exported CSV shards into a warehouse table
     (wrong-width records quarantined with file and line)."""
-    from leadlens.sources.shards import load_messages, load_table, shard_records
+    from leadlens.sources.shards import load_table, shard_records
 
-    loaded, bad = load_messages(shard_records(_shards(spark, landing_dir)))
-    return load_table(loaded, bad, _warehouse(spark, warehouse_dir), "Messages")
+    return load_table(shard_records(_shards(spark, landing_dir)), "ConversationMessages", _warehouse(spark, warehouse_dir), "Messages")
 
 
 def audit_shard_files(spark: SparkSession, landing_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from leadlens.operators.quality import AuditGateError, field_issues
 from leadlens.session import scratch_path
@@ -32,11 +33,12 @@ class Merged(NamedTuple):
 
 @dataclass(frozen=True)
 class Commit:
-    """One published state: the batch that made it, the last run it holds, and rows by folder."""
+    """One published state: the batch that made it, the last run it holds, its columns, and rows by folder."""
 
     number: int
     batch: str
-    run: int | None = None
+    run: int | None
+    columns: str
     parts: dict[str, int] = field(default_factory=dict)
 
 
@@ -70,13 +72,13 @@ class StoredTable:
         last = self.last()
         if last and last.batch == str(batch):
             last = self.last(last.number - 1) if last.number else None
-        return self._read([*last.parts]) if last else None
+        return self._read(last) if last else None
 
     def added(self, batch: str | int) -> DataFrame | None:
         """The rows that the last append added, if it was this batch and there are any."""
         last = self.last()
         part = f"version={last.number}" if last else ""
-        return self._read([part]) if last and last.batch == str(batch) and last.parts.get(part) else None
+        return self._read(last, [part]) if last and last.batch == str(batch) and last.parts.get(part) else None
 
     def rows(self) -> int:
         """How many rows the table has."""
@@ -91,13 +93,15 @@ class StoredTable:
         if not system.rename(draft, self._file(str(commit.number))[1]):
             raise RuntimeError(f"{self.root}: another job published version {commit.number}")
 
-    def _read(self, parts: list[str]) -> DataFrame:
-        return self.spark.read.parquet(*(f"{self.root}/{p}" for p in parts))
+    def _read(self, commit: Commit, parts: list[str] | None = None) -> DataFrame:
+        """A state, or some of its parts; known columns spare a look into the files."""
+        columns = StructType.fromJson(json.loads(commit.columns))
+        return self.spark.read.schema(columns).parquet(*(f"{self.root}/{p}" for p in (commit.parts if parts is None else parts)))
 
     def read(self) -> DataFrame | None:
         """The table as last published, or None before anything was."""
         last = self.last()
-        return self._read([*last.parts]) if last else None
+        return self._read(last) if last else None
 
     def current_version(self) -> str | None:
         last = self.last()
@@ -128,7 +132,7 @@ class StoredTable:
             return False
         number = last.number + 1 if last else 0
         count = self._write(rows, f"{self.root}/version={number}", audit, False)
-        self._commit(Commit(number, str(batch), run, {f"version={number}": count.get(0, 0)}))
+        self._commit(Commit(number, str(batch), run, rows.schema.json(), {f"version={number}": count.get(0, 0)}))
         return True
 
     def append(self, rows: DataFrame, key: str, batch: str | int, run: int | None = None, audit: bool = False) -> Merged:
@@ -137,11 +141,11 @@ class StoredTable:
         if last and last.batch == str(batch):
             return Merged()
         if last:
-            rows = rows.join(self._read([*last.parts]).select(key), key, "left_anti").select(*rows.columns)
+            rows = rows.join(self._read(last).select(key), key, "left_anti").select(*rows.columns)
         number = last.number + 1 if last else 0
         count = self._write(rows, f"{self.root}/version={number}", audit, False).get(0, 0)
         parts = last.parts if last else {}
-        self._commit(Commit(number, str(batch), run, {**parts, f"version={number}": count} if count or not parts else parts))
+        self._commit(Commit(number, str(batch), run, rows.schema.json(), {**parts, f"version={number}": count} if count or not parts else parts))
         return Merged(count)
 
     def upsert(
@@ -162,7 +166,7 @@ class StoredTable:
             counts = self._write(placed.hint("rebalance", F.col("_bucket")), f"{self.root}/{folder}", audit, True)
             # A table without rows keeps a folder that tells its columns.
             parts = named(counts) or self._without_rows(rows, folder)
-            self._commit(Commit(number, str(batch), run, parts))
+            self._commit(Commit(number, str(batch), run, rows.schema.json(), parts))
             return Merged(sum(counts.values()))
         if written:
             fresh, given = placed, {r["_bucket"]: r["count"] for r in placed.groupBy("_bucket").count().collect()}
@@ -172,13 +176,13 @@ class StoredTable:
             fresh = self.spark.read.schema(placed.schema).parquet(staged)
         touched = {b for b, n in given.items() if n}
         if not touched:
-            self._commit(Commit(number, str(batch), run, last.parts))
+            self._commit(Commit(number, str(batch), run, rows.schema.json(), last.parts))
             return Merged()
         old = [p for p in last.parts if "_bucket=" not in p or int(p.rpartition("=")[2]) in touched]
-        kept = self._read(old).join(fresh.select(key), key, "left_anti").withColumn("_bucket", self._bucket(key)) if old else fresh.limit(0)
+        kept = self._read(last, old).join(fresh.select(key), key, "left_anti").withColumn("_bucket", self._bucket(key)) if old else fresh.limit(0)
         counts = self._write(kept.unionByName(fresh).hint("rebalance", F.col("_bucket")), f"{self.root}/{folder}", audit and written, True)
         inserted = sum(counts.values()) - sum(last.parts[p] for p in old)
-        self._commit(Commit(number, str(batch), run, {p: n for p, n in last.parts.items() if p not in old} | named(counts)))
+        self._commit(Commit(number, str(batch), run, rows.schema.json(), {p: n for p, n in last.parts.items() if p not in old} | named(counts)))
         return Merged(inserted, sum(given.values()) - inserted)
 
     def _bucket(self, key: str) -> Column:

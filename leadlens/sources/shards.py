@@ -222,20 +222,25 @@ def load_messages(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     return _first_per_key(coerce_types(good, MESSAGE_TYPES), "MessageId", MESSAGE_COLUMNS), bad
 
 
-def load_table(loaded: DataFrame, quarantined: DataFrame, warehouse_dir: str, name: str) -> DataFrame:
-    """Replace the warehouse table with the loaded rows (truncate and load),
-    keep the quarantined records (file, line) beside it, record loaded and
-    skipped counts, and return the table read back."""
-    spark = loaded.sparkSession
-    root = warehouse_dir.rstrip("/")
+def load_table(records: DataFrame, entity: str, warehouse_dir: str, name: str) -> DataFrame:
+    """Replace the warehouse table with an entity's exported records (truncate and load).
+
+    Wrong-width records are kept beside it with file and line, and a report counts
+    the records ``Loaded`` and ``Skipped``, the latter also by reason. Returns the
+    table read back."""
+    spark, root, key = records.sparkSession, warehouse_dir.rstrip("/"), ENTITY_KEYS[entity]
+    loaded, quarantined = (load_contacts if entity == "Contacts" else load_messages)(records)
     loaded.write.mode("overwrite").parquet(f"{root}/{name}")
     quarantined.write.mode("overwrite").parquet(f"{root}/_quarantine/{name}")
     table = spark.read.parquet(f"{root}/{name}")
-    counts = table.agg(F.count(F.lit(1)).cast("long").alias("n")).select(F.lit("loaded").alias("Kind"), "n").unionByName(
-        spark.read.parquet(f"{root}/_quarantine/{name}").agg(F.count(F.lit(1)).cast("long").alias("n"))
-        .select(F.lit("skipped").alias("Kind"), "n")
-    )
-    counts.write.mode("overwrite").json(f"{root}/_reports/{name}_load_counts")
+    fits = F.col("n_fields") == F.size("header")
+    found = records.filter((F.col("entity") == entity) & (F.col("line") > 1)).agg(
+        F.count(F.lit(1)).alias("records"), F.count_if(~fits).alias("width"), F.count_if(fits & field(key).isNull()).alias("empty")
+    ).first()
+    n = table.count()
+    counts = [(n, found.records - n, found.width, found.empty, found.records - n - found.width - found.empty)]
+    report = spark.createDataFrame(counts, "Loaded long, Skipped long, WrongWidth long, EmptyKey long, Repeated long")
+    report.coalesce(1).write.mode("overwrite").json(f"{root}/_reports/{name}_load_counts")
     return table
 
 

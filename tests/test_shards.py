@@ -102,3 +102,39 @@ def test_a_field_may_be_as_long_as_its_file():
     long = "x" * 200_000
     assert S.parse_records(f'a,"{long}",b\n') == [["a", long, "b"]]
     assert S.parse_records(f'a,"{long}\nnever closed') == [["a", f"{long}\nnever closed"]]
+
+
+def test_load_counts_every_skipped_record(spark, tmp_path):
+    from leadlens.sources.shards import load_table, shard_records
+
+    # Made-up shards: a repeat within and across files, an empty key and a record that is too wide.
+    files = [("a.csv", "ContactId,FullName\r\nc1,Ann\r\nc1,Again\r\n,Nobody\r\nc2,Bo,extra\r\n"), ("b.csv", "ContactId,FullName\r\nc1,Later\r\nc3,Cy\r\n")]
+    shards = spark.createDataFrame([(n, "Contacts", c.encode()) for n, c in files], "file_name string, entity string, content binary")
+    table = load_table(shard_records(shards), "Contacts", str(tmp_path), "Contacts")
+    assert sorted((r.ContactId, r.FullName) for r in table.collect()) == [("c1", "Ann"), ("c3", "Cy")]
+    (counts,) = spark.read.json(f"{tmp_path}/_reports/Contacts_load_counts").collect()
+    assert counts.asDict() == {"Loaded": 2, "Skipped": 4, "WrongWidth": 1, "EmptyKey": 1, "Repeated": 2}
+
+
+def test_exports_that_fail_the_gate_publish_nothing(spark, data_root, tmp_path, monkeypatch):
+    import pytest
+
+    from leadlens import catalog
+    from leadlens.operators import quality
+
+    out = f"{tmp_path}/shards"
+    assert catalog.export_csv_shards(spark, f"{data_root}/sf0.001", out).count() > 0
+    before = sorted(p.name for p in (tmp_path / "shards").iterdir())
+    monkeypatch.setattr(quality, "_CONTROL", "[A-Z]")  # a rule that the names break
+    with pytest.raises(quality.AuditGateError):
+        catalog.export_csv_shards(spark, f"{data_root}/sf0.001", out)
+    assert sorted(p.name for p in (tmp_path / "shards").iterdir()) == before
+
+
+def test_hourly_totals_list_the_message_types(spark, data_root, tmp_path):
+    from leadlens import catalog
+
+    landing = f"{data_root}/sf0.001"
+    catalog.hourly_totals(spark, landing, "inbound", warehouse_dir=str(tmp_path))
+    messages = catalog.tables(spark, landing).messages.where("lower(Direction) = 'inbound' and DateAddedUtc is not null")
+    assert {r[0] for r in spark.read.parquet(f"{tmp_path}/MessageTypes").collect()} == {r[0] for r in messages.select("MessageType").distinct().collect()}

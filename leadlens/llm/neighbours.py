@@ -2,7 +2,8 @@
 
 A pseudo-rotation (three rounds of random signs and a fast Hadamard transform)
 turns a unit vector, and the nearest of the signed axes is its hash. Every table
-uses two rotations; a query looks into the cells that it nearly fell into as well.
+uses two rotations, or one while there are few vectors; a query looks into the cells
+that it nearly fell into as well.
 Candidates of a cell are compared with all queries that look there, by exact cosine.
 A query that meets too few vectors this way is compared with all of them.
 """
@@ -28,8 +29,10 @@ NEAR_AXES = 20
 GATHERED = 400_000
 #: Vectors, and queries, that meet in one cell when queries are compared with all vectors.
 BLOCK = 8192
-#: Up to so many vectors every query is compared with all: among few, the nearest are hardly nearer than the rest.
+#: Up to so many vectors a table uses one rotation, and a query looks into cells that hold about ``FEW_SEEN``
+#: vectors or more: among few, the nearest are hardly nearer than the rest.
 FEW = 2048
+FEW_SEEN = 128
 #: Pairs that are scored at once, quickly and exactly.
 PAIRS = 1_000_000
 EXACT_PAIRS = 20_000
@@ -49,21 +52,22 @@ def rotate(vectors: np.ndarray, seed: int) -> np.ndarray:
     return vectors
 
 
-def axes(vectors: np.ndarray, table: int) -> list[np.ndarray]:
-    """Nearness of each vector to every signed axis, for both rotations of a table."""
-    turned = (rotate(vectors, 2 * table + k) for k in range(2))
-    return [np.concatenate([t, -t], axis=1) for t in turned]
+def axes(vectors: np.ndarray, table: int, rotations: int = 2) -> list[np.ndarray]:
+    """Nearness of each vector to every signed axis, for both rotations of a table; a missing second one has a single axis."""
+    turned = [rotate(vectors, 2 * table + k) for k in range(rotations)]
+    near = [np.concatenate([t, -t], axis=1) for t in turned]
+    return near if rotations == 2 else [*near, np.zeros((len(vectors), 1))]
 
 
-def probes(vectors: np.ndarray, table: int, count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def probes(vectors: np.ndarray, table: int, count: int, rotations: int = 2) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Row, first and second axis of the ``count`` cells nearest to each vector."""
     near, loss = [], []
-    for values in axes(vectors, table):
-        best = np.argsort(-values, axis=1, kind="stable")[:, :NEAR_AXES]
+    for values in axes(vectors, table, rotations):
+        best = np.argsort(-values, axis=1, kind="stable")[:, : NEAR_AXES if rotations == 2 else count]
         top = np.take_along_axis(values, best, axis=1)
         near.append(best)
         loss.append((top[:, :1] - top) ** 2)
-    width = near[0].shape[1]
+    width = near[1].shape[1]
     both = (loss[0][:, :, None] + loss[1][:, None, :]).reshape(len(vectors), -1)
     chosen = np.argsort(both, axis=1, kind="stable")[:, :count]
     rows = np.repeat(np.arange(len(vectors)), chosen.shape[1])
@@ -136,6 +140,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int, tables: int = TABLES
     sizes = vectors.select(F.size("vector").alias("n"), F.lit(1).alias("stored")).union(queries.select(F.size("vector"), F.lit(0)))
     longest, number = sizes.agg(F.coalesce(F.max("n"), F.lit(1)), F.coalesce(F.sum("stored"), F.lit(0))).first()
     size = max(2, 1 << (longest - 1).bit_length())
+    rotations = 2
+    if number <= FEW:
+        rotations, probe = 1, min(2 * size, max(size // 8, -(-2 * size * FEW_SEEN // max(1, number))))
 
     def batch(cell: np.ndarray, axis: np.ndarray, ids: pa.Array, vector: list[bytes], looks: list[bytes | None]) -> pa.RecordBatch:
         arrays = [pa.array(cell, pa.int64()), pa.array(axis, pa.int32()), ids, pa.array(vector, pa.binary()), pa.array(looks, pa.binary())]
@@ -144,13 +151,13 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int, tables: int = TABLES
     def stored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for given, units, raw in _packed(batches, size):
             for table in range(tables):
-                first, second = (a.argmax(axis=1) for a in axes(units, table))
+                first, second = (a.argmax(axis=1) for a in axes(units, table, rotations))
                 yield batch(table * 2 * size + first, second, given.column("id"), raw, [None] * len(raw))
 
     def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for given, units, raw in _packed(batches, size):
             for table in range(tables):
-                rows, first, second = probes(units, table, probe)
+                rows, first, second = probes(units, table, probe, rotations)
                 order = np.lexsort((first, rows))
                 rows, first, second = rows[order], first[order], second[order].astype("<i4")
                 cuts = np.flatnonzero(np.diff(rows * 2 * size + first, prepend=-1))
@@ -219,8 +226,6 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int, tables: int = TABLES
         rows, columns = max(1, -(-count // BLOCK)), max(1, -(-number // BLOCK))
         return best(dealt(columns, rows, False)(vectors).union(dealt(rows, columns, True)(asking)))
 
-    if number <= FEW:
-        return compared(queries, queries.count())
     found = saved(best(vectors.select(*wanted).mapInArrow(stored, CELLS).union(queries.select(*wanted).mapInArrow(asked, CELLS))), "nearest")
     served = found.groupBy(F.col("query_id").alias("id")).count().where(F.col("count") >= k)
     lonely = saved(queries.join(served, "id", "left_anti"), "lonely-queries")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
-from leadlens.llm.neighbours import nearest, nearest_of_each, neighbours
+from leadlens.llm.neighbours import directions, nearest, nearest_of_each, neighbours
 
 
 def test_recall_scores_ties_and_odd_vectors(spark):
@@ -33,6 +33,19 @@ def test_recall_scores_ties_and_odd_vectors(spark):
     assert neighbours(frame.limit(0), F.lit(True), 5).count() == 0
 
 
+def test_few_vectors_are_found_by_hashing_too(spark, monkeypatch):
+    """Without the comparison with all vectors, the cells alone give nearly all of the nearest."""
+    monkeypatch.setattr("leadlens.llm.neighbours.BLOCK", None)  # comparing with all would fail
+    rng = np.random.default_rng(8)
+    for n in (60, 500, 2000):
+        vectors = rng.normal(size=(n, 64))
+        frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "id long, vector array<double>")
+        asked = range(0, n, 20)
+        found = nearest(frame, frame.where("id % 20 = 0"), 5).collect()
+        near = {(q, int(i)) for q in asked for i in np.argsort(-(directions(vectors) @ directions(vectors)[q]))[:5]}
+        assert len(near & {(r.query_id, r.id) for r in found}) >= 0.9 * len(near)
+
+
 def test_few_rows_return_all_others(spark):
     frame = spark.createDataFrame([(0, [1.0, 0.0]), (1, [2.0, 0.1])], "vec_id long, embedding array<float>")
     assert [(r.query_id, r.vec_id) for r in neighbours(frame, F.col("vec_id") == 0, 5).collect()] == [(0, 1)]

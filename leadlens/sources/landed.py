@@ -106,6 +106,8 @@ RAW_SCHEMAS: dict[str, StructType] = {
 }
 
 ENTITIES = list(RAW_SCHEMAS)
+#: Each entity's name in extraction manifests and landed pages.
+PLURALS = {e: "opportunities" if e == "opportunity" else f"{e}s" for e in ENTITIES}
 
 
 def landed_path(landing_dir: str, entity: str, fmt: str = "parquet") -> str:

@@ -15,11 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leadlens.plans import dashboard as D
 from leadlens.plans import executive as Q
+from leadlens.plans import outreach as O
 from leadlens.plans import profiles as P
 from leadlens.plans import reports as R
 from leadlens.plans import views as V
 from leadlens.plans.tables import CrmTables
 from leadlens.session import ensure_utc
+from leadlens.sources.landed import PLURALS
 
 AsOf = str | datetime | None
 
@@ -455,6 +457,27 @@ def tag_extremes(spark: SparkSession, landing_dir: str, min_contacts: int = 200,
     return P.tag_extremes(tables(spark, landing_dir), min_contacts, top)
 
 
+# --- outreach --------------------------------------------------------------
+
+
+def reach_cube(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Messages sent and contacts reached by agent, source, type and month, with all totals."""
+    return O.reach_cube(tables(spark, landing_dir))
+
+
+def outbound_text_replies(spark: SparkSession, landing_dir: str, reply_hours: int = 24) -> DataFrame:
+    """Per text sent, how often it was answered in time."""
+    return O.outbound_text_replies(tables(spark, landing_dir), reply_hours)
+
+
+def verify_landing(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Whether every file that the extraction manifests list has landed in full, and files that none lists."""
+    from leadlens.operators.quality import verify_landing as verify
+
+    t, manifests = tables(spark, landing_dir), spark.read.parquet(f"{landing_dir.rstrip('/')}/extract_manifests.parquet")
+    return verify(manifests, {name: t.raw(entity) for entity, name in PLURALS.items()})
+
+
 # --- merges and delta planning ---------------------------------------------
 
 

@@ -6,6 +6,8 @@ file, a bounded unit) and are plain aggregations afterwards.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -159,3 +161,61 @@ def build_manifest(shards: DataFrame) -> DataFrame:
 def write_manifest(manifest: DataFrame, path: str) -> None:
     """Write the manifest as JSON, one folder per entity."""
     manifest.write.mode("overwrite").partitionBy("Entity").json(path)
+
+
+def verify_landing(manifests: DataFrame, records: dict[str, DataFrame]) -> DataFrame:
+    """One row per manifest, and one per landing file that no manifest of its entity lists.
+
+    ``records`` has the landed records by the entity's name in the manifests. Rows that
+    landed twice count once. A manifest is complete if each listed file has records and they
+    add up to the rows claimed; files that nobody lists never are.
+    """
+    places = [df.select(F.lit(name).alias("Entity"), F.col("landing_file").alias("LandingFile"), "record_pos") for name, df in records.items()]
+    landed = reduce(DataFrame.union, places).distinct().groupBy("Entity", "LandingFile").agg(F.count(F.lit(1)).alias("LandedRows"))
+    files = F.explode_outer("files").alias("LandingFile")
+    listed = manifests.select(F.col("entity").alias("Entity"), F.col("manifest_file").alias("ManifestFile"), F.col("claimed_rows").cast("long").alias("ClaimedRows"), files).distinct()
+    none = F.lit(None).cast("string")
+    checked = listed.join(landed, ["Entity", "LandingFile"], "left").groupBy("Entity", "ManifestFile", none.alias("LandingFile"), "ClaimedRows").agg(
+        F.coalesce(F.sum("LandedRows"), F.lit(0)).alias("LandedRows"),
+        F.count_if(F.col("LandingFile").isNotNull() & F.col("LandedRows").isNull()).alias("MissingFiles"),
+    )
+    complete = F.coalesce((F.col("LandedRows") == F.col("ClaimedRows")) & (F.col("MissingFiles") == 0), F.lit(False))
+    checked = checked.withColumn("Complete", complete)
+    unlisted = landed.join(listed, ["Entity", "LandingFile"], "left_anti").select(
+        "Entity", none.alias("ManifestFile"), "LandingFile", F.lit(None).cast("long").alias("ClaimedRows"), "LandedRows",
+        F.lit(0).cast("long").alias("MissingFiles"), F.lit(False).alias("Complete"),
+    )
+    return checked.union(unlisted)
+
+
+#: What :func:`verify_landing` returns, for DuckDB over the landed tables.
+VERIFY_LANDING_SQL = """
+WITH landed AS (
+    SELECT Entity, LandingFile, count(*) AS LandedRows
+    FROM (
+        SELECT 'contacts' AS Entity, landing_file AS LandingFile, record_pos FROM contact_records
+        UNION SELECT 'conversations', landing_file, record_pos FROM conversation_records
+        UNION SELECT 'messages', landing_file, record_pos FROM message_records
+        UNION SELECT 'opportunities', landing_file, record_pos FROM opportunity_records
+        UNION SELECT 'appointments', landing_file, record_pos FROM appointment_records
+        UNION SELECT 'pipelines', landing_file, record_pos FROM pipeline_records
+        UNION SELECT 'users', landing_file, record_pos FROM user_records
+        UNION SELECT 'custom_fields', landing_file, record_pos FROM custom_field_records
+    )
+    GROUP BY ALL
+), listed AS (
+    SELECT DISTINCT entity AS Entity, manifest_file AS ManifestFile, unnest(files) AS LandingFile FROM extract_manifests
+), checked AS (
+    SELECT m.entity AS Entity, m.manifest_file AS ManifestFile, m.claimed_rows AS ClaimedRows,
+        (SELECT coalesce(sum(LandedRows), 0) FROM listed JOIN landed USING (Entity, LandingFile)
+         WHERE ManifestFile = m.manifest_file AND Entity = m.entity)::BIGINT AS LandedRows,
+        (SELECT count(*) FROM listed ANTI JOIN landed USING (Entity, LandingFile)
+         WHERE ManifestFile = m.manifest_file AND Entity = m.entity AND LandingFile IS NOT NULL) AS MissingFiles
+    FROM (SELECT DISTINCT entity, manifest_file, claimed_rows FROM extract_manifests) m
+)
+SELECT Entity, ManifestFile, NULL::VARCHAR AS LandingFile, ClaimedRows, LandedRows, MissingFiles,
+    LandedRows = ClaimedRows AND MissingFiles = 0 AS Complete
+FROM checked
+UNION ALL
+SELECT Entity, NULL, LandingFile, NULL, LandedRows, 0, false FROM landed ANTI JOIN listed USING (Entity, LandingFile)
+"""

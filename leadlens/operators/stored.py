@@ -22,6 +22,8 @@ from leadlens.session import scratch_path
 
 #: Buckets of an upserted table. More make a batch of few keys rewrite less.
 BUCKETS = 32
+#: Up to so many rows, a batch's keys are sent to every part of the table instead of shuffling the table.
+SMALL_BATCH = 1_000_000
 
 
 class Merged(NamedTuple):
@@ -42,6 +44,14 @@ class Commit:
     parts: dict[str, int] = field(default_factory=dict)
 
 
+def new_rows(table: DataFrame, batch: DataFrame, key: str, small: bool) -> DataFrame:
+    """The rows of a batch whose key a table lacks; for a ``small`` batch the table isn't shuffled."""
+    known = table.select(key)
+    if small:
+        known = F.broadcast(known.join(F.broadcast(batch.select(key)), key, "left_semi"))
+    return batch.join(known, key, "left_anti").select(*batch.columns)
+
+
 class StoredTable:
     """A table under ``root``; every change names its batch, and repeating the last batch changes nothing."""
 
@@ -141,7 +151,7 @@ class StoredTable:
         if last and last.batch == str(batch):
             return Merged()
         if last:
-            rows = rows.join(self._read(last).select(key), key, "left_anti").select(*rows.columns)
+            rows = new_rows(self._read(last), rows, key, rows.select(key).count() <= SMALL_BATCH)
         number = last.number + 1 if last else 0
         count = self._write(rows, f"{self.root}/version={number}", audit, False).get(0, 0)
         parts = last.parts if last else {}

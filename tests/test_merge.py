@@ -9,10 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from leadlens.operators.quality import AuditGateError
-from leadlens.operators.stored import StoredTable
+from leadlens.operators.stored import StoredTable, new_rows
 from leadlens.plans.refresh import daily_refresh, merge_runs
 from leadlens.plans.tables import CrmTables, PublishedTables
-from leadlens.sources.landed import read_landed, with_key
+from leadlens.sources.landed import current_rows, read_landed, with_key
 from leadlens.streaming.ingest import stream_ingest_messages, stream_upsert_conversations
 
 
@@ -166,3 +166,32 @@ def test_gate_stops_dirty_shards(spark):
         enforce_gate(audit_gate(shards))
     with pytest.raises(AuditGateError):
         enforce_gate(audit_gate(shards, entity="ConversationMessages"))
+
+
+def _shuffles(frame) -> int:
+    """Shuffles in a frame's plan; broadcasts don't count."""
+    plan = frame._jdf.queryExecution().executedPlan().toString()
+    return sum("Exchange " in line and "BroadcastExchange" not in line for line in plan.splitlines())
+
+
+def test_small_batches_do_not_shuffle_the_table(spark):
+    path = _scratch("table")
+    spark.range(1000).selectExpr("concat('k', id) k", "int(id) v", "int(id % 4) _bucket").write.parquet(path)
+    table, batch = spark.read.parquet(path), spark.createDataFrame([("k7", -7, 3), ("new", 1, 0)], "k string, v int, _bucket int")
+    assert _shuffles(new_rows(table, batch, "k", small=True)) == 0
+    for small in (True, False):
+        assert _rows(new_rows(table, batch, "k", small)) == [("new", 1)]
+
+
+def test_choosing_current_rows_ships_the_order_once(spark):
+    raw = spark.createDataFrame(
+        [("a", "old", 1, "f1", 0), ("a", None, 2, "f2", 1), ("a", "late", 2, "f3", 0), ("b", "only", 1, "f1", 1), (None, "none", 2, "f2", 2)],
+        "id string, name string, run_id long, landing_file string, record_pos int",
+    )
+    latest, first, by_run = current_rows(raw), current_rows(raw, "first"), current_rows(raw, by_run=True)
+    assert {(r._key, r.name) for r in latest.collect()} == {("a", None), ("b", "only")}
+    assert {(r._key, r.name) for r in first.collect()} == {("a", "old"), ("b", "only")}
+    assert {(r._key, r.run_id, r.name) for r in by_run.collect()} == {("a", 1, "old"), ("a", 2, None), ("b", 1, "only")}
+    # Every value would carry its own copy of the order columns in an aggregation.
+    plan = latest._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan and "min_by" not in plan

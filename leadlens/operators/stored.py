@@ -24,6 +24,8 @@ from leadlens.session import scratch_path
 BUCKETS = 32
 #: Up to so many rows, a batch's keys are sent to every part of the table instead of shuffling the table.
 SMALL_BATCH = 1_000_000
+#: Small batches leave small files; every so many versions, all touched buckets are packed anew.
+PACK_EVERY = 10
 
 
 class Merged(NamedTuple):
@@ -52,6 +54,18 @@ def new_rows(table: DataFrame, batch: DataFrame, key: str, small: bool) -> DataF
     return batch.join(known, key, "left_anti").select(*batch.columns)
 
 
+def with_replaced(table: DataFrame, batch: DataFrame, key: str, small: bool, pack: bool = False) -> DataFrame:
+    """A table's rows with those of a batch in place of rows of the same key, laid out to be written by ``_bucket``.
+
+    For a ``small`` batch, rows that stay go from file to file without a shuffle, unless files are to be packed."""
+    replaced = batch.select(key)
+    kept = table.join(F.broadcast(replaced) if small else replaced, key, "left_anti").select(*batch.columns)
+    by_bucket = F.col("_bucket")
+    if small and not pack:
+        return kept.unionByName(batch.hint("rebalance", by_bucket))
+    return kept.unionByName(batch).hint("rebalance", by_bucket)
+
+
 class StoredTable:
     """A table under ``root``; every change names its batch, and repeating the last batch changes nothing."""
 
@@ -189,8 +203,10 @@ class StoredTable:
             self._commit(Commit(number, str(batch), run, rows.schema.json(), last.parts))
             return Merged()
         old = [p for p in last.parts if "_bucket=" not in p or int(p.rpartition("=")[2]) in touched]
-        kept = self._read(last, old).join(fresh.select(key), key, "left_anti").withColumn("_bucket", self._bucket(key)) if old else fresh.limit(0)
-        counts = self._write(kept.unionByName(fresh).hint("rebalance", F.col("_bucket")), f"{self.root}/{folder}", audit and written, True)
+        small = sum(given.values()) <= SMALL_BATCH
+        kept = self._read(last, old).withColumn("_bucket", self._bucket(key)) if old else fresh.limit(0)
+        merged = with_replaced(kept, fresh, key, small, pack=number % PACK_EVERY == 0)
+        counts = self._write(merged, f"{self.root}/{folder}", audit and written, True)
         inserted = sum(counts.values()) - sum(last.parts[p] for p in old)
         self._commit(Commit(number, str(batch), run, rows.schema.json(), {p: n for p, n in last.parts.items() if p not in old} | named(counts)))
         return Merged(inserted, sum(given.values()) - inserted)

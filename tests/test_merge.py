@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from leadlens.operators.quality import AuditGateError
-from leadlens.operators.stored import StoredTable, new_rows
+from leadlens.operators.stored import StoredTable, new_rows, with_replaced
 from leadlens.plans.refresh import daily_refresh, merge_runs
 from leadlens.plans.tables import CrmTables, PublishedTables
 from leadlens.sources.landed import current_rows, read_landed, with_key
@@ -179,8 +179,11 @@ def test_small_batches_do_not_shuffle_the_table(spark):
     spark.range(1000).selectExpr("concat('k', id) k", "int(id) v", "int(id % 4) _bucket").write.parquet(path)
     table, batch = spark.read.parquet(path), spark.createDataFrame([("k7", -7, 3), ("new", 1, 0)], "k string, v int, _bucket int")
     assert _shuffles(new_rows(table, batch, "k", small=True)) == 0
+    assert _shuffles(with_replaced(table, batch, "k", small=True)) == 1  # the batch itself
     for small in (True, False):
         assert _rows(new_rows(table, batch, "k", small)) == [("new", 1)]
+        merged = dict(_rows(with_replaced(table, batch, "k", small)))
+        assert len(merged) == 1001 and (merged["k7"], merged["k8"], merged["new"]) == (-7, 8, 1)
 
 
 def test_choosing_current_rows_ships_the_order_once(spark):

@@ -11,12 +11,15 @@ a new checkpoint, which counts from zero again, adds to what is there.
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlens.operators.normalize import normalize_conversations, normalize_messages
 from leadlens.operators.stored import StoredTable
-from leadlens.sources.landed import RAW_SCHEMAS
+from leadlens.session import scratch_path
+from leadlens.sources.landed import RAW_SCHEMAS, current_rows
 
 
 def _stream(spark: SparkSession, path: str, entity: str, files_per_batch: int) -> DataFrame:
@@ -53,8 +56,18 @@ def stream_ingest_messages(
     """
     table = StoredTable(spark, table_root)
 
+    @cache
+    def parents() -> DataFrame:
+        """What messages take from conversations, written once for all batches, and only if there is one."""
+        held = current_rows(conversations_raw, by_run=True)
+        held = held.select(F.col("_key").alias("id"), "contactId", "locationId", "run_id", "landing_file", "record_pos")
+        path = scratch_path(spark, "parents")
+        held.write.parquet(path)
+        return spark.read.schema(held.schema).parquet(path)
+
     def merge(batch: DataFrame, batch_id: int) -> None:
-        rows = normalize_messages(batch, conversations_raw)
+        talking = batch.select(F.col("page_conversation_id").alias("id")).distinct()
+        rows = normalize_messages(batch, parents().join(talking, "id", "left_semi"))
         table.append(rows, "MessageId", batch_name(spark, checkpoint, batch_id), newest_run(batch, table))
 
     query = (

@@ -31,6 +31,16 @@ def test_text_cap_trims_again(spark):
     assert _one(spark, lambda c: C.clean_text(c, 5), "abcd efgh") == "abcd"
 
 
+def test_plain_columns_are_read_in_place(spark):
+    for rule in (C.text_sql, C.id_sql):
+        assert rule("v").startswith("CASE WHEN")  # the rule for odd values, which binds them, comes last
+    words = "word " * 500_000
+    assert _one(spark, C.clean_text, words) == _one(spark, C.clean_text, words[:-1]) == words[:-1]
+    assert _one(spark, C.clean_text, "line\n") == "line"
+    assert _one(spark, lambda c: C.clean_text(c, 4), "none") is None
+    assert _one(spark, C.clean_id, "id\n") == "id"
+
+
 @pytest.mark.parametrize("raw,expected", [("abc 123", "abc123"), ("abc-123_xyz", "abc-123_xyz"), ("  ", None), ("null", None), ("é-1", "é-1")])
 def test_id(spark, raw, expected):
     assert _one(spark, C.clean_id, raw) == expected

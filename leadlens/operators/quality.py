@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from leadlens.functions.clean import nfc
+from leadlens.functions.clean import PLAIN, nfc
 from leadlens.sources.shards import ENTITY_KEYS, shard_file_stats, shard_records
 
 _CONTROL = "[\\x00-\\x08\\x0b\\x0c\\x0e-\\x1f]"
@@ -137,7 +137,7 @@ def field_issues(rows: DataFrame) -> Column:
     """How many text values of a row break the cleaning rules, for a gate that counts while a table is written."""
     texts = [f.name for f in rows.schema.fields if f.dataType.typeName() == "string"]
     broken = f"[\\r\\n\\t]|{_CONTROL}|(?U)^\\s|\\s$"
-    found = [F.coalesce((F.col(v).rlike(broken) | (nfc(v) != F.col(v))).cast("int"), F.lit(0)) for v in texts]
+    found = [F.when(F.col(v).isNull() | F.col(v).rlike(PLAIN), 0).otherwise((F.col(v).rlike(broken) | (nfc(v) != F.col(v))).cast("int")) for v in texts]
     return sum(found, F.lit(0))
 
 

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import os
 import tempfile
+from pathlib import Path
 
 import pytest
+from pyarrow.parquet import ParquetFile
 from pyspark.sql import functions as F
 
-from leadlens.operators.quality import AuditGateError
+from leadlens.operators.quality import AuditGateError, field_issues
 from leadlens.operators.stored import StoredTable, new_rows, with_replaced
 from leadlens.plans.refresh import daily_refresh, merge_runs
 from leadlens.plans.tables import CrmTables, PublishedTables
@@ -198,3 +200,10 @@ def test_choosing_current_rows_ships_the_order_once(spark):
     # Every value would carry its own copy of the order columns in an aggregation.
     plan = latest._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan and "min_by" not in plan
+
+
+def test_audit_looks_closely_at_odd_values_only(spark):
+    values = ["plain words", "Caf\u00e9", "", None, "line\n", " edge", "a\tb", "a\x01b", "Cafe\u0301"]
+    rows = spark.createDataFrame([(v,) for v in values], "v string")
+    assert [r.n for r in rows.select(field_issues(rows).alias("n")).collect()] == [0, 0, 0, 0, 1, 1, 1, 1, 1]
+    assert "CASE WHEN" in str(field_issues(rows))

@@ -26,6 +26,8 @@ BUCKETS = 32
 SMALL_BATCH = 1_000_000
 #: Small batches leave small files; every so many versions, all touched buckets are packed anew.
 PACK_EVERY = 10
+#: Every upsert writes its table anew, and most columns are ids, which quicker codecs don't shrink.
+CODEC = "zstd"
 
 
 class Merged(NamedTuple):
@@ -142,7 +144,7 @@ class StoredTable:
         bucket = F.col("_bucket") if bucketed else F.lit(0)
         counts = [F.count_if(bucket == b).alias(str(b)) for b in range(self.buckets if bucketed else 1)]
         issues = field_issues(rows) if audit else F.lit(0)
-        writer = rows.withColumn("_issues", issues).observe(seen, F.sum("_issues").alias("issues"), *counts).drop("_issues").write.mode("overwrite")
+        writer = rows.withColumn("_issues", issues).observe(seen, F.sum("_issues").alias("issues"), *counts).drop("_issues").write.mode("overwrite").option("compression", CODEC)
         (writer.partitionBy("_bucket") if bucketed else writer).parquet(path)
         found = seen.get
         if found.pop("issues", None):

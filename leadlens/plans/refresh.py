@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from leadlens.operators import merge as M
 from leadlens.operators import normalize as N
-from leadlens.operators.stored import Merged, StoredTable
+from leadlens.operators.stored import CODEC, Merged, StoredTable
 from leadlens.plans import views as V
 from leadlens.plans.tables import CrmTables, PublishedTables
 from leadlens.session import scratch_path
@@ -124,7 +124,7 @@ def cleaned_runs(t: CrmTables, entity: str, after_run: int | None = None) -> tup
     All runs are cleaned together, once, and written in a folder per run."""
     path = scratch_path(t.spark, f"{entity}-runs")
     rows = N.rows_by_run(_records(t, entity, after_run), entity)
-    rows.hint("rebalance", F.col("RunId")).write.partitionBy("RunId").parquet(path)
+    rows.hint("rebalance", F.col("RunId")).write.partitionBy("RunId").option("compression", CODEC).parquet(path)
     counts = {r.run_id: r["count"] for r in t.raw(entity).groupBy("run_id").count().collect()}  # one row per run
     written = {r.RunId for r in t.spark.read.schema(rows.schema).parquet(path).select("RunId").distinct().collect()}
     schema = rows.drop("RunId").schema

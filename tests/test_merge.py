@@ -207,3 +207,10 @@ def test_audit_looks_closely_at_odd_values_only(spark):
     rows = spark.createDataFrame([(v,) for v in values], "v string")
     assert [r.n for r in rows.select(field_issues(rows).alias("n")).collect()] == [0, 0, 0, 0, 1, 1, 1, 1, 1]
     assert "CASE WHEN" in str(field_issues(rows))
+
+
+def test_tables_are_stored_small(spark):
+    root = _scratch("table")
+    StoredTable(spark, root).upsert(spark.range(100).selectExpr("uuid() k"), "k", 1)
+    files = list(Path(root).rglob("*.parquet"))
+    assert {ParquetFile(f).metadata.row_group(0).column(0).compression for f in files} == {"ZSTD"}

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
 
@@ -19,6 +19,8 @@ LONGEST_CHUNK = 100
 TOGETHER = 2_000_000
 #: Marks that always stand for themselves behind a letter or digit.
 MARKS = b".,;:!?"
+#: A character that texts hardly hold, put between chunks that are encoded together.
+BETWEEN = "\x01"
 #: First bytes of accents that may join the letter before them.
 _ACCENTS = (b"\xcc", b"\xcd")
 
@@ -73,29 +75,32 @@ class RememberedEncoder:
     def _together(self, texts: list[list[bytes]]) -> list[bytes]:
         met = set(chain.from_iterable(texts))
         new = met.difference(self.known)
-        if self.size + self._bytes(new) > self.remembered:
+        long = [c for c in new if len(c) > LONGEST_CHUNK]
+        size = self._bytes(new) - self._bytes(long)
+        if self.size + size > self.remembered:
             self.before, self.known, self.size, new = self.known, {}, 0, met
-        self.size += self._bytes(new)
+            long = [c for c in new if len(c) > LONGEST_CHUNK]
+            size = self._bytes(new) - self._bytes(long)
+        self.size += size
         self._learn(new)
         found = [b"".join(map(self.known.__getitem__, chunks)) for chunks in texts]
-        for chunk in new:
-            if len(chunk) > LONGEST_CHUNK:  # texts without white space would fill the memory
-                self.known.pop(chunk, None)
-                self.known.pop(chunk[:-1], None)
+        for chunk in long:  # texts without white space would fill the memory
+            self.known.pop(chunk, None)
+            self.known.pop(chunk[:-1], None)
         return found
 
     @staticmethod
-    def _bytes(chunks: set[bytes]) -> int:
-        return sum(ENTRY_BYTES + 2 * len(c) for c in chunks if len(c) <= LONGEST_CHUNK)
+    def _bytes(chunks: Collection[bytes]) -> int:
+        return ENTRY_BYTES * len(chunks) + 2 * sum(map(len, chunks))
 
     def _learn(self, new: set[bytes]) -> None:
         """Bring chunks into ``known``: from the older memory, or encoded without a mark at their end."""
         known, before, marks = self.known, self.before, self.marks
+        again = new & before.keys()
+        known.update(zip(again, map(before.__getitem__, again), strict=True))
         unknown, marked = [], []
-        for chunk in new:
-            if chunk in before:
-                known[chunk] = before[chunk]
-            elif chunk[-1] in marks and chunk[-2:-1].isalnum():
+        for chunk in new - again:
+            if chunk[-1] in marks and chunk[-2:-1].isalnum():
                 marked.append(chunk)
             else:
                 unknown.append(chunk)
@@ -107,7 +112,7 @@ class RememberedEncoder:
 
 
 @lru_cache(maxsize=2)
-def library_encoder(spec: str) -> RememberedEncoder:
+def library_encoder(spec: str, remembered: int = REMEMBERED_BYTES) -> RememberedEncoder:
     """An encoder that asks the ``tokenizers`` library for every chunk it does not remember."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks use the cores already
     from tokenizers import Tokenizer
@@ -119,24 +124,36 @@ def library_encoder(spec: str) -> RememberedEncoder:
     ends_word = np.zeros(tokenizer.get_vocab_size() + 1, bool)
     ends_word[[n for token, n in tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
 
-    def encode(texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, "<u4") for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def encode(texts: Iterable[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, "<u4") for e in tokenizer.encode_batch_fast(list(texts), add_special_tokens=False)]
+
+    between = encode([BETWEEN])[0]
+
+    def lines(texts: list[str], joint: str) -> Iterator[tuple[list[str], np.ndarray]]:
+        """Texts in lines of a thousand, with each line's ids: asking for every text alone takes longer."""
+        parts = [texts[k : k + 1000] for k in range(0, len(texts), 1000)]
+        return zip(parts, encode(map(joint.join, parts)), strict=True)
 
     def encode_chunks(chunks: list[bytes]) -> list[bytes]:
-        """Words of letters alone go in lines of a thousand, as each ends with its only word-ending token."""
+        """Words of letters alone end with their only word-ending token; other chunks get a mark between them."""
         texts = [c.decode(errors="replace") for c in chunks]
         found = dict.fromkeys(texts, b"")
-        words = [t for t in found if t.isalpha()]
-        lines = [words[k : k + 1000] for k in range(0, len(words), 1000)]
-        single = [t for t in found if not t.isalpha()]
-        for line, ids in zip(lines, encode([" ".join(line) for line in lines]), strict=True):
+        mixed, single = [t for t in found if not t.isalpha()], []
+        for line, ids in lines([t for t in found if t.isalpha()], " "):
             cuts = (4 * np.flatnonzero(ends_word[ids]) + 4).tolist()
             if len(cuts) != len(line):  # a letter of a newer Unicode version, or one that lower case takes apart
-                single += line
+                mixed += line
                 continue
             raw = ids.tobytes()
             found.update(zip(line, (raw[a:b] for a, b in zip([0, *cuts], cuts, strict=False)), strict=True))
+        for line, ids in lines(mixed, f" {BETWEEN} "):
+            marks = (4 * np.flatnonzero(ids == between[0])).tolist() if len(between) == 1 else []
+            if len(marks) != len(line) - 1:  # a chunk holds the mark itself
+                single += line
+                continue
+            raw = ids.tobytes()
+            found.update(zip(line, (raw[a:b] for a, b in zip([0, *(m + 4 for m in marks)], [*marks, len(raw)], strict=True)), strict=True))
         found.update(zip(single, (ids.tobytes() for ids in encode(single)), strict=True))
         return [found[t] for t in texts]
 
-    return RememberedEncoder(encode_chunks)
+    return RememberedEncoder(encode_chunks, remembered)

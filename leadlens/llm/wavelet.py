@@ -44,7 +44,7 @@ class WaveletMatrix:
         """The matrix of ids below ``2 ** bits``."""
         planes, ids = [], ids.astype(np.uint16 if bits <= 16 else np.uint32)
         for bit in range(bits - 1, -1, -1):
-            ones = (ids >> bit & 1).astype(bool)
+            ones = (ids & ids.dtype.type(1 << bit)) != 0
             packed = np.packbits(ones, bitorder="little")
             planes.append(np.pad(packed, (0, -len(packed) % (BLOCK // 8))))
             ids = np.concatenate([ids[~ones], ids[ones]])
@@ -112,9 +112,11 @@ class WaveletMatrix:
 
     def to_bytes(self, extra: dict[str, np.ndarray]) -> bytes:
         """One file: a header, the compressed planes, and named columns of whole numbers."""
-        parts = [zlib.compress(p.tobytes(), 1) for p in self.planes]
-        columns = [zlib.compress(np.asarray(v, "<i8").tobytes(), 1) for v in extra.values()]
-        head = json.dumps({"size": self.size, "planes": [*map(len, parts)], "columns": dict(zip(extra, map(len, columns), strict=True))}).encode()
+        whole = [np.ascontiguousarray(x) for x in (*self.planes, *(np.asarray(v, "<i8") for v in extra.values()))]
+        packed = [pa.compress(x, "zstd", asbytes=True) for x in whole]
+        parts, columns = packed[: len(self.planes)], packed[len(self.planes) :]
+        lengths = dict(zip(extra, map(len, columns), strict=True))
+        head = json.dumps({"size": self.size, "planes": [*map(len, parts)], "columns": lengths, "unpacked": [x.nbytes for x in whole]}).encode()
         return b"".join([MAGIC, len(head).to_bytes(4, "little"), head, *parts, *columns])
 
     @classmethod
@@ -124,8 +126,10 @@ class WaveletMatrix:
             raise ValueError("not a shard of token ids")
         place = 12 + int.from_bytes(raw[8:12], "little")
         head, found = json.loads(raw[12:place]), []
-        for length in [*head["planes"], *head["columns"].values()]:
-            found.append(zlib.decompress(raw[place : place + length]))
+        packed = [*head["planes"], *head["columns"].values()]
+        for length, size in zip(packed, head.get("unpacked", [None] * len(packed)), strict=True):
+            part = raw[place : place + length]
+            found.append(zlib.decompress(part) if size is None else pa.decompress(part, size, "zstd", asbytes=True))  # older shards: zlib
             place += length
         n = len(head["planes"])
         columns = {k: np.frombuffer(v, "<i8") for k, v in zip(head["columns"], found[n:], strict=True)}

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import json
 import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from leadlens.llm.remembered import read_spec, tokenizer_file
-from leadlens.llm.wavelet import WaveletMatrix, read_shards, write_shards
+from leadlens.llm.remembered import BETWEEN, library_encoder, read_spec, tokenizer_file
+from leadlens.llm.wavelet import MAGIC, WaveletMatrix, read_shards, write_shards
 
 
 @pytest.mark.parametrize("size", [0, 1, 511, 512, 513, 3000])
@@ -49,3 +51,21 @@ def test_documents_come_back_in_order(spark, tmp_path):
         assert zlib.crc32(bytes(row.ids)) == zlib.crc32(np.array(ids, "<u4").tobytes())
         start += len(ids)
     assert read_shards(write_shards(frame.limit(0), spec, str(tmp_path / "n"))).count() == 0
+
+
+def test_shards_packed_with_zlib_can_still_be_read():
+    matrix = WaveletMatrix.build(np.arange(1000) % 37, 6)
+    planes, names = [zlib.compress(p.tobytes()) for p in matrix.planes], zlib.compress(np.arange(3).tobytes())
+    head = json.dumps({"size": 1000, "planes": [*map(len, planes)], "columns": {"doc_id": len(names)}}).encode()
+    for raw in (b"".join([MAGIC, len(head).to_bytes(4, "little"), head, *planes, names]), matrix.to_bytes({"doc_id": np.arange(3)})):
+        found, columns = WaveletMatrix.from_bytes(raw)
+        assert found.all().tolist() == (np.arange(1000) % 37).tolist() and columns["doc_id"].tolist() == [0, 1, 2]
+
+
+def test_chunks_encoded_together_get_the_ids_of_each():
+    from tokenizers import Tokenizer
+
+    spec = read_spec(tokenizer_file("word_bpe_49k.json"))
+    texts = ["12-5 7pm, a1b2 (x)", f"a{BETWEEN}b 3.5 {BETWEEN} 4/5", "<|endoftext|>5 6!"]  # made up for the test
+    found = list(library_encoder(spec).encode(pa.array(texts)))
+    assert [np.frombuffer(x, "<u4").tolist() for x in found] == [Tokenizer.from_str(spec).encode(t, add_special_tokens=False).ids for t in texts]

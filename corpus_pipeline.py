@@ -18,6 +18,9 @@ from leadlens.llm.quality_model import GOOD, fit_quality, quality
 from leadlens.llm.remembered import read_spec, tokenizer_file
 from leadlens.llm.simhash import near_duplicates
 
+#: Memory for words of each worker that packs; the workers hold what earlier stages left there, too.
+PACKING_BYTES = 20_000_000
+
 
 def unused(docs: DataFrame, name: str) -> str:
     """A column name that the documents don't have."""
@@ -69,7 +72,7 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def training_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Where each piece of each document stands in sequences of 4096 tokens; a null or empty text is one end token."""
-    return pack(docs, read_spec(tokenizer_file("word_bpe_49k.json")))
+    return pack(docs, read_spec(tokenizer_file("word_bpe_49k.json")), remembered=PACKING_BYTES)
 
 
 STAGES = [

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from leadlens.llm.columns import by_batch
 from leadlens.llm.components import saved
-from leadlens.llm.remembered import library_encoder, read_spec, tokenizer_file
+from leadlens.llm.remembered import REMEMBERED_BYTES, library_encoder, read_spec, tokenizer_file
 
 #: Pieces of one length are ranked in so many parts, so that a common length is no single task.
 PARTS = 32
@@ -75,10 +75,10 @@ def places(found: list[tuple[Counter, int]]) -> np.ndarray:
     return np.array(sorted(rows), np.int64).reshape(-1, 5)
 
 
-def cut(texts: pa.Array, spec: str, capacity: int, end_id: int) -> pa.Array:
+def cut(texts: pa.Array, spec: str, capacity: int, end_id: int, remembered: int = REMEMBERED_BYTES) -> pa.Array:
     """Pieces of each text's ids with the end id behind them: place, length and check sum."""
     end, found = end_id.to_bytes(4, "little"), []
-    for ids in library_encoder(spec).encode(texts):
+    for ids in library_encoder(spec, remembered).encode(texts):
         ids += end
         starts = range(0, len(ids) // 4, capacity)
         parts = [ids[4 * s : 4 * (s + capacity)] for s in starts]
@@ -89,15 +89,16 @@ def cut(texts: pa.Array, spec: str, capacity: int, end_id: int) -> pa.Array:
     return pa.array(found, pa.list_(pa.struct(kind)))
 
 
-def pack(documents: DataFrame, spec: str, capacity: int = 4096, end_id: int = 1) -> DataFrame:
+def pack(documents: DataFrame, spec: str, capacity: int = 4096, end_id: int = 1, remembered: int = REMEMBERED_BYTES) -> DataFrame:
     """Place every piece of every document in a sequence of at most ``capacity`` tokens.
 
     Only documents longer than a sequence are cut. A null or empty text is one
     piece that holds the end id alone; repeated rows are packed each for itself;
     no rows make no sequences. Only counts by length and part reach the driver.
+    ``remembered`` bounds each worker's memory for words, which spares time only.
     """
     pieces = saved(
-        documents.select("doc_id", F.explode(by_batch(lambda t: cut(t, spec, capacity, end_id), PIECES, "text")).alias("p"))
+        documents.select("doc_id", F.explode(by_batch(lambda t: cut(t, spec, capacity, end_id, remembered), PIECES, "text")).alias("p"))
         .select("doc_id", "p.*").withColumn("part", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(PARTS)).cast("int")),
         "pieces",
     )

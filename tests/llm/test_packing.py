@@ -66,3 +66,11 @@ def test_documents_fill_sequences_without_gap(spark):
             expected[i, k, s, len(ids[s : s + 64]), zlib.crc32(np.array(ids[s : s + 64], "<u4").tobytes())] += 1
     assert Counter((r.doc_id, r.piece, r.start, r.length, r.ids_crc32) for r in found) == expected
     assert pack(frame.limit(0), spec).count() == 0
+
+
+def test_a_small_word_memory_gives_the_same_pieces(spark):
+    spec = read_spec(tokenizer_file("word_bpe_49k.json"))
+    frame = spark.createDataFrame([(i, f"the house {i}, of {i % 7}!" * 20) for i in range(60)], "doc_id long, text string")
+    columns = ("doc_id", "piece", "start", "length", "ids_crc32")
+    small, large = (pack(frame, spec, 64, remembered=n).select(*columns) for n in (1_000, 10_000_000))
+    assert sorted(small.collect()) == sorted(large.collect())

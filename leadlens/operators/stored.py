@@ -2,8 +2,10 @@
 
 Every change writes a new folder and then one record that lists the folders which make
 up the table. Nothing that a reader may hold is changed or replaced, so a crash at any
-moment leaves the last published state readable. Upserts keep rows in buckets by a hash
-of the key and rewrite only the buckets that a batch touches; appends add a folder.
+moment leaves the last published state readable. Upserted rows wait in a folder of their
+own, which readers put in place of older rows, so that a small batch never rewrites the
+table. Once they are many they are folded in: rows lie in buckets by a hash of the key, and
+only the buckets that they touch are rewritten. Appends add a folder.
 Counts and audits are taken while the rows are written, not in a pass of their own.
 """
 
@@ -24,9 +26,11 @@ from leadlens.session import scratch_path
 BUCKETS = 32
 #: Up to so many rows, a batch's keys are sent to every part of the table instead of shuffling the table.
 SMALL_BATCH = 1_000_000
-#: Small batches leave small files; every so many versions, all touched buckets are packed anew.
+#: Upserted rows are folded into the table when they are more than this share of it (or ``SMALL_BATCH``).
+WAITING_SHARE = 0.25
+#: Small batches leave small files; the first fold after every so many versions packs all touched buckets anew.
 PACK_EVERY = 10
-#: Every upsert writes its table anew, and most columns are ids, which quicker codecs don't shrink.
+#: Most columns are ids, which quicker codecs don't shrink.
 CODEC = "zstd"
 
 
@@ -39,13 +43,23 @@ class Merged(NamedTuple):
 
 @dataclass(frozen=True)
 class Commit:
-    """One published state: the batch that made it, the last run it holds, its columns, and rows by folder."""
+    """One published state: the batch that made it, the last run it holds, its columns, and rows by folder.
+
+    The ``waiting`` rows of the folder ``newer`` stand in place of rows of the same ``key``
+    in the other folders; in ``parts`` it counts for the rows by which it makes the table longer."""
 
     number: int
     batch: str
     run: int | None
     columns: str
     parts: dict[str, int] = field(default_factory=dict)
+    newer: str | None = None
+    waiting: int = 0
+    key: str | None = None
+
+    def older(self) -> dict[str, int]:
+        """The folders that rows are folded into."""
+        return {p: n for p, n in self.parts.items() if p != self.newer}
 
 
 def new_rows(table: DataFrame, batch: DataFrame, key: str, small: bool) -> DataFrame:
@@ -68,6 +82,12 @@ def with_replaced(table: DataFrame, batch: DataFrame, key: str, small: bool, pac
     return kept.unionByName(batch).hint("rebalance", by_bucket)
 
 
+def replaced_by(table: DataFrame, newer: DataFrame, key: str, small: bool = True) -> DataFrame:
+    """A table's rows with newer ones in place of rows of the same key; for a ``small`` number the table isn't shuffled."""
+    keys = newer.select(key)
+    return table.join(F.broadcast(keys) if small else keys, key, "left_anti").select(*newer.columns).unionByName(newer)
+
+
 class StoredTable:
     """A table under ``root``; every change names its batch, and repeating the last batch changes nothing."""
 
@@ -121,6 +141,8 @@ class StoredTable:
 
     def _read(self, commit: Commit, parts: list[str] | None = None) -> DataFrame:
         """A state, or some of its parts; known columns spare a look into the files."""
+        if parts is None and commit.newer:
+            return replaced_by(self._read(commit, [*commit.older()]), self._read(commit, [commit.newer]), commit.key)
         columns = StructType.fromJson(json.loads(commit.columns))
         return self.spark.read.schema(columns).parquet(*(f"{self.root}/{p}" for p in (commit.parts if parts is None else parts)))
 
@@ -171,7 +193,9 @@ class StoredTable:
         number = last.number + 1 if last else 0
         count = self._write(rows, f"{self.root}/version={number}", audit, False).get(0, 0)
         parts = last.parts if last else {}
-        self._commit(Commit(number, str(batch), run, rows.schema.json(), {**parts, f"version={number}": count} if count or not parts else parts))
+        parts = {**parts, f"version={number}": count} if count or not parts else parts
+        newer = (last.newer, last.waiting, last.key) if last else ()
+        self._commit(Commit(number, str(batch), run, rows.schema.json(), parts, *newer))
         return Merged(count)
 
     def upsert(
@@ -186,32 +210,46 @@ class StoredTable:
             return Merged()
         number = last.number + 1 if last else 0
         folder = f"version={number}"
-        placed = rows.withColumn("_bucket", self._bucket(key))
         named = lambda counts: {f"{folder}/_bucket={b}": n for b, n in counts.items() if n}
+        placed = lambda df: df.withColumn("_bucket", self._bucket(key))
+        commit = lambda *state: self._commit(Commit(number, str(batch), run, rows.schema.json(), *state))
         if not last or not any(last.parts.values()):
-            counts = self._write(placed.hint("rebalance", F.col("_bucket")), f"{self.root}/{folder}", audit, True)
+            counts = self._write(placed(rows).hint("rebalance", F.col("_bucket")), f"{self.root}/{folder}", audit, True)
             # A table without rows keeps a folder that tells its columns.
-            parts = named(counts) or self._without_rows(rows, folder)
-            self._commit(Commit(number, str(batch), run, rows.schema.json(), parts))
+            commit(named(counts) or self._without_rows(rows, folder))
             return Merged(sum(counts.values()))
         if written:
-            fresh, given = placed, {r["_bucket"]: r["count"] for r in placed.groupBy("_bucket").count().collect()}
+            fresh, given = rows, rows.count()
         else:
             staged = scratch_path(self.spark, "batch")
-            given = self._write(placed, staged, audit, True)
-            fresh = self.spark.read.schema(placed.schema).parquet(staged)
-        touched = {b for b, n in given.items() if n}
-        if not touched:
-            self._commit(Commit(number, str(batch), run, rows.schema.json(), last.parts))
+            given = self._write(rows, staged, audit, False).get(0, 0)
+            fresh = self.spark.read.schema(rows.schema).parquet(staged)
+        if not given:
+            commit(last.parts, last.newer, last.waiting, last.key)
             return Merged()
-        old = [p for p in last.parts if "_bucket=" not in p or int(p.rpartition("=")[2]) in touched]
-        small = sum(given.values()) <= SMALL_BATCH
-        kept = self._read(last, old).withColumn("_bucket", self._bucket(key)) if old else fresh.limit(0)
-        merged = with_replaced(kept, fresh, key, small, pack=number % PACK_EVERY == 0)
-        counts = self._write(merged, f"{self.root}/{folder}", audit and written, True)
-        inserted = sum(counts.values()) - sum(last.parts[p] for p in old)
-        self._commit(Commit(number, str(batch), run, rows.schema.json(), {p: n for p, n in last.parts.items() if p not in old} | named(counts)))
-        return Merged(inserted, sum(given.values()) - inserted)
+        older, before = last.older(), sum(last.parts.values())
+        few = last.waiting + given <= min(SMALL_BATCH, WAITING_SHARE * before)
+        if last.newer:
+            waiting = self._read(last, [last.newer])
+            fresh = replaced_by(waiting, fresh, key, given <= SMALL_BATCH)
+        if few:
+            newer = f"{folder}/newer"
+            waiting = self._write(fresh.hint("rebalance"), f"{self.root}/{newer}", audit and written, False)[0]
+            keys = self.spark.read.schema(rows.select(key).schema).parquet(f"{self.root}/{newer}")
+            gone = self._read(last, [*older]).join(F.broadcast(keys), key, "left_semi").count()
+            parts = {**older, newer: waiting - gone}
+            commit(parts, newer, waiting, key)
+        else:
+            fresh = placed(fresh)
+            touched = {r["_bucket"] for r in fresh.select("_bucket").distinct().collect()}
+            old = [p for p in older if "_bucket=" not in p or int(p.rpartition("=")[2]) in touched]
+            kept = placed(self._read(last, old)) if old else fresh.limit(0)
+            folded = max(int(p.partition("/")[0].removeprefix("version=")) for p in older)
+            merged = with_replaced(kept, fresh, key, last.waiting + given <= SMALL_BATCH, pack=number // PACK_EVERY > folded // PACK_EVERY)
+            parts = {p: n for p, n in older.items() if p not in old} | named(self._write(merged, f"{self.root}/{folder}", audit and written, True))
+            commit(parts)
+        inserted = sum(parts.values()) - before
+        return Merged(inserted, given - inserted)
 
     def _bucket(self, key: str) -> Column:
         return F.pmod(F.xxhash64(key), F.lit(self.buckets)).cast("int")

@@ -75,6 +75,22 @@ def test_upserts_rewrite_only_the_buckets_they_touch(spark):
     assert table.upsert(change, "k", "fourth", 4) == (0, 2) and _rows(table.read()) == expected
 
 
+def test_small_upserts_write_their_own_rows_only(spark):
+    table = StoredTable(spark, _scratch("upserts"), buckets=4)
+    table.upsert(spark.range(100).selectExpr("concat('k', id) k", "int(id) v"), "k", 0)
+    expected, written = {f"k{i}": i for i in range(100)}, []
+    for run in range(1, 9):  # each changes five old rows and one of the run before, and adds one
+        change = {f"k{i}": -run for i in range(5 * run, 5 * run + 5)} | {f"k{5 * run - 1}": run, f"new{run}": run}
+        assert table.upsert(spark.createDataFrame([*change.items()], "k string, v int"), "k", run, run) == (1, 6)
+        expected |= change
+        assert _rows(table.read()) == sorted(expected.items()) and table.rows() == len(expected)
+        written.append(sum(ParquetFile(f).metadata.num_rows for f in Path(f"{table.root}/version={run}").rglob("*.parquet")))
+    # New rows wait until they are a quarter of the table, and are then folded in.
+    assert written[:3] == [7, 13, 19] and max(written) > 100 and sum(n > 50 for n in written) <= 2
+    assert table.append(spark.createDataFrame([("k1", 0), ("last", 9)], "k string, v int"), "k", 9) == (1, 0)
+    assert _rows(table.read()) == sorted((expected | {"last": 9}).items()) and table.rows() == len(expected) + 1
+
+
 def test_empty_tables_and_appends(spark):
     rows = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int")
     table = StoredTable(spark, _scratch("empty"))

@@ -95,3 +95,17 @@ def test_list(spark):
 def test_either(spark):
     df = spark.createDataFrame([(None, "b"), ("", "b"), ("a", "b"), (" ", "b")], "a string, b string")
     assert [r.o for r in df.select(C.clean_text(C.either("a", "b")).alias("o")).collect()] == ["b", "b", "a", None]
+
+
+def test_usual_values_need_no_lambda(spark):
+    """Lambdas are never compiled, so usual times, and a choice between two columns, do without them."""
+    times = [  # made-up times: usual ones, impossible ones, other notations
+        ("2026-06-01T02:03:04Z", "2026-06-01 02:03:04"), ("2026-06-01T02:03:04.5678Z", "2026-06-01 02:03:04.567"),
+        ("2026-02-30T02:03:04Z", None), ("2026-06-01T24:00:00Z", None), ("0000-06-01T02:03:04Z", None),
+        (" 2026-06-01T04:03:04+02:00 ", "2026-06-01 02:03:04"), ("1780279384", "2026-06-01 02:03:04"), ("2026-06", None), (None, None),
+    ]
+    rows = spark.createDataFrame([(a, b, e) for t, e in times for a, b in ((t, "1"), (None, t), ("", t)) if t or a != t], "a string, b string, e string")
+    for r in rows.select("a", "b", "e", C.clean_time(C.either("a", "b")).cast("string").alias("got")).collect():
+        assert r.got == r.e, r
+    for rule in (C.time_sql, C.id_sql, C.text_sql):
+        assert rule(C.either("a", "b")).startswith("CASE WHEN")

@@ -4,18 +4,19 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Collection, Iterable, Iterator
-from functools import lru_cache
-from itertools import chain
+from functools import lru_cache, reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Memory for chunks per worker, roughly, at most twice: those met lately, and those met before them.
 REMEMBERED_BYTES = 80_000_000
 #: What a remembered chunk takes beside its text and ids, and the longest chunk worth remembering.
 ENTRY_BYTES = 170
 LONGEST_CHUNK = 100
-#: Texts are handled together up to so many characters.
+#: Texts are handled together up to so many bytes.
 TOGETHER = 2_000_000
 #: Marks that always stand for themselves behind a letter or digit.
 MARKS = b".,;:!?"
@@ -45,49 +46,55 @@ class RememberedEncoder:
 
     def __init__(self, encode_chunks: Callable[[list[bytes]], Iterable[bytes]], remembered: int = REMEMBERED_BYTES):
         self.encode_chunks, self.remembered = encode_chunks, remembered
-        self.known: dict[bytes, bytes] = {}
+        self.known: dict[bytes, bytes] = {b"": b""}
         self.before: dict[bytes, bytes] = {}
         self.size = 0
         self.marks = dict(zip(MARKS, encode_chunks([bytes([m]) for m in MARKS]), strict=True))
 
     @staticmethod
-    def chunks(text: str) -> list[bytes]:
-        """A text's chunks, with A-Z in lower case wherever that cannot change the ids."""
-        raw = text.encode()
+    def chunks(texts: pa.Array) -> pa.Array:
+        """Each text's chunks, with A-Z in lower case wherever that cannot change the ids; white space at its ends adds empty ones."""
+        # Taken as a copy: Arrow's ascii_lower misreads texts that start in the middle of a buffer.
+        texts = pc.fill_null(texts.cast(pa.large_string()), "").take(pa.array(np.arange(len(texts))))
         # A capital may not join a following accent where its small letter does,
         # and a special token's string counts only as it is written.
-        if b"<|" not in raw and not any(a in raw for a in _ACCENTS):
-            raw = raw.lower()
-        return raw.split()
+        as_written = reduce(pc.or_, (pc.match_substring(texts.cast(pa.large_binary()), mark) for mark in (b"<|", *_ACCENTS)))
+        return pc.ascii_split_whitespace(pc.if_else(as_written, texts, pc.ascii_lower(texts)))
 
-    def encode(self, texts: Iterable[pa.StringScalar]) -> Iterator[bytes]:
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers; a null has none."""
-        waiting, size = [], 0
-        for text in texts:
-            text = text.as_py() or ""
-            waiting.append(self.chunks(text))
-            size += len(text)
-            if size >= TOGETHER:
-                yield from self._together(waiting)
-                waiting, size = [], 0
-        yield from self._together(waiting)
-
-    def _together(self, texts: list[list[bytes]]) -> list[bytes]:
-        met = set(chain.from_iterable(texts))
-        new = met.difference(self.known)
+        size = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        cuts = (np.flatnonzero(np.diff(size // TOGETHER)) + 1).tolist()
+        for start, end in pairwise([0, *cuts, len(texts)]):
+            yield from self._together(texts.slice(start, end - start))
+
+    def _together(self, texts: pa.Array) -> list[bytes]:
+        """Ids of each text. Arrow finds the distinct chunks, so each is looked up once, however often it occurs."""
+        if not len(texts):
+            return []
+        chunks = self.chunks(texts)
+        places = chunks.flatten().cast(pa.large_binary()).dictionary_encode()
+        distinct = places.dictionary.to_numpy(zero_copy_only=False).tolist()
+        found = [*map(self.known.get, distinct)]
+        new = {c for c, ids in zip(distinct, found, strict=True) if ids is None}
         long = [c for c in new if len(c) > LONGEST_CHUNK]
         size = self._bytes(new) - self._bytes(long)
         if self.size + size > self.remembered:
-            self.before, self.known, self.size, new = self.known, {}, 0, met
+            self.before, self.known, self.size, new = self.known, {b"": b""}, 0, {*distinct}
             long = [c for c in new if len(c) > LONGEST_CHUNK]
             size = self._bytes(new) - self._bytes(long)
         self.size += size
         self._learn(new)
-        found = [b"".join(map(self.known.__getitem__, chunks)) for chunks in texts]
+        found = [self.known[c] if ids is None else ids for c, ids in zip(distinct, found, strict=True)]
+        ids = pa.array(found, pa.large_binary()).take(places.indices)
         for chunk in long:  # texts without white space would fill the memory
             self.known.pop(chunk, None)
             self.known.pop(chunk[:-1], None)
-        return found
+        # The ids of all texts lie one after the other; a text ends where its last chunk does.
+        _, offsets, values = ids.buffers()
+        ends = np.frombuffer(offsets, np.int64)[chunks.offsets.to_numpy()].tolist()
+        raw = memoryview(values or b"")
+        return [bytes(raw[a:b]) for a, b in pairwise(ends)]
 
     @staticmethod
     def _bytes(chunks: Collection[bytes]) -> int:

@@ -69,6 +69,36 @@ def test_memory_stays_bounded_on_texts_without_spaces():
             assert sum(len(c) + len(ids) for c, ids in held) < 1_000_000 and len(held) < 6000
 
 
+def test_repeated_words_are_looked_up_once_a_batch():
+    class Counted(dict):
+        asked = 0
+
+        def get(self, *key):
+            self.asked += 1
+            return super().get(*key)
+
+        def __getitem__(self, key):
+            self.asked += 1
+            return super().__getitem__(key)
+
+    encoder = RememberedEncoder(lambda chunks: [c * 4 for c in chunks])
+    encoder.known = Counted(encoder.known)
+    texts = pa.array(["one two one ", None, "Two\tone " * 1000, ""])
+    assert list(encoder.encode(texts)) == [b"one" * 4 + b"two" * 4 + b"one" * 4, b"", (b"two" * 4 + b"one" * 4) * 1000, b""]
+    assert encoder.known.asked < 10
+
+
+def test_parts_of_a_column_get_the_ids_of_their_texts(monkeypatch):
+    monkeypatch.setattr("leadlens.llm.remembered.TOGETHER", 100)
+    texts = [f"Été{i} B  C{i}\tÉ " * (i % 5) for i in range(60)]
+    encoder = RememberedEncoder(lambda chunks: [c * 4 for c in chunks])
+    expected = [b"".join(c * 4 for c in t.encode().lower().split()) for t in texts]
+    for kind in (pa.string(), pa.large_string()):
+        column = pa.array(texts, kind)
+        assert list(encoder.encode(column)) == expected
+        assert list(encoder.encode(column.slice(7, 40))) == expected[7:47]
+
+
 def test_short_and_long_words_merge_alike(spec):
     bpe = WordBpe(spec)
     words = [w.encode() for w in ("a", "th", "internationalization", "e" * 64, "nnnnnnnn", "été")]
